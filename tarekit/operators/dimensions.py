@@ -57,8 +57,8 @@ def dense_keys(codes: DataFrame, code: str, key: str, existing: DataFrame | None
     )
 
 
-def dim_site(staged: DataFrame, loaded_at: Column, existing: DataFrame | None = None) -> DataFrame:
-    keys = dense_keys(staged, "site_id", "site_sk", existing)
+def site_rows(keys: DataFrame, loaded_at: Column) -> DataFrame:
+    """Site dimension rows from numbered site codes."""
     return keys.select(
         "site_sk",
         "site_id",
@@ -68,8 +68,8 @@ def dim_site(staged: DataFrame, loaded_at: Column, existing: DataFrame | None =
     )
 
 
-def dim_material(staged: DataFrame, loaded_at: Column, existing: DataFrame | None = None) -> DataFrame:
-    keys = dense_keys(staged, "material_code", "material_sk", existing)
+def material_rows(keys: DataFrame, loaded_at: Column) -> DataFrame:
+    """Material dimension rows from numbered material codes."""
     return keys.select(
         "material_sk",
         "material_code",
@@ -78,6 +78,16 @@ def dim_material(staged: DataFrame, loaded_at: Column, existing: DataFrame | Non
     )
 
 
+def dim_site(staged: DataFrame, loaded_at: Column, existing: DataFrame | None = None) -> DataFrame:
+    """Dense key per site code (NULL included), with name and region."""
+    return site_rows(dense_keys(staged, "site_id", "site_sk", existing), loaded_at)
+
+
+def dim_material(staged: DataFrame, loaded_at: Column, existing: DataFrame | None = None) -> DataFrame:
+    """Dense key per material code (NULL included), with its category."""
+    return material_rows(dense_keys(staged, "material_code", "material_sk", existing), loaded_at)
+
+
 def latest_device_rows(staged: DataFrame) -> DataFrame:
     """Per device id, the staged reading with the greatest silver_ts, then
     event_ts (NULL lowest), then event_id. A grouped ``max`` over a struct is
