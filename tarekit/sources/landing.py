@@ -55,6 +55,13 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(source_dir: str, name: str = "scale_messages") -> str:
+    """Path for streaming one landed table file. File streams watch folders
+    or glob patterns, so the file name is written as a glob matching exactly
+    itself."""
+    return f"{source_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed deliveries with a declared schema (no inference)."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(source_dir, MESSAGES))
