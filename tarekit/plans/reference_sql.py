@@ -1,0 +1,25 @@
+"""Reference SQL for DuckDB: an independent statement of what several jobs
+return, over the landed tables registered as views under their names
+(``scale_messages``, ``device_registry``). Used to check the Spark jobs."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "landing_layers")
+
+
+def statement(name: str) -> str:
+    """The full statement for one job: the shared layer expressions followed
+    by the job's own select."""
+    layers = (_SQL_DIR / "landing_layers.sql").read_text()
+    body = (_SQL_DIR / f"{name}.sql").read_text()
+    body_lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+    body = "\n".join(body_lines).strip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + layers.strip() + ",\n" + body[5:]
+    return "WITH " + layers.strip() + "\n" + body
