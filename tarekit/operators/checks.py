@@ -155,6 +155,16 @@ def run_tests(tables: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
+def table_counts(**tables: DataFrame) -> DataFrame:
+    """Row counts of several tables side by side (one row, one column per
+    keyword), from a single aggregate over the tagged union of the tables."""
+    tagged = None
+    for name, rows in tables.items():
+        part = rows.select(F.lit(name).alias("_table"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.agg(*[F.count_if(F.col("_table") == name).alias(name) for name in tables])
+
+
 def _audit(check: str, value: Column, threshold: float) -> list[Column]:
     v = value.cast("double")
     return [
@@ -177,6 +187,16 @@ def audit_reject_rate(bronze: DataFrame, rejects: DataFrame, max_rate: float = c
     return totals.select(*_audit("reject_rate", rate, max_rate))
 
 
+def audit_reject_rate_of_routed(routed: DataFrame, max_rate: float = config.MAX_REJECT_RATE) -> DataFrame:
+    """The reject-rate audit from routed deliveries (reason NULL when
+    accepted) in a single aggregate pass."""
+    counts = routed.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reject_reason").isNotNull()).alias("bad")
+    )
+    rate = F.coalesce(F.try_divide(F.col("bad"), F.col("n")), F.lit(0.0))
+    return counts.select(*_audit("reject_rate", rate, max_rate))
+
+
 def audit_null_rate(silver: DataFrame, column: str = "event_id", max_rate: float = config.MAX_NULL_RATE) -> DataFrame:
     """Share of silver rows with a NULL id; 0 when silver is empty."""
     counts = silver.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(column).isNull()).alias("nulls"))

@@ -32,6 +32,11 @@ DEVICE_ATTRIBUTES = (
 )
 
 
+def distinct_members(rows: DataFrame, code: str) -> DataFrame:
+    """The distinct values of ``code``; NULL counts as a member."""
+    return rows.select(code).distinct()
+
+
 def dense_keys(codes: DataFrame, code: str, key: str, existing: DataFrame | None = None) -> DataFrame:
     """Number the distinct values of ``code`` (NULL included) as ``key``.
 
@@ -40,7 +45,7 @@ def dense_keys(codes: DataFrame, code: str, key: str, existing: DataFrame | None
     keep their key and new codes follow the current maximum in the same order.
     NULL codes are matched null-safely.
     """
-    distinct = codes.select(code).distinct()
+    distinct = distinct_members(codes, code)
     order = Window.orderBy(F.col(code).asc_nulls_last())
     if existing is None:
         return distinct.withColumn(key, F.row_number().over(order).cast("long"))

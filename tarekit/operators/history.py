@@ -18,7 +18,7 @@ Intervals are ``[valid_from, valid_to)``; an open version has NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarekit.functions.lookups import version_id
@@ -33,8 +33,16 @@ ATTRIBUTES = ("site_id", "device_status", "max_capacity_kg", "calibration_state"
 def scd2_snapshot(history: DataFrame, current: DataFrame, now: Column, key: str = "device_id") -> DataFrame:
     """History after one snapshot run at ``now`` (a wall-clock column)."""
     history = history.select(*HISTORY_COLUMNS)
-    closed = history.where(F.col("valid_to").isNotNull())
-    opened = history.where(F.col("valid_to").isNull())
+    # The open version of a device is its newest one without an end; should
+    # stored history hold more than one, the others are kept as they are.
+    newest_first = Window.partitionBy(key, F.col("valid_to").isNull()).orderBy(
+        F.col("valid_from").desc(), F.col("updated_at").desc(), F.col("scd_id").desc()
+    )
+    ranked = history.withColumn(
+        "_open_rank", F.when(F.col("valid_to").isNull(), F.row_number().over(newest_first))
+    )
+    closed = ranked.where(F.coalesce(F.col("_open_rank"), F.lit(2)) > 1).select(*HISTORY_COLUMNS)
+    opened = ranked.where(F.col("_open_rank") == 1).select(*HISTORY_COLUMNS)
     last_end = closed.groupBy(key).agg(F.max("valid_to").alias("_last_end"))
 
     cur = current.select(key, *[F.col(a).alias(f"_c_{a}") for a in ATTRIBUTES])

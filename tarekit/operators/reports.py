@@ -122,6 +122,27 @@ def orphan_device_readings(staged: DataFrame, registry: DataFrame) -> DataFrame:
     return staged.join(parents, "device_id", "left_anti").select("event_id", "device_id", "site_id")
 
 
+def normalised_device_id(col):
+    """Device id with all blanks (including no-break and zero-width spaces)
+    removed and letters upper-cased."""
+    return F.upper(F.regexp_replace(col, "[\\s\u00a0\u200b\ufeff]", ""))
+
+
+def registry_drift_report(staged: DataFrame, registry: DataFrame) -> DataFrame:
+    """Reporting device ids that are not registered as written but match a
+    registered id once case and blanks are ignored, with the registered id
+    they stand for and how many staged readings they sent. Works on the
+    distinct reporting ids only, so the readings are aggregated once."""
+    reporting = staged.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"))
+    registered = registry.select(F.col("device_id").alias("registered_device_id"))
+    unregistered = reporting.join(registered, reporting["device_id"] == registered["registered_device_id"], "left_anti")
+    return unregistered.join(
+        registered,
+        normalised_device_id(unregistered["device_id"]) == normalised_device_id(registered["registered_device_id"]),
+        "inner",
+    ).select("device_id", "registered_device_id", "readings")
+
+
 def accepted_values_report(staged: DataFrame) -> DataFrame:
     """Unexpected site, status and shift codes in staging, with row counts;
     one scan for all three columns."""

@@ -20,8 +20,7 @@ def _layers(spark, source_dir):
 
 def audit_reject_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of deliveries routed to the reject table (limit 10%)."""
-    routed = layers.routed(spark, source_dir)
-    return checks.audit_reject_rate(ingest.accepted(routed), ingest.rejected(routed))
+    return checks.audit_reject_rate_of_routed(layers.routed(spark, source_dir))
 
 
 def audit_null_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,17 +60,11 @@ def layer_row_counts(spark: SparkSession, source_dir: str, now=config.DEFAULT_RU
     routed, silver = _layers(spark, source_dir)
     staged = cut_lineage(clean.stage_readings(silver))
     s = gold.star_from_staged(staged, now)
-    r = routed.agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(F.col("reject_reason").isNull()).alias("bronze_ok"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("bronze_reject"),
-    ).withColumn("_k", F.lit(1))
-    parts = [
-        silver.agg(F.count(F.lit(1)).alias("silver")),
-        staged.agg(F.count(F.lit(1)).alias("staged")),
-        s.fact.agg(F.count(F.lit(1)).alias("fact")),
-    ]
-    out = r
-    for p in parts:
-        out = out.join(p.withColumn("_k", F.lit(1)), "_k")
-    return out.select("deliveries", "bronze_ok", "bronze_reject", "silver", "staged", "fact")
+    return checks.table_counts(
+        deliveries=routed,
+        bronze_ok=routed.where(F.col("reject_reason").isNull()),
+        bronze_reject=routed.where(F.col("reject_reason").isNotNull()),
+        silver=silver,
+        staged=staged,
+        fact=s.fact,
+    )

@@ -79,15 +79,19 @@ def upsert_silver(wh: Warehouse, batch: DataFrame) -> None:
         return F.struct(*[F.col(f"{prefix}{c}") for c in clean.ARRIVAL_ORDER])
     known = stored.select(F.col("event_id").alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in clean.ARRIVAL_ORDER])
     matched = batch.join(known, batch["event_id"] == known["_k"], "left")
-    inserts = cut_lineage(matched.where(F.col("_k").isNull()).select(*clean.SILVER_COLUMNS))
-    earlier = cut_lineage(
-        matched.where(F.col("_k").isNotNull() & (arrival("") < arrival("_s_"))).select(*clean.SILVER_COLUMNS)
+    # One materialised pass classifies the batch: new ids and earlier arrivals.
+    changes = cut_lineage(
+        matched.where(F.col("_k").isNull() | (arrival("") < arrival("_s_"))).select(
+            *clean.SILVER_COLUMNS, F.col("_k").isNotNull().alias("_replaces")
+        )
     )
-    if earlier.isEmpty():
-        if not inserts.isEmpty():
-            wh.append_to_version(inserts, *SILVER, partition_by=SILVER_PARTITIONS)
+    if changes.isEmpty():
         return
-    merged = incremental.merge_by_key(stored, earlier.unionByName(inserts), ["event_id"])
+    rows = changes.drop("_replaces")
+    if changes.where(F.col("_replaces")).isEmpty():
+        wh.append_to_version(rows, *SILVER, partition_by=SILVER_PARTITIONS)
+        return
+    merged = incremental.merge_by_key(stored, rows, ["event_id"])
     wh.write_version(merged, *SILVER, partition_by=SILVER_PARTITIONS)
 
 

@@ -55,6 +55,12 @@ def orphan_device_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orphan_device_readings(layers.staged(spark, source_dir), registry)
 
 
+def registry_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unregistered reporting ids that are case or blank variants of a
+    registered scale, with the registered id and their staged readings."""
+    return reports.registry_drift_report(layers.staged(spark, source_dir), read_registry(spark, source_dir))
+
+
 def accepted_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unexpected site, status and shift codes reaching staging."""
     return reports.accepted_values_report(layers.staged(spark, source_dir))

@@ -113,6 +113,17 @@ class Warehouse:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def materialize(self, df: DataFrame, layer: str, table: str, kind: str = "table") -> DataFrame:
+        """Publish a model: ``view`` registers a temporary view named
+        ``<layer>_<table>`` (recomputed on every read); ``table`` writes a
+        new version and returns it read back."""
+        if kind == "view":
+            df.createOrReplaceTempView(f"{layer}_{table}")
+            return df
+        if kind == "table":
+            return self.write_version(df, layer, table)
+        raise ValueError(f"unknown kind {kind!r}")
+
     def append_to_version(self, df: DataFrame, layer: str, table: str,
                           partition_by: tuple[str, ...] = ()) -> None:
         """Insert rows with new keys into the current version."""

@@ -48,10 +48,15 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler, available_now: bo
     return writer.start()
 
 
+def with_ingest_watermark(stream: DataFrame, delay: str = config.INGEST_WATERMARK) -> DataFrame:
+    """Declare the watermark on broker time. Only stateful operators use it;
+    routing and silver have none, so it drops nothing there."""
+    return stream.withWatermark("ingest_ts", delay)
+
+
 def routed_stream(messages: DataFrame) -> DataFrame:
-    """Decoded and routed deliveries with the declared 30-second watermark on
-    broker time. No stateful operator consumes it, so it drops nothing."""
-    return ingest.route(ingest.decode(messages)).withWatermark("ingest_ts", config.INGEST_WATERMARK)
+    """Decoded and routed deliveries with the declared watermark."""
+    return with_ingest_watermark(ingest.route(ingest.decode(messages)))
 
 
 def _append_unlanded(wh: Warehouse, rows: DataFrame, table, schema) -> None:
