@@ -88,3 +88,16 @@ def test_reports_laws(spark, sf001):
             "device_status", "operator_id", "shift", "event_ts"]
     assert back.select(*cols).exceptAll(silver.select(*cols)).count() == 0
     assert audits.audit_null_rate(spark, sf001).first()["value"] == 0.0
+
+
+def test_registry_drift_report(spark):
+    from tarekit.operators.reports import registry_drift_report
+
+    # Device ids made up for the test.
+    staged = spark.createDataFrame(
+        [("e1", "SCL-SITE_A-01"), ("e2", "scl-site_a-01"), ("e3", " SCL-SITE_A-01 "), ("e4", "scl-site_a-01"),
+         ("e5", "TEST-RIG-7"), ("e6", None)],
+        "event_id string, device_id string")
+    registry = spark.createDataFrame([("SCL-SITE_A-01",), ("SCL-SITE_B-02",)], "device_id string")
+    got = sorted(tuple(r) for r in registry_drift_report(staged, registry).collect())
+    assert got == [(" SCL-SITE_A-01 ", "SCL-SITE_A-01", 1), ("scl-site_a-01", "SCL-SITE_A-01", 2)]
