@@ -45,11 +45,11 @@ def decode(messages: DataFrame) -> DataFrame:
         F.col("value").alias("raw_payload"),
         decode_payload(F.col("value")).alias("_payload"),
     )
-    # Three projections: parse once, judge the shape once, then expand.
-    judged = parsed.select(
+    # Three projections: parse once, check the shape once, then expand.
+    checked = parsed.select(
         "*", is_reading_object(F.col("_payload"), F.col("raw_payload")).alias("is_json_object")
     )
-    expanded = judged.select(
+    expanded = checked.select(
         *META_COLUMNS,
         *payload_columns(F.col("_payload"), F.col("raw_payload"), F.col("is_json_object")),
         "is_json_object",

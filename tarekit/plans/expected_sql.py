@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: an independent statement of what several jobs
+"""Expected results stated as DuckDB SQL: an independent statement of what several jobs
 return, over the landed tables registered as views under their names
 (``scale_messages``, ``device_registry``). Used to check the Spark jobs."""
 

@@ -1 +1 @@
-"""Readers for the landed topic and the reference tables, and the warehouse store."""
+"""Readers for the landed topic and the device tables, and the warehouse store."""

@@ -1,4 +1,4 @@
-"""The landed readings topic and the operational reference tables.
+"""The landed readings topic and the operational device tables.
 
 Landed message files hold one row per delivery with the broker metadata
 (partition, offset, broker time), the message key and the raw JSON value.
