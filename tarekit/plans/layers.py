@@ -15,7 +15,7 @@ from tarekit import config
 from tarekit.functions.times import parse_event_time
 from tarekit.operators import clean, ingest
 from tarekit.session import use_utc
-from tarekit.sources.landing import distinct_deliveries, read_messages
+from tarekit.sources.landing import distinct_deliveries, read_messages, spread_for_decode
 
 
 def _silver_stamp():
@@ -33,7 +33,7 @@ def routed_with_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     delivery are identical, so first-arrival selection over these rows gives
     the same result as over distinct deliveries without an extra shuffle."""
     use_utc(spark)
-    return ingest.route(ingest.decode(read_messages(spark, source_dir)))
+    return ingest.route(ingest.decode(spread_for_decode(read_messages(spark, source_dir))))
 
 
 def decode_readings(spark: SparkSession, source_dir: str) -> DataFrame:
