@@ -18,7 +18,7 @@ Intervals are ``[valid_from, valid_to)``; an open version has NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarekit.functions.lookups import version_id
@@ -31,46 +31,39 @@ ATTRIBUTES = ("site_id", "device_status", "max_capacity_kg", "calibration_state"
 
 
 def scd2_snapshot(history: DataFrame, current: DataFrame, now: Column, key: str = "device_id") -> DataFrame:
-    """History after one snapshot run at ``now`` (a wall-clock column)."""
+    """History after one snapshot run at ``now`` (a wall-clock column).
+
+    ``current`` holds one row per device. Every stored open version is judged
+    on its own (closed by a newer reading, closed at ``now`` when its device
+    is gone, else kept), and a device gets one new version when it has no
+    open version or all of them are older, so the run leaves at most one
+    open version per device even if stored history held several. All joins
+    are between device-sized tables; none multiplies rows.
+    """
     history = history.select(*HISTORY_COLUMNS)
-    # The open version of a device is its newest one without an end; should
-    # stored history hold more than one, the others are kept as they are.
-    newest_first = Window.partitionBy(key, F.col("valid_to").isNull()).orderBy(
-        F.col("valid_from").desc(), F.col("updated_at").desc(), F.col("scd_id").desc()
-    )
-    ranked = history.withColumn(
-        "_open_rank", F.when(F.col("valid_to").isNull(), F.row_number().over(newest_first))
-    )
-    closed = ranked.where(F.coalesce(F.col("_open_rank"), F.lit(2)) > 1).select(*HISTORY_COLUMNS)
-    opened = ranked.where(F.col("_open_rank") == 1).select(*HISTORY_COLUMNS)
+    closed = history.where(F.col("valid_to").isNotNull())
+    opened = history.where(F.col("valid_to").isNull())
     last_end = closed.groupBy(key).agg(F.max("valid_to").alias("_last_end"))
-
+    open_latest = opened.groupBy(key).agg(F.max("updated_at").alias("_open_updated_at"))
     cur = current.select(key, *[F.col(a).alias(f"_c_{a}") for a in ATTRIBUTES])
-    o = opened.select(*[F.col(c).alias(f"_o_{c}") for c in HISTORY_COLUMNS])
-    both = o.join(cur, o[f"_o_{key}"] == cur[key], "full_outer").join(
-        last_end.withColumnRenamed(key, "_le_key"),
-        F.coalesce(F.col(f"_o_{key}"), F.col(key)) == F.col("_le_key"),
-        "left",
-    )
-    has_open = F.col(f"_o_{key}").isNotNull()
-    has_current = F.col(key).isNotNull()
-    advanced = has_open & has_current & (F.col("_o_updated_at") < F.col("_c_updated_at"))
 
-    # Stored open versions: kept, closed by a newer reading, or closed at now.
-    stored = both.where(has_open).select(
-        *[F.col(f"_o_{c}").alias(c) for c in HISTORY_COLUMNS if c != "valid_to"],
-        F.when(advanced, F.col("_c_updated_at"))
-        .when(~has_current, now)
+    judged = opened.join(cur.select(key, "_c_updated_at"), key, "left")
+    stored = judged.select(
+        *[c for c in HISTORY_COLUMNS if c != "valid_to"],
+        F.when(F.col("_c_updated_at").isNull(), now)
+        .when(F.col("updated_at") < F.col("_c_updated_at"), F.col("_c_updated_at"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
         .alias("valid_to"),
     )
-    # New versions: for devices with no open version, or a newer reading.
-    fresh = both.where(has_current & (~has_open | advanced)).select(
+
+    candidates = cur.join(open_latest, key, "left").join(last_end, key, "left")
+    no_open = F.col("_open_updated_at").isNull()
+    fresh = candidates.where(no_open | (F.col("_open_updated_at") < F.col("_c_updated_at"))).select(
         version_id(F.col(key), F.col("_c_updated_at")).alias("scd_id"),
-        F.col(key).alias(key),
+        F.col(key),
         *[F.col(f"_c_{a}").alias(a) for a in ATTRIBUTES],
-        F.when(has_open, F.col("_c_updated_at"))
-        .otherwise(F.greatest(F.col("_c_updated_at"), F.col("_last_end")))
+        F.when(no_open, F.greatest(F.col("_c_updated_at"), F.col("_last_end")))
+        .otherwise(F.col("_c_updated_at"))
         .alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )

@@ -51,3 +51,17 @@ def test_snapshot_and_replay_laws(spark, sf001):
     board = history.device_history(spark, sf001)
     kinds = [r["record_type"] for r in board.collect()]
     assert kinds.count("CURRENT") <= 1 and (not kinds or kinds[0] == "CURRENT" or "CURRENT" not in kinds)
+
+
+def test_two_stored_open_versions_leave_one_open(spark):
+    history = spark.createDataFrame([
+        ("a", "DUP", "S", "OK", 0, "CALIBRATED", D(2024, 3, 1), D(2024, 3, 1), None),
+        ("b", "DUP", "S", "OK", 0, "CALIBRATED", D(2024, 3, 2), D(2024, 3, 2), None),
+        ("c", "GONE2", "S", "OK", 0, "CALIBRATED", D(2024, 3, 1), D(2024, 3, 1), None),
+        ("d", "GONE2", "S", "OK", 0, "CALIBRATED", D(2024, 3, 2), D(2024, 3, 2), None),
+    ], HISTORY_SCHEMA)
+    current = spark.createDataFrame([("DUP", "S", "FAULT", 0, "UNCALIBRATED", D(2024, 3, 5))], CUR)
+    out = scd2_snapshot(history, current, ntz_literal("2024-04-05 00:00:00")).collect()
+    open_rows = [r for r in out if r["valid_to"] is None]
+    assert [(r["device_id"], r["valid_from"]) for r in open_rows] == [("DUP", D(2024, 3, 5))]
+    assert len(out) == 5
