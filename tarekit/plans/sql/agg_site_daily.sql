@@ -1,10 +1,2 @@
 -- Daily site rollup at the run clock 2024-04-05 00:00:00.
-SELECT site_id, CAST(event_ts AS DATE) AS event_date, count(*) AS total_readings,
-       CAST(sum(net_weight_kg) AS DECIMAL(38, 3)) AS total_net_weight_kg,
-       CAST((2 * CAST(sum(net_weight_kg) * 1000 AS HUGEINT) + count(*)) // (2 * count(*)) / 1000 AS DECIMAL(12, 3)) AS avg_net_weight_kg,
-       max(net_weight_kg) AS max_net_weight_kg,
-       count(DISTINCT device_id) AS active_devices, count(DISTINCT material_code) AS distinct_materials,
-       count(*) FILTER (WHERE device_status = 'FAULT') AS fault_readings,
-       count(*) FILTER (WHERE is_late) AS late_readings,
-       TIMESTAMP '2024-04-05 00:00:00' AS refreshed_at
-FROM staged GROUP BY 1, 2
+SELECT * FROM daily_rows

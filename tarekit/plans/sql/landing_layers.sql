@@ -79,4 +79,76 @@ staged AS (
            dq_gross_ok, dq_net_matches, is_late, timezone('UTC', silver_ts) AS silver_ts
     FROM silver
     WHERE dq_gross_ok AND dq_net_matches
+),
+site_keys AS (
+    SELECT site_id, CAST(row_number() OVER (ORDER BY site_id NULLS LAST) AS BIGINT) AS site_sk
+    FROM (SELECT DISTINCT site_id FROM staged)
+),
+material_keys AS (
+    SELECT material_code, CAST(row_number() OVER (ORDER BY material_code NULLS LAST) AS BIGINT) AS material_sk
+    FROM (SELECT DISTINCT material_code FROM staged)
+),
+dim_site_rows AS (
+    SELECT site_sk, site_id,
+           CASE site_id WHEN 'SITE_A' THEN 'Charlotte Plant' WHEN 'SITE_B' THEN 'Atlanta Facility'
+                        WHEN 'SITE_C' THEN 'Houston Depot' WHEN 'SITE_D' THEN 'Nashville Hub' ELSE site_id END AS site_name,
+           CASE site_id WHEN 'SITE_A' THEN 'Southeast' WHEN 'SITE_B' THEN 'Southeast'
+                        WHEN 'SITE_C' THEN 'South' WHEN 'SITE_D' THEN 'Southeast' ELSE 'Unknown' END AS region,
+           TIMESTAMP '2024-04-05 00:00:00' AS loaded_at
+    FROM site_keys
+),
+dim_material_rows AS (
+    SELECT material_sk, material_code,
+           CASE material_code WHEN 'STEEL_COIL' THEN 'Ferrous Metal' WHEN 'ALUMINUM_BILLET' THEN 'Non-Ferrous Metal'
+                              WHEN 'COPPER_WIRE' THEN 'Non-Ferrous Metal' WHEN 'PLASTIC_PELLET' THEN 'Polymer'
+                              WHEN 'RUBBER_BLOCK' THEN 'Elastomer' ELSE 'Unknown' END AS material_category,
+           TIMESTAMP '2024-04-05 00:00:00' AS loaded_at
+    FROM material_keys
+),
+dim_device_rows AS (
+    SELECT md5(device_id) AS device_sk, device_id, site_id, device_status,
+           CAST(CASE try_cast(CASE WHEN regexp_full_match(trim(split_part(device_id, '-', 3)), '[+-]?[0-9]+')
+                                   THEN trim(split_part(device_id, '-', 3)) END AS INTEGER)
+                WHEN 1 THEN 5000 WHEN 2 THEN 10000 WHEN 3 THEN 2000 ELSE 0 END AS INTEGER) AS max_capacity_kg,
+           CASE device_status WHEN 'OK' THEN 'CALIBRATED' WHEN 'CALIB_WARN' THEN 'DUE_SOON'
+                              WHEN 'FAULT' THEN 'UNCALIBRATED' END AS calibration_state,
+           silver_ts AS updated_at, true AS is_current
+    FROM staged
+    QUALIFY row_number() OVER (PARTITION BY device_id
+                               ORDER BY silver_ts DESC, event_ts DESC NULLS LAST, event_id DESC) = 1
+),
+fact_rows AS (
+    SELECT s.event_id, d.device_sk, m.material_sk, k.site_sk, s.gross_weight_kg, s.tare_weight_kg, s.net_weight_kg,
+           s.unit_of_measure, s.device_status, s.operator_id, s.shift, s.is_late, s.event_ts, s.ingest_ts,
+           s.silver_ts, TIMESTAMP '2024-04-05 00:00:00' AS gold_loaded_at
+    FROM staged s
+    LEFT JOIN dim_device_rows d ON s.device_id = d.device_id
+    LEFT JOIN material_keys m ON s.material_code = m.material_code
+    LEFT JOIN site_keys k ON s.site_id = k.site_id
+),
+throughput_rows AS (
+    SELECT site_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS reading_count,
+           CAST(sum(net_weight_kg) AS DECIMAL(38, 3)) AS total_net_weight_kg,
+           CAST((2 * CAST(sum(net_weight_kg) * 1000 AS HUGEINT) + count(*)) // (2 * count(*)) / 1000 AS DECIMAL(12, 3)) AS avg_net_weight_kg,
+           count(*) FILTER (WHERE device_status = 'FAULT') AS fault_count,
+           count(*) FILTER (WHERE is_late) AS late_count,
+           TIMESTAMP '2024-04-05 00:00:00' AS refreshed_at
+    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start FROM staged)
+    GROUP BY 1, 2
+),
+daily_rows AS (
+    SELECT site_id, CAST(event_ts AS DATE) AS event_date, count(*) AS total_readings,
+           CAST(sum(net_weight_kg) AS DECIMAL(38, 3)) AS total_net_weight_kg,
+           CAST((2 * CAST(sum(net_weight_kg) * 1000 AS HUGEINT) + count(*)) // (2 * count(*)) / 1000 AS DECIMAL(12, 3)) AS avg_net_weight_kg,
+           max(net_weight_kg) AS max_net_weight_kg,
+           count(DISTINCT device_id) AS active_devices, count(DISTINCT material_code) AS distinct_materials,
+           count(*) FILTER (WHERE device_status = 'FAULT') AS fault_readings,
+           count(*) FILTER (WHERE is_late) AS late_readings,
+           TIMESTAMP '2024-04-05 00:00:00' AS refreshed_at
+    FROM staged GROUP BY 1, 2
+),
+recent_rows AS (
+    SELECT window_start, site_id, reading_count FROM throughput_rows
+    WHERE site_id IN ('SITE_A', 'SITE_B', 'SITE_C', 'SITE_D')
+    ORDER BY window_start DESC NULLS LAST, site_id LIMIT 288
 )
