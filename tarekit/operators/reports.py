@@ -15,6 +15,10 @@ from tarekit.functions.payload import encode_payload
 from tarekit.functions.times import shift_of
 
 
+# Characters ignored when matching reporting ids to registered ids.
+BLANKS = "[ \\t\\n\\x0B\\f\\r\\x{00A0}\\x{200B}\\x{FEFF}]"
+
+
 def _floor_seconds(micros):
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
@@ -123,9 +127,9 @@ def orphan_device_readings(staged: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def normalised_device_id(col):
-    """Device id with all blanks (including no-break and zero-width spaces)
-    removed and letters upper-cased."""
-    return F.upper(F.regexp_replace(col, "[\\s\u00a0\u200b\ufeff]", ""))
+    """Device id with blanks removed (space, tab, line breaks, no-break,
+    zero-width and byte-order-mark spaces) and letters upper-cased."""
+    return F.upper(F.regexp_replace(col, BLANKS, ""))
 
 
 def registry_drift_report(staged: DataFrame, registry: DataFrame) -> DataFrame:
