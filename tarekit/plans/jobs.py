@@ -154,11 +154,10 @@ def refresh_gold_tables(wh: Warehouse, stored_history: DataFrame, now) -> DataFr
     daily = wh.write_version(daily, "gold", "agg_site_daily")
 
     dims = (broadcast_if_small(dim_device), broadcast_if_small(dim_material), broadcast_if_small(dim_site))
-    if has_fact:
-        fact = incremental.refresh_fact(fact_before, staged, since, clock, *dims)
-    else:
-        fact = fact_weighments(staged, *dims, clock)
-    fact = wh.write_version(fact, "gold", "fact_weighments")
+    # The fact only grows by new readings: its delta is appended unless it
+    # replaces stored event ids, so a refresh never rewrites the whole fact.
+    delta = fact_weighments(incremental.rows_since(staged, since), *dims, clock)
+    fact = wh.upsert_version(delta, "gold", "fact_weighments", ["event_id"])
 
     report = checks.run_tests({
         "stg_weigh_readings": staged, "fact_weighments": fact, "dim_device": dim_device,

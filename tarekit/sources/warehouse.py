@@ -124,6 +124,33 @@ class Warehouse:
             return self.write_version(df, layer, table)
         raise ValueError(f"unknown kind {kind!r}")
 
+    def upsert_version(self, delta: DataFrame, layer: str, table: str, keys: list[str],
+                       partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Merge ``delta`` (one row per key) into the table by key.
+
+        When no key of ``delta`` is stored yet, which is the normal case for
+        append-mostly tables such as the fact, the rows are appended to the
+        current version and nothing else is rewritten; only a delta that
+        replaces stored keys writes a new version. Checking for overlap
+        reads just the key columns of the stored table."""
+        from tarekit.operators.incremental import merge_by_key
+        from tarekit.session import cut_lineage
+
+        if not self.has_table(layer, table):
+            return self.write_version(delta, layer, table, partition_by)
+        stored = self.read(layer, table)
+        delta = cut_lineage(delta.select(*stored.columns))
+        stored_keys = stored.select(*keys)
+        cond = None
+        for k in keys:
+            c = delta[k].eqNullSafe(stored_keys[k])
+            cond = c if cond is None else cond & c
+        if delta.join(stored_keys, cond, "left_semi").isEmpty():
+            if not delta.isEmpty():
+                self.append_to_version(delta, layer, table, partition_by)
+            return self.read(layer, table)
+        return self.write_version(merge_by_key(stored, delta, keys), layer, table, partition_by)
+
     def append_to_version(self, df: DataFrame, layer: str, table: str,
                           partition_by: tuple[str, ...] = ()) -> None:
         """Insert rows with new keys into the current version."""

@@ -22,6 +22,9 @@ def test_rebuild_twice_is_a_no_op(spark, sf001):
         assert sorted(map(tuple, wh.read("gold", t).collect()), key=str) == sorted(map(tuple, before[t]), key=str), t
     assert _same(wh.read(*jobs.SILVER, schema=jobs.SILVER_SCHEMA).select(*layers.silver(spark, sf001).columns),
                  layers.silver(spark, sf001))
+    # Nothing new reached silver, so the fact was neither appended to nor rewritten.
+    assert len(wh._versions("gold", "fact_weighments")) == 1
+    assert len(wh._versions(*jobs.SILVER)) == 1
 
 
 def test_daily_silver_batches_equal_full_silver(spark, sf001):
