@@ -85,8 +85,13 @@ def spread_for_decode(messages: DataFrame) -> DataFrame:
     would decode in a handful of tasks; it is redistributed round-robin
     (the cost is one shuffle of the raw rows, bounded by those few tasks'
     input)."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD keep the scan as is.
+        return messages
+    if scan_tasks >= cores:
         return messages
     return messages.repartition(cores)
 
