@@ -8,7 +8,6 @@ checkpointed, as a scheduled job would have written them.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
