@@ -64,3 +64,28 @@ def test_stream_rollups_and_monitors(spark, sf001):
     assert (mon[0], mon[1]) == (summary["bronze_ok"], summary["bronze_reject"])
     bounded = runs.stream_dedup_bounded_state(spark, sf001)
     assert bounded.count() >= layers.silver(spark, sf001).count()
+
+
+def test_bounded_dedup_forgets_ids_after_retention(spark):
+    import datetime as dt
+
+    from tests.conftest import messages, reading
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    t0 = dt.datetime(2024, 3, 8, 10, 0)
+    batches = [
+        [(0, 1, t0, reading(event_id="a")), (0, 2, t0 + dt.timedelta(minutes=1), reading(event_id="b"))],
+        [(0, 3, t0 + dt.timedelta(minutes=10), reading(event_id="a"))],          # repeat within an hour
+        [(0, 4, t0 + dt.timedelta(hours=3), reading(event_id="c"))],             # moves the watermark on
+        [(0, 5, t0 + dt.timedelta(hours=3, minutes=1), reading(event_id="d"))],  # expired ids are evicted
+        [(0, 6, t0 + dt.timedelta(hours=3, minutes=2), reading(event_id="b"))],  # repeat after the retention
+    ]
+    for i, rows in enumerate(batches):
+        messages(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"batch-{i}"))
+    glob = os.path.join(landing, "batch-*")
+    out = runs.stream_dedup_bounded_state(
+        spark, landing, warehouse_root=tempfile.mkdtemp(prefix="wh-"),
+        checkpoint_root=tempfile.mkdtemp(prefix="cp-"), landing_path=glob + "/*.parquet", retention="1 hour",
+        max_files_per_trigger=1)
+    ids = sorted(r["event_id"] for r in out.collect())
+    assert ids == ["a", "b", "b", "c", "d"]
