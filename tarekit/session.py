@@ -47,6 +47,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back. Like :func:`cut_lineage`, but later readers still prune columns and
+    push filters down."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast ``df`` when its row count is proven small, else leave the join
     to a shuffle. ``df`` should be materialised (see :func:`cut_lineage`)
