@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+HASH_BYTES = 5
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -137,8 +138,16 @@ def windows(values: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray
     return scramble(mixed[at]), at
 
 
-def counts(text: np.ndarray, n: int) -> np.ndarray:
-    return np.bincount(text, minlength=n)[:n]
+def pack_hashes(values: np.ndarray) -> np.ndarray:
+    """Numbers below 2 ** 40 as rows of HASH_BYTES bytes, for tables in which many hashes must take little room."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+
+
+def unpack_hashes(raw: pa.Buffer) -> np.ndarray:
+    packed = np.frombuffer(raw, np.uint8).reshape(-1, HASH_BYTES)
+    wide = np.zeros((len(packed), 8), np.uint8)
+    wide[:, :HASH_BYTES] = packed
+    return wide.view("<u8").ravel()
 
 
 def repeated(values: np.ndarray) -> np.ndarray:

@@ -22,17 +22,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import BASE, Texts, lower_ascii, prefix_hash, scramble, span_hash, text_slices, windows, words
+from tarekit.llm.arrays import BASE, HASH_BYTES, Texts, lower_ascii, pack_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes, windows, words
 from tarekit.llm.components import label_components
 from tarekit.session import stored
 
 WORDS = 64 // 8  # 64-bit words of a bitmap
-KEPT_BYTES = 5  # of each shingle's hash in a stored set: two sets of a thousand shingles agree by chance in one of a million pairs
 COMMON = 1 << 16
+SCREEN_BITS = 1 << 23
 
 
 def hash_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of every distinct shingle, sorted by both. A text with fewer words than `size` has its whole sequence as one."""
+    """Text and hash of every distinct shingle, sorted by both. A text with fewer words than `size` has its whole sequence as one.
+
+    Hashes keep 40 bits: of a million pairs of texts with a thousand shingles
+    each, about one has two different shingles taken for the same.
+    """
     texts = texts._replace(data=lower_ascii(texts.data))
     found = words(texts)
     hashes = span_hash(prefix_hash(texts.data), found.begin, found.end)
@@ -45,7 +49,7 @@ def hash_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
         for h in hashes[a:b]:
             mixed = mixed * np.uint64(BASE) + h
         shingles, text = np.append(shingles, scramble(mixed + np.uint64(b - a))), np.append(text, t)
-    shingles >>= np.uint64(64 - 8 * KEPT_BYTES)
+    shingles >>= np.uint64(64 - 8 * HASH_BYTES)
     order = np.lexsort((shingles, text)) if len(short) else _by_text(shingles, text)
     shingles, text = shingles[order], text[order]
     new = np.ones(len(text), bool)
@@ -59,18 +63,14 @@ def _by_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.concatenate([a + np.argsort(values[a:b]) for a, b in zip(cut, [*cut[1:], len(text)])] or [np.zeros(0, np.int64)])
 
 
-def _pack(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES])
-
-
-def _unpack(raw: bytes) -> np.ndarray:
-    wide = np.zeros((len(raw) // KEPT_BYTES, 8), np.uint8)
-    wide[:, :KEPT_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, KEPT_BYTES)
-    return wide.view("<u8").ravel()
+def _parities(shingles: np.ndarray) -> bytes:
+    """Whether each bucket has an odd number of shingles, with at least two buckets for each shingle."""
+    buckets = 1 << max(6, (2 * len(shingles)).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1).tobytes()
 
 
 def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's distinct shingles: their number, the sorted hashes as a binary column, a key equal for equal sets, and the bitmap."""
+    """Each document's distinct shingles: their number, the sorted hashes as a binary column, a key equal for equal sets, a short bitmap and a wide one that grows with the set."""
     source = docs.select(F.col(id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def run(batches):
@@ -85,12 +85,13 @@ def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str =
                 bits = np.zeros(n * WORDS * 64, np.uint8)
                 filled = np.bincount(text * (WORDS * 64) + (shingles % np.uint64(WORDS * 64)).astype(np.int64), minlength=len(bits))
                 maps = np.packbits((filled & 1).astype(bool).reshape(n, -1), axis=1)
-                raw = memoryview(_pack(shingles).tobytes())
-                sets = [raw[KEPT_BYTES * a : KEPT_BYTES * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-                columns = [pa.array(np.diff(cut)), pa.array(keys), pa.array([m.tobytes() for m in maps], pa.binary()), pa.array(sets, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), *columns], ["doc_id", "n_shingles", "key", "bitmap", "shingles"])
+                wide = [_parities(shingles[a:b]) for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
+                raw = memoryview(pack_hashes(shingles).tobytes())
+                sets = [raw[HASH_BYTES * a : HASH_BYTES * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
+                columns = [pa.array(np.diff(cut)), pa.array(keys), pa.array([m.tobytes() for m in maps], pa.binary()), pa.array(wide, pa.binary()), pa.array(sets, pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), *columns], ["doc_id", "n_shingles", "key", "bitmap", "wide", "shingles"])
 
-    return source.mapInArrow(run, f"doc_id {source.dtypes[0][1]}, n_shingles long, key long, bitmap binary, shingles binary")
+    return source.mapInArrow(run, f"doc_id {source.dtypes[0][1]}, n_shingles long, key long, bitmap binary, wide binary, shingles binary")
 
 
 def common_shingles(sets: DataFrame, *, chunk: int = 4096, share: float = 1 / 500) -> np.ndarray:
@@ -111,7 +112,7 @@ def common_shingles(sets: DataFrame, *, chunk: int = 4096, share: float = 1 / 50
 
         for batch in batches:
             for raw in batch.column(0):
-                held.append(_unpack(raw.as_buffer()))
+                held.append(unpack_hashes(raw.as_buffer()))
                 documents += 1
                 if documents == chunk:
                     yield report()
@@ -138,7 +139,7 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keys, chosen = [], []
             for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = _unpack(raw.as_buffer())
+                own = unpack_hashes(raw.as_buffer())
                 if len(hashes):
                     at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
                     known = hashes[at] == own
@@ -239,22 +240,58 @@ def _candidates(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
     return tiles.repartition("shingle").mapInArrow(run, "a long, b long").distinct()
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add `similar` to each pair, from the exact intersection of the two sorted sets."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = stored(sets.join(needed, "key", "left_semi").select("key", "shingles").dropDuplicates(["key"]), "sets")
-    joined = pairs.join(one.toDF("a", "left"), "a").join(one.toDF("b", "right"), "b")
+def _screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows (`key`, ...) whose key is in `keys`, and a few others.
+
+    All keys together set bits in a map of a fixed megabyte that every task
+    gets. The more keys there are, the more other rows pass; none is lost.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(SCREEN_BITS))
+    marks = keys.groupBy((bit / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits"))
+    table = np.zeros(SCREEN_BITS // 32, np.int64)
+    found = marks.toPandas()
+    table[found["word"]] = found["bits"]
+    shared = rows.sparkSession.sparkContext.broadcast(table.astype(np.uint32))
+
+    def run(batches):
+        for batch in batches:
+            at = batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array((shared.value[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool))) for c in batch.columns[1:]], batch.schema.names[1:])
+
+    return rows.select(bit.alias("__bit"), *rows.columns).mapInArrow(run, rows.schema)
+
+
+def _test(pairs: DataFrame, values: DataFrame, test) -> DataFrame:
+    """Add `similar` to each pair: what `test` says of the two keys' sizes and values."""
+    joined = pairs.join(values.toDF("a", "size_a", "value_a"), "a").join(values.toDF("b", "size_b", "value_b"), "b")
 
     def run(batches):
         for batch in batches:
-            verdicts = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = _unpack(left.as_buffer()), _unpack(right.as_buffer())
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                verdicts.append(bool(similar_enough(shared, len(x), len(y), percent)))
+            rows = zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4).to_pylist(), batch.column(5))
+            verdicts = [bool(test(m, x.as_buffer(), n, y.as_buffer())) for m, x, n, y in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(verdicts, pa.bool_())], ["a", "b", "similar"])
 
-    return joined.select("a", "b", "left", "right").mapInArrow(run, "a long, b long, similar boolean")
+    return joined.select("a", "b", "size_a", "value_a", "size_b", "value_b").mapInArrow(run, "a long, b long, similar boolean")
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add `similar` to each pair: a bound from the wide bitmaps first, then the exact intersection of the sorted sets."""
+
+    def may_be(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
+        short, long = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+        differ = int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+        return similar_enough(min((m + n - differ) // 2, m, n), m, n, percent)
+
+    def is_(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
+        return similar_enough(len(np.intersect1d(unpack_hashes(x), unpack_hashes(y), assume_unique=True)), m, n, percent)
+
+    def of(chosen: DataFrame, column: str) -> DataFrame:
+        keys = chosen.select(F.explode(F.array("a", "b")).alias("key"))
+        return _screen(sets.select("key", "n_shingles", column), keys).dropDuplicates(["key"])
+
+    bounded = stored(_test(pairs, of(pairs, "wide"), may_be), "bounded")
+    left = bounded.filter("similar").select("a", "b")
+    return _test(left, of(left, "shingles"), is_).union(bounded.filter("not similar"))
 
 
 def group_near_duplicates(docs: DataFrame, *, size: int = 4, percent: int = 85, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -26,17 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tarekit.llm.arrays import Texts, prefix_hash, scramble, span_hash, text_slices
+from tarekit.llm.arrays import HASH_BYTES, Texts, pack_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes
 from tarekit.llm.suffix_sort import sort_suffixes
 
 ANCHOR = 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+STRETCHES_AT_ONCE = 4096
 NO_ID = np.iinfo(np.int64).max
 BYTES = T.BinaryType()
 
 
 def anchored_stretches(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with one anchor: start of the first and last string, anchor position and hash."""
+    """Runs of neighbouring strings with one anchor: start of the first and last string, anchor position and odd hash."""
     n = len(texts.data) - length + 1
     none = np.zeros(0, np.int64)
     if n <= 0:
@@ -61,7 +62,7 @@ def anchored_stretches(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarra
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    return start[first], start[last], anchor[first], hashes[anchor[first]]
+    return start[first], start[last], anchor[first], hashes[anchor[first]] >> np.uint64(64 - 8 * HASH_BYTES) | np.uint64(1)
 
 
 def _block(table: pa.Table) -> tuple[pa.Table, np.ndarray, list[tuple[int, Texts]]]:
@@ -88,7 +89,7 @@ def _struct(**kinds) -> T.StructType:
 
 ANCHORS = _struct(bucket=T.LongType(), block=T.LongType(), hashes=BYTES)
 SHARED = _struct(block=T.LongType(), hashes=BYTES)
-STRETCHES = _struct(bucket=T.LongType(), block=T.LongType(), hashes=BYTES, rows=BYTES, ids=BYTES, starts=BYTES, anchors=BYTES, lengths=BYTES, content=BYTES)
+STRETCHES = _struct(bucket=T.LongType(), block=T.LongType(), rows=BYTES, ids=BYTES, starts=BYTES, anchors=BYTES, lengths=BYTES, content=BYTES)
 SPANS = _struct(block=T.LongType(), rows=BYTES, begins=BYTES, ends=BYTES)
 
 
@@ -103,7 +104,7 @@ def _report_anchors(length: int, buckets: int):
             owners.append(ids[first + np.searchsorted(texts.offsets, begin, "right") - 1])
         hash_, owner = np.concatenate(hashes), np.concatenate(owners)
         order = np.lexsort((owner, hash_))
-        hash_, owner = hash_[order] | np.uint64(1), owner[order]
+        hash_, owner = hash_[order], owner[order]
         start = np.flatnonzero(np.append(True, hash_[1:] != hash_[:-1])[: len(hash_)])
         several = owner[np.append(start[1:], len(hash_)) - 1] != owner[start] if len(start) else np.zeros(0, bool)
         marked = hash_[start] ^ np.where(several, np.uint64(1), np.uint64(0))  # an even hash has several documents in this block alone
@@ -111,7 +112,7 @@ def _report_anchors(length: int, buckets: int):
         order = np.argsort(bucket, kind="stable")
         marked, bucket = marked[order], bucket[order]
         names, cut = np.unique(bucket, return_index=True)
-        parts = [_raw(marked[a:b], "<u8") for a, b in zip(cut, [*cut[1:], len(marked)])]
+        parts = [pack_hashes(marked[a:b]).tobytes() for a, b in zip(cut, [*cut[1:], len(marked)])]
         return _rows({"bucket": names.astype(np.int64), "block": [block] * len(names), "hashes": parts}, ANCHORS)
 
     return run
@@ -120,7 +121,7 @@ def _report_anchors(length: int, buckets: int):
 def _find_shared(table: pa.Table) -> pa.Table:
     """The anchors of a bucket that several documents have, for each block that has them."""
     blocks = table.column("block").to_numpy()
-    parts = [np.frombuffer(x.as_buffer(), "<u8") for x in table.column("hashes")]
+    parts = [unpack_hashes(x.as_buffer()) for x in table.column("hashes")]
     hashes = np.concatenate(parts)
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     several, hashes = (hashes & np.uint64(1)) == 0, hashes | np.uint64(1)
@@ -133,7 +134,7 @@ def _find_shared(table: pa.Table) -> pa.Table:
     order = np.argsort(owner, kind="stable")
     hashes, owner = hashes[order], owner[order]
     names, cut = np.unique(owner, return_index=True)
-    return _rows({"block": blocks[names], "hashes": [_raw(hashes[a:b], "<u8") for a, b in zip(cut, [*cut[1:], len(hashes)])]}, SHARED)
+    return _rows({"block": blocks[names], "hashes": [pack_hashes(hashes[a:b]).tobytes() for a, b in zip(cut, [*cut[1:], len(hashes)])]}, SHARED)
 
 
 def _send_stretches(length: int, buckets: int):
@@ -142,21 +143,20 @@ def _send_stretches(length: int, buckets: int):
         if len(table) and len(shared):
             block = table.column("block")[0].as_py()
             _, ids, slices = _block(table)
-            known = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), "<u8") for x in shared.column("hashes")]))
+            known = np.sort(np.concatenate([unpack_hashes(x.as_buffer()) for x in shared.column("hashes")]))
             for first, texts in slices:
                 begin, end, anchor, hash_ = anchored_stretches(texts, length)
-                hash_ = hash_ | np.uint64(1)
                 found = known[np.minimum(np.searchsorted(known, hash_), len(known) - 1)] == hash_
-                begin, end, anchor, hash_ = begin[found], end[found], anchor[found], hash_[found]
+                begin, end, anchor, hash_ = (x[found] for x in (begin, end, anchor, hash_))
                 text = np.searchsorted(texts.offsets, begin, "right") - 1
                 bucket = ((hash_ >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                begin, size, anchor, hash_, text, bucket = (x[order] for x in (begin, end - begin + length, anchor, hash_, text, bucket))
+                begin, size, anchor, text, bucket = (x[order] for x in (begin, end - begin + length, anchor, text, bucket))
                 cut = np.concatenate([[0], np.cumsum(size)])
                 content = texts.data[np.repeat(begin - cut[:-1], size) + np.arange(cut[-1])]
                 names, parts = np.unique(bucket, return_index=True)
                 for name, a, b in zip(names.tolist(), parts, [*parts[1:], len(bucket)]):
-                    values = (name, block, _raw(hash_[a:b], "<u8"), _raw(first + text[a:b]), _raw(ids[first + text[a:b]]), _raw((begin - texts.offsets[text])[a:b]), _raw((anchor - begin)[a:b], "<i2"), _raw(size[a:b], "<i2"), content[cut[a] : cut[b]].tobytes())
+                    values = (name, block, _raw(first + text[a:b], "<i4"), _raw(ids[first + text[a:b]]), _raw((begin - texts.offsets[text])[a:b], "<i4"), _raw((anchor - begin)[a:b], "<i2"), _raw(size[a:b], "<i2"), content[cut[a] : cut[b]].tobytes())
                     for field, value in zip(STRETCHES.fieldNames(), values):
                         fields[field].append(value)
         return _rows(fields, STRETCHES)
@@ -164,16 +164,49 @@ def _send_stretches(length: int, buckets: int):
     return run
 
 
+def _repeated_strings(data: np.ndarray, offset: np.ndarray, size: np.ndarray, anchor: np.ndarray, hashes: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretch and place in it of every string that also starts in a stretch with a smaller id.
+
+    Stretches come in order of their anchor's hash. They are sorted a few
+    thousand at a time, but those of one anchor always together.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    edges = np.append(np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])), len(hashes))
+    first = 0
+    while first < len(hashes):
+        last = int(edges[np.searchsorted(edges, min(first + STRETCHES_AT_ONCE, len(hashes)))])
+        own = slice(first, last)
+        strings = size[own] - length + 1
+        owner = np.repeat(np.arange(first, last), strings)
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+        _, group = np.unique(hashes[own], return_inverse=True)
+        # Equal strings have their anchor in the same place, so only those can be equal.
+        base = np.cumsum(size[own]) - size[own]
+        content = data[np.repeat(offset[own] - base, size[own]) + np.arange(size[own].sum())]
+        order, equal = sort_suffixes(content, base[owner - first] + step, group[owner - first] * (length + 1) + anchor[owner] - step, length)
+        owner, step = owner[order], step[order]
+        start = np.flatnonzero(np.append(True, equal[1:] != equal[:-1]))
+        smallest = np.repeat(np.minimum.reduceat(ids[owner], start), np.diff(np.append(start, len(order))))
+        gone = smallest < ids[owner]
+        found.append((owner[gone], step[gone]))
+        first = last
+    owner, step = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((step, owner))
+    return owner[order], step[order]
+
+
 def _find_spans(length: int):
     def run(table: pa.Table) -> pa.Table:
         def column(name: str, kind: str) -> np.ndarray:
             return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
-        hashes, rows, ids, starts = column("hashes", "<u8"), column("rows", "<i8"), column("ids", "<i8"), column("starts", "<i8")
+        rows, ids, starts = column("rows", "<i4"), column("ids", "<i8"), column("starts", "<i4").astype(np.int64)
         anchors, sizes, data = column("anchors", "<i2").astype(np.int64), column("lengths", "<i2").astype(np.int64), column("content", "u1")
-        blocks = np.repeat(table.column("block").to_numpy(), [len(x.as_buffer()) // 8 for x in table.column("hashes")])
+        blocks = np.repeat(table.column("block").to_numpy(), [len(x.as_buffer()) // 8 for x in table.column("ids")])
         offset = np.cumsum(sizes) - sizes
-        digest = scramble(span_hash(prefix_hash(data), offset, offset + sizes) + anchors.astype(np.uint64))
+        sums = prefix_hash(data)
+        hashes = span_hash(sums, offset + anchors, offset + anchors + ANCHOR)
+        digest = scramble(span_hash(sums, offset, offset + sizes) + anchors.astype(np.uint64))
         order = np.lexsort((ids, digest, hashes))
         new = np.append(True, (digest[order][1:] != digest[order][:-1]) | (hashes[order][1:] != hashes[order][:-1]))
         one = order[new]  # of equal stretches, the one with the smallest id
@@ -186,16 +219,7 @@ def _find_spans(length: int):
         lone &= np.append(lone[1:], True)
         one = one[~lone]  # stretches whose anchor has other stretches too
         if len(one):
-            strings = sizes[one] - length + 1
-            owner = np.repeat(np.arange(len(one)), strings)
-            step = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-            _, anchor = np.unique(hashes[one], return_inverse=True)
-            order, equal = sort_suffixes(data, offset[one][owner] + step, anchor[owner] * (length + 1) + anchors[one][owner] - step, length)
-            start = np.flatnonzero(np.append(True, equal[1:] != equal[:-1]))
-            smallest = np.repeat(np.minimum.reduceat(ids[one][owner[order]], start), np.diff(np.append(start, len(order))))
-            gone = np.zeros(len(owner), bool)
-            gone[order] = smallest < ids[one][owner[order]]
-            owner, step = owner[gone], step[gone]
+            owner, step = _repeated_strings(data, offset[one], sizes[one], anchors[one], hashes[one], ids[one], length)
             if len(owner):
                 new = np.append(True, (owner[1:] != owner[:-1]) | (step[1:] != step[:-1] + 1))
                 first = np.flatnonzero(new)
