@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,11 +74,15 @@ _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+    """Powers of the base; those for a slice are kept, those for a longer text made when needed."""
+    if len(_powers[base]) >= n:
+        return _powers[base][:n]
+    steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    if n <= SLICE_BYTES + 1:
+        _powers[base] = powers
+    return powers[:n]
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
@@ -93,6 +97,24 @@ def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarra
     return scramble((sums[end] - sums[begin]) * _power(INVERSE, len(sums))[begin] + (end - begin).astype(np.uint64))
 
 
+def piece_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of pieces that are in order of their begin, with memory for a slice of `data` at a time."""
+    out, first = np.zeros(len(begin), np.uint64), 0
+    while first < len(begin):
+        last = max(first + 1, int(np.searchsorted(begin, begin[first] + SLICE_BYTES)))
+        base = begin[first]
+        out[first:last] = span_hash(prefix_hash(data[base : end[first:last].max()]), begin[first:last] - base, end[first:last] - base)
+        first = last
+    return out
+
+
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python `rows` at a time unless the session asks for fewer, as ten thousand long ones take too much memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 @cache
 def _blank() -> np.ndarray:
     table = np.zeros(256, bool)
@@ -173,6 +195,7 @@ def add_text_columns(docs: DataFrame, text: str, fields: list[T.StructField], ma
     if text in names:
         source = source.drop(text)
     columns = source.columns[:-1]
+    use_small_batches(docs.sparkSession)
 
     def run(batches):
         work = make()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import Texts, prefix_hash, span_hash, text_slices
+from tarekit.llm.arrays import Texts, prefix_hash, span_hash, text_slices, use_small_batches
 
 TABLE_WORDS = 1 << 20
 LETTER, NUMBER, BLANK, OTHER = range(4)
@@ -250,6 +250,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, *, keep: tuple[str, ...] = ("
     Null and empty texts give no ids. Special tokens of the file that stand in
     a text become their ids. Rows are neither merged nor dropped.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(*keep, F.col(text).cast("string").alias("__text"))
     schema = ", ".join([*(f"`{name}` {kind}" for name, kind in source.dtypes[:-1]), f"`{ids}` binary"])
 

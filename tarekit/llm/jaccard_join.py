@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import BASE, HASH_BYTES, Texts, lower_ascii, pack_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes, windows, words
+from tarekit.llm.arrays import BASE, HASH_BYTES, Texts, lower_ascii, pack_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes, use_small_batches, windows, words
 from tarekit.llm.components import label_components
 from tarekit.session import stored
 
@@ -94,7 +94,7 @@ def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str =
     return source.mapInArrow(run, f"doc_id {source.dtypes[0][1]}, n_shingles long, key long, bitmap binary, wide binary, shingles binary")
 
 
-def common_shingles(sets: DataFrame, *, chunk: int = 4096, share: float = 1 / 500) -> np.ndarray:
+def common_shingles(sets: DataFrame, *, chunk: int = 2048, share: float = 1 / 500) -> np.ndarray:
     """The shingles that stand in many documents, most common last; at most COMMON of them.
 
     Every task counts all shingles of its documents in chunks and reports those
@@ -300,6 +300,7 @@ def group_near_duplicates(docs: DataFrame, *, size: int = 4, percent: int = 85,
     Two documents are similar if they share at least `percent` of the shingles
     that either has. Null, empty and blank texts have no shingle and are alone.
     """
+    use_small_batches(docs.sparkSession)
     sets = stored(shingle_sets(docs, size=size, id=id, text=text), "shingles")
     met = _met(_meetings(sets, percent))
     signatures = sets.select("key", "n_shingles", "bitmap").dropDuplicates(["key"])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import text_slices
+from tarekit.llm.arrays import text_slices, use_small_batches
 from tarekit.llm.byte_pairs import Encoder, Vocabulary, default_vocabulary
 from tarekit.session import stored
 
@@ -45,6 +45,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, *, length: int = 2048, id: str
     The first piece of a cut document takes the remainder, so that only one
     piece is shorter. Null and empty texts are one piece with only the end id.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(F.col(id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def run(batches):

@@ -171,7 +171,7 @@ def _main(root: Node) -> list[Node]:
 def extract_group(pages: list[str], *, share: float = 0.8, least: int = 4) -> list[str]:
     """Main texts of pages that share a template.
 
-    A node is template if its text is the same on at least `share` of the
+    A block is template if its text is the same on at least `share` of the
     pages and on `least` of them. Pages with equal texts count once, so that
     copies of an article don't turn it into template.
     """
@@ -185,7 +185,7 @@ def extract_group(pages: list[str], *, share: float = 0.8, least: int = 4) -> li
             pairs = []
             match(reference, tree, pairs)
             for x, y in pairs:
-                if (own := blocks(x)) and own == blocks(y):
+                if x.tag not in INLINE and (own := blocks(x)) and own == blocks(y):
                     constant["\n".join(own)] += 1
     template = {text for text, n in constant.items() if n >= max(least, share * len(different))}
     out = []
@@ -193,7 +193,7 @@ def extract_group(pages: list[str], *, share: float = 0.8, least: int = 4) -> li
         skip, open_ = set(), [tree] if template else []
         while open_:
             node = open_.pop()
-            if "\n".join(blocks(node)) in template:
+            if node.tag not in INLINE and "\n".join(blocks(node)) in template:
                 skip.add(id(node))
             else:
                 open_.extend(node.elements())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import Texts, prefix_hash, repeated, scramble, span_hash, text_slices, windows, words
+from tarekit.llm.arrays import Texts, prefix_hash, repeated, scramble, span_hash, text_slices, use_small_batches, windows, words
 from tarekit.session import stored
 
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters", "n_stops", "n_distinct_words")
@@ -112,6 +112,7 @@ def measure(texts: Texts) -> np.ndarray:
 
 def measure_texts(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: its id and the FEATURES of its whole text. A null text has no words."""
+    use_small_batches(docs.sparkSession)
     source = docs.select(F.col(id).alias(id), F.col(text).cast("string").alias("__text"))
     schema = ", ".join([f"`{id}` {source.dtypes[0][1]}", *(f"{name} long" for name in FEATURES)])
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tarekit.llm.arrays import HASH_BYTES, Texts, pack_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes
+from tarekit.llm.arrays import HASH_BYTES, Texts, pack_hashes, piece_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes, use_small_batches
 from tarekit.llm.suffix_sort import sort_suffixes
 
 ANCHOR = 20
@@ -204,9 +204,8 @@ def _find_spans(length: int):
         anchors, sizes, data = column("anchors", "<i2").astype(np.int64), column("lengths", "<i2").astype(np.int64), column("content", "u1")
         blocks = np.repeat(table.column("block").to_numpy(), [len(x.as_buffer()) // 8 for x in table.column("ids")])
         offset = np.cumsum(sizes) - sizes
-        sums = prefix_hash(data)
-        hashes = span_hash(sums, offset + anchors, offset + anchors + ANCHOR)
-        digest = scramble(span_hash(sums, offset, offset + sizes) + anchors.astype(np.uint64))
+        hashes = piece_hashes(data, offset + anchors, offset + anchors + ANCHOR)
+        digest = scramble(piece_hashes(data, offset, offset + sizes) + anchors.astype(np.uint64))
         order = np.lexsort((ids, digest, hashes))
         new = np.append(True, (digest[order][1:] != digest[order][:-1]) | (hashes[order][1:] != hashes[order][:-1]))
         one = order[new]  # of equal stretches, the one with the smallest id
@@ -296,6 +295,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id: str = "doc_id", tex
         raise ValueError(f"length must be over {ANCHOR}")
     total = docs.select(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_BYTES))
+    use_small_batches(docs.sparkSession)
     columns = [f"__{i}" for i in range(len(keep))]
     source = docs.select(
         F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(blocks)).alias("block"), F.col(id).cast("long").alias("__id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("__text"),

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import scramble, text_slices
+from tarekit.llm.arrays import scramble, text_slices, use_small_batches
 from tarekit.llm.byte_pairs import default_vocabulary
 from tarekit.llm.packing import fast_encoder
 from tarekit.session import stored
@@ -70,6 +70,7 @@ def token_sequences(docs: DataFrame, vocabulary: str, *, length: int = 2048, tex
         if len(rest):
             yield rows(np.append(rest, np.full(length - len(rest), end, kind)))
 
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col(text).cast("string")).mapInArrow(run, "part long, place long, tokens binary")
 
 
