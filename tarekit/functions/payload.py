@@ -164,9 +164,11 @@ def payload_columns(parsed: Column, value: Column, is_object: Column) -> list[Co
 def encode_payload(*, event_ts: Column | None = None) -> Column:
     """Serialise the twelve payload columns of the current row as one JSON
     object. NULL fields are written as ``null``; ``event_ts`` may be given as a
-    formatted column to replace the stored one."""
+    formatted column to replace the stored one. Weights that are no finite
+    number are written bare (``NaN``, ``Infinity``), as the scales send them."""
     fields = [
         (event_ts if (name == "event_ts" and event_ts is not None) else F.col(name)).alias(name)
         for name in PAYLOAD_FIELDS
     ]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'"(gross_weight|tare_weight|net_weight)":"(NaN|-?Infinity)"', '"$1":$2')

@@ -10,7 +10,7 @@ from tarekit import config
 # Device time: date, 'T' or one space, HH:MM:SS, an optional fraction of 1 to
 # 9 digits and an optional zone (Z or +HH:MM / -HH:MM); no zone means UTC.
 _ISO_INSTANT = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

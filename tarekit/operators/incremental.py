@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarekit.functions.times import ntz_literal
 from tarekit.operators import rollups
 from tarekit.operators.facts import fact_weighments
 
@@ -25,10 +26,12 @@ def high_water_mark(target: DataFrame, column: str = "silver_ts"):
 
 def rows_since(source: DataFrame, since, column: str = "silver_ts") -> DataFrame:
     """Rows strictly newer than ``since``; everything when ``since`` is None.
-    The mark is a literal, so the filter reaches the scan."""
+    The mark is a literal, so the filter reaches the scan. A wall-clock column
+    is compared as such, whatever the driver's own time zone."""
     if since is None:
         return source
-    return source.where(F.col(column) > F.lit(since))
+    wall_clock = dict(source.dtypes)[column] == "timestamp_ntz"
+    return source.where(F.col(column) > (ntz_literal(since) if wall_clock else F.lit(since)))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

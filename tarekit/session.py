@@ -20,8 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     On a cluster ``spark.checkpoint.dir`` (or the context's checkpoint folder)
-    must point at shared storage. Only when nothing is configured, as in local
-    runs and tests, a fresh local folder is created and registered.
+    must point at shared storage; without it this raises an error, as executors
+    don't see one another's local folders. Only a local session without a
+    setting, as in tests, gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -29,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tarekit-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

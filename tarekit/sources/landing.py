@@ -77,25 +77,6 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def spread_for_decode(messages: DataFrame) -> DataFrame:
-    """Spread a coarse landing over the cluster before CPU-heavy decoding.
-
-    A landing of many files scans in at least as many tasks as there are
-    cores and is returned unchanged. A landing of a few large row groups
-    would decode in a handful of tasks; it is redistributed round-robin
-    (the cost is one shuffle of the raw rows, bounded by those few tasks'
-    input)."""
-    try:
-        cores = messages.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = messages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD keep the scan as is.
-        return messages
-    if scan_tasks >= cores:
-        return messages
-    return messages.repartition(cores)
-
-
 def read_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(table_path(source_dir, REGISTRY))
 

@@ -4,6 +4,7 @@ import math
 import pandas as pd
 import pytest
 
+from tarekit.functions.payload import PAYLOAD_FIELDS, encode_payload
 from tarekit.operators import ingest
 from tarekit.sources.landing import read_messages
 from tests.conftest import messages, reading
@@ -113,3 +114,10 @@ def test_one_row_per_delivery(spark, data_root):
     raw = pd.read_parquet(f"{src}/scale_messages.parquet")
     n = len(raw.drop_duplicates(["kafka_partition", "kafka_offset"]))
     assert layers.decode_readings(spark, src).count() == n
+
+
+def test_weights_that_are_no_number_are_written_bare(spark):
+    fields = {name: "null" for name in PAYLOAD_FIELDS} | {"net_weight": "double('NaN')", "gross_weight": "double('Infinity')", "tare_weight": "1.5D"}
+    row = spark.range(1).selectExpr(*(f"{value} as {name}" for name, value in fields.items()))
+    text = row.select(encode_payload()).first()[0]
+    assert '"net_weight":NaN' in text and '"gross_weight":Infinity' in text and '"tare_weight":1.5' in text

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -80,3 +81,15 @@ def test_replayed_daily_refresh_equals_full(spark, sf001):
         F.date_trunc("DAY", "m").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"), ntz_literal("2024-03-05 00:00:00")).alias("refreshed_at"))
     got = replay.select("site_id", "event_date", "refreshed_at")
     assert got.exceptAll(expected).count() == 0
+
+
+def test_mark_is_wall_clock_in_any_driver_zone(spark, monkeypatch):
+    rows = spark.sql("select timestamp_ntz'2024-03-18 02:00:00' as silver_ts")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert incremental.rows_since(rows, dt.datetime(2024, 3, 18)).count() == 1
+        assert incremental.rows_since(rows, dt.datetime(2024, 3, 18, 2)).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -25,6 +25,7 @@ from tarekit.functions.times import bucket_start, parse_event_time, shift_of
         (None, None),
         ("2024-03-08T10:07:42.1234567890Z", None),
         ("2024-03-08T10:07Z", None),
+        ("2024-03-08T10:07:42Z\n", None),
     ],
 )
 def test_parse_event_time(spark, text, expected):
