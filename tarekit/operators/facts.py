@@ -23,9 +23,8 @@ def fact_weighments(
     """Every staged reading once, natural codes swapped for surrogate keys.
 
     Left joins keep readings without a match (NULL key); each dimension holds
-    one row per code, so no reading is repeated. Dimensions should come in
-    through :func:`tarekit.session.broadcast_if_small` so the readings are
-    never shuffled for these lookups.
+    one row per code, so no reading is repeated. Dimensions read from
+    Parquet have a known size, by which Spark chooses the join.
     """
     devices = dim_device.where(F.col("is_current")).select(
         F.col("device_id").alias("_d_device_id"), "device_sk"

@@ -42,10 +42,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
-def merge_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace target rows whose key occurs in ``delta``, insert the rest.
-    Keys match null-safely; ``delta`` must hold one row per key."""
-    d_keys = delta.select(*keys)
+def merge_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str],
+                 replaced: DataFrame | None = None) -> DataFrame:
+    """Drop target rows whose key occurs in ``replaced`` (by default
+    ``delta``), then insert ``delta``. Keys match null-safely; ``delta`` must
+    hold one row per key."""
+    d_keys = (delta if replaced is None else replaced).select(*keys)
     kept = target.join(d_keys, _null_safe_on(target, d_keys, keys), "left_anti")
     return kept.unionByName(delta.select(*target.columns))
 
@@ -66,30 +68,35 @@ def refresh_fact(
 
 
 def _refresh_rollup(
-    target: DataFrame, staged: DataFrame, since, refreshed_at: Column,
+    target: DataFrame, staged: DataFrame, changed: DataFrame, refreshed_at: Column,
     with_keys: Callable[[DataFrame], DataFrame], measures: Callable[[DataFrame], DataFrame],
     keys: Sequence[str], columns: Sequence[str],
 ) -> DataFrame:
     keyed = with_keys(staged)
-    new_rows = rows_since(keyed, since)
-    recomputed = measures(touched_rows(keyed, new_rows, keys)).withColumn("refreshed_at", refreshed_at)
-    return merge_by_key(target, recomputed.select(*columns), keys)
+    groups = with_keys(changed).select(*keys).distinct()
+    recomputed = measures(touched_rows(keyed, groups, keys)).withColumn("refreshed_at", refreshed_at)
+    return merge_by_key(target, recomputed.select(*columns), keys, groups)
 
 
-def refresh_throughput_5m(agg: DataFrame, staged: DataFrame, since, refreshed_at: Column) -> DataFrame:
-    """Five-minute rollup after recomputing every window with new rows."""
+def refresh_throughput_5m(agg: DataFrame, staged: DataFrame, since, refreshed_at: Column,
+                          changed: DataFrame | None = None) -> DataFrame:
+    """Five-minute rollup after recomputing every window with changed rows: by
+    default the staged rows newer than ``since``. Rows that left staging may be
+    among ``changed``; a window without any staged row goes."""
     return _refresh_rollup(
-        agg, staged, since, refreshed_at,
+        agg, staged, rows_since(staged, since) if changed is None else changed, refreshed_at,
         rollups.throughput_group_keys, rollups.throughput_measures,
         ["site_id", "window_start"], rollups.THROUGHPUT_COLUMNS,
     )
 
 
-def refresh_site_daily(agg: DataFrame, staged: DataFrame, since, refreshed_at: Column) -> DataFrame:
-    """Daily rollup after recomputing every site-day with new rows; distinct
-    counts stay exact because groups are recomputed, never summed."""
+def refresh_site_daily(agg: DataFrame, staged: DataFrame, since, refreshed_at: Column,
+                       changed: DataFrame | None = None) -> DataFrame:
+    """Daily rollup after recomputing every site-day with changed rows, chosen
+    as in :func:`refresh_throughput_5m`; distinct counts stay exact because
+    groups are recomputed, never summed."""
     return _refresh_rollup(
-        agg, staged, since, refreshed_at,
+        agg, staged, rows_since(staged, since) if changed is None else changed, refreshed_at,
         rollups.daily_group_keys, rollups.daily_measures,
         ["site_id", "event_date"], rollups.DAILY_COLUMNS,
     )

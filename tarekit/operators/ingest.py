@@ -115,3 +115,16 @@ def rejected(routed: DataFrame) -> DataFrame:
 def landed(routed: DataFrame) -> DataFrame:
     """Every delivery once, with its reason (NULL when accepted)."""
     return routed.select(*REJECT_COLUMNS)
+
+
+def unlanded(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The deliveries of ``rows`` that ``landed`` lacks. Copies of a delivery
+    share their broker time, so only landed rows inside the span of ``rows``
+    are read. ``rows`` should be materialised, as its span is an action."""
+    keys = ["kafka_partition", "kafka_offset"]
+    micros = F.unix_micros("ingest_ts")
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    near = F.col("ingest_ts").isNull()
+    if first is not None:
+        near = near | F.col("ingest_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return rows.join(landed.where(near).select(*keys), keys, "left_anti")

@@ -6,7 +6,7 @@ group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarekit import config
@@ -82,23 +82,75 @@ def gross_range_violations(silver: DataFrame) -> DataFrame:
     return silver.where(out_of_range()).select("event_id", "device_id", "site_id", "gross_weight")
 
 
-def anomaly_flags(rows: DataFrame) -> DataFrame:
+def anomaly_flags(rows: DataFrame, weight: Column) -> DataFrame:
     """Adds ``_out_of_range`` and ``_over_capacity`` to readings."""
     cap = device_capacity(F.col("device_id"))
     return rows.select(
         "device_id",
+        weight.cast("long").alias("_weight"),
         F.coalesce(out_of_range(), F.lit(False)).alias("_out_of_range"),
         F.coalesce((cap > 0) & (F.col("gross_weight") > cap), F.lit(False)).alias("_over_capacity"),
     )
 
 
-def weight_anomalies(silver: DataFrame) -> DataFrame:
-    """Per device: readings, out-of-range, over-capacity and either."""
-    return anomaly_flags(silver).groupBy("device_id").agg(
+def weight_anomalies(silver: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Per device: readings, out-of-range, over-capacity and either. A row
+    counts ``weight`` times, by default once."""
+    def total(flag):
+        return F.sum(F.when(flag, F.col("_weight")).otherwise(0))
+
+    return anomaly_flags(silver, F.lit(1) if weight is None else weight).groupBy("device_id").agg(
+        F.sum("_weight").alias("readings"),
+        total(F.col("_out_of_range")).alias("out_of_range"),
+        total(F.col("_over_capacity")).alias("over_capacity"),
+        total(F.col("_out_of_range") | F.col("_over_capacity")).alias("anomalies"),
+    )
+
+
+def device_utilisation_by_shift(silver: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per device and shift: readings, tonnage and how much of the registered
+    capacity the gross weights take. The net weight must match; readings above
+    the accepted range count, as large scales rightly weigh more. Utilisation
+    is NULL without a registered capacity above 0."""
+    rated = registry.groupBy(F.col("device_id").alias("_id")).agg(F.max("max_capacity_kg").alias("rated_capacity_kg"))
+    rows = silver.where("dq_net_matches").join(rated, F.col("device_id") == F.col("_id"), "left")
+    usable = F.col("rated_capacity_kg") > 0
+    share = F.when(usable, F.col("gross_weight") / F.col("rated_capacity_kg"))
+    return rows.groupBy("device_id", "shift").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if("_out_of_range").alias("out_of_range"),
-        F.count_if("_over_capacity").alias("over_capacity"),
-        F.count_if(F.col("_out_of_range") | F.col("_over_capacity")).alias("anomalies"),
+        F.sum("net_weight").alias("net_kg"),
+        F.max("rated_capacity_kg").alias("rated_capacity_kg"),
+        F.avg(share).alias("avg_utilisation"),
+        F.max(share).alias("peak_utilisation"),
+        F.sum(F.when(usable, (F.col("gross_weight") > F.col("rated_capacity_kg")).cast("long"))).alias("over_capacity"),
+    )
+
+
+def _runs(rows: DataFrame, *keys: str) -> DataFrame:
+    """Merge neighbouring rows of equal ``is_fault`` within ``keys``, ordered by first reading."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    turned = rows.withColumn("_turn", (~F.col("is_fault").eqNullSafe(F.lag("is_fault").over(order))).cast("long"))
+    return turned.withColumn("_run", F.sum("_turn").over(order)).groupBy(*keys, "_run", "is_fault").agg(
+        F.min("first").alias("first"), F.max("last_at").alias("last_at"),
+        F.sum("readings").alias("readings"), F.sum("net_kg").alias("net_kg"),
+    ).drop("_run")
+
+
+def device_fault_episodes(staged: DataFrame) -> DataFrame:
+    """Each unbroken run of FAULT readings of a device, in order of device time,
+    with the time of the next sound reading. Readings are first merged into runs
+    per device and day, so that a busy device is spread over many tasks and only
+    its runs meet in one."""
+    rows = staged.where("event_ts is not null").select(
+        "device_id", F.to_date("event_ts").alias("_day"), F.struct("event_ts", "event_id").alias("first"),
+        F.col("event_ts").alias("last_at"), F.lit(1).cast("long").alias("readings"), F.col("net_weight_kg").alias("net_kg"),
+        F.coalesce(F.col("device_status") == "FAULT", F.lit(False)).alias("is_fault"),
+    )
+    runs = _runs(_runs(rows, "device_id", "_day"), "device_id")
+    following = F.lead("first.event_ts").over(Window.partitionBy("device_id").orderBy("first"))
+    return runs.withColumn("recovered_at", following).where("is_fault").select(
+        "device_id", F.col("first.event_id").alias("first_event_id"), F.col("first.event_ts").alias("started_at"),
+        F.col("last_at").alias("last_fault_at"), "recovered_at", "readings", F.col("net_kg").cast("decimal(38,3)").alias("net_kg"),
     )
 
 

@@ -9,12 +9,12 @@ from tarekit import config
 from tarekit.functions.times import ntz_literal
 from tarekit.operators import checks, clean, ingest
 from tarekit.plans import gold, layers
-from tarekit.session import cut_lineage
+from tarekit.session import stored
 
 
 def _layers(spark, source_dir):
-    routed = cut_lineage(layers.routed(spark, source_dir))
-    silver = cut_lineage(layers.silver(spark, source_dir))
+    routed = stored(layers.routed(spark, source_dir))
+    silver = stored(layers.silver(spark, source_dir))
     return routed, silver
 
 
@@ -35,8 +35,8 @@ def audit_freshness(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN
 
 def audit_gold_gap(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Share of silver readings missing from the fact (limit 5%)."""
-    silver = cut_lineage(layers.silver(spark, source_dir))
-    s = gold.star_from_staged(cut_lineage(clean.stage_readings(silver)), now)
+    silver = stored(layers.silver(spark, source_dir))
+    s = gold.star_from_staged(stored(clean.stage_readings(silver)), now)
     return checks.audit_gold_gap(silver, s.fact)
 
 
@@ -46,19 +46,19 @@ def hourly_quality_audit(spark: SparkSession, source_dir: str, now=config.DEFAUL
     the job raises :class:`tarekit.operators.checks.AuditFailed` after
     computing every check."""
     routed, silver = _layers(spark, source_dir)
-    s = gold.star_from_staged(cut_lineage(clean.stage_readings(silver)), now)
+    s = gold.star_from_staged(stored(clean.stage_readings(silver)), now)
     report = checks.audit_report(
         ingest.accepted(routed), ingest.rejected(routed), silver, s.fact, ntz_literal(now)
     )
     if raise_on_failure:
-        checks.raise_on_failed_audits(cut_lineage(report))
+        checks.raise_on_failed_audits(stored(report))
     return report
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Row counts of every layer side by side (one row)."""
     routed, silver = _layers(spark, source_dir)
-    staged = cut_lineage(clean.stage_readings(silver))
+    staged = stored(clean.stage_readings(silver))
     s = gold.star_from_staged(staged, now)
     return checks.table_counts(
         deliveries=routed,

@@ -15,7 +15,6 @@ from tarekit import config
 from tarekit.functions.times import ntz_literal
 from tarekit.operators import dimensions, rollups, serving
 from tarekit.plans import gold, layers
-from tarekit.session import broadcast_if_small
 
 DEFAULT_DAY = "2024-03-31"
 DEFAULT_DEVICE = "SCL-SITE_A-01"
@@ -25,7 +24,7 @@ def kpi_summary(spark: SparkSession, source_dir: str, sites: Sequence[str] = con
                 now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Readings, tonnage, average, faults, late readings and freshness."""
     s = gold.star(spark, source_dir, now)
-    return serving.kpi_summary(s.fact, broadcast_if_small(s.dim_site), sites, ntz_literal(now))
+    return serving.kpi_summary(s.fact, s.dim_site, sites, ntz_literal(now))
 
 
 def recent_throughput(spark: SparkSession, source_dir: str, sites: Sequence[str] = config.KNOWN_SITES,
@@ -52,7 +51,7 @@ def latest_weights(spark: SparkSession, source_dir: str, sites: Sequence[str] =
                    now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """The 500 newest weighments at the chosen sites."""
     s = gold.star(spark, source_dir, now)
-    return serving.latest_weights(s.fact, broadcast_if_small(s.dim_site), broadcast_if_small(s.dim_material), sites)
+    return serving.latest_weights(s.fact, s.dim_site, s.dim_material, sites)
 
 
 def device_board(spark: SparkSession, source_dir: str, sites: Sequence[str] = config.KNOWN_SITES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Gold tables and reports computed from the landed topic.
 
-Staging feeds several models, so it is materialised once to the shared
-checkpoint folder (cutting the decode and dedup lineage) and the small
-dimensions are broadcast only after their row counts are checked.
+Staging and the dimensions feed several models, so they are written once as
+Parquet under the shared checkpoint folder. Later readers prune columns, and
+Spark chooses each join by the size of the files.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tarekit.functions.times import ntz_literal
 from tarekit.operators import dimensions, facts, reports, rollups
 from tarekit.operators.checks import run_tests
 from tarekit.plans import layers
-from tarekit.session import broadcast_if_small, cut_lineage
+from tarekit.session import stored
 
 
 @dataclass
@@ -30,17 +30,17 @@ class StarSchema:
 
 def star_from_staged(staged: DataFrame, now=config.DEFAULT_RUN_CLOCK) -> StarSchema:
     clock = ntz_literal(now)
-    site = cut_lineage(dimensions.dim_site(staged, clock))
-    material = cut_lineage(dimensions.dim_material(staged, clock))
-    device = cut_lineage(dimensions.dim_device(staged))
+    site = stored(dimensions.dim_site(staged, clock))
+    material = stored(dimensions.dim_material(staged, clock))
+    device = stored(dimensions.dim_device(staged))
     fact = facts.fact_weighments(
-        staged, broadcast_if_small(device), broadcast_if_small(material), broadcast_if_small(site), clock
+        staged, device, material, site, clock
     )
     return StarSchema(staged, site, material, device, fact)
 
 
 def star(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> StarSchema:
-    return star_from_staged(cut_lineage(layers.staged(spark, source_dir)), now)
+    return star_from_staged(stored(layers.staged(spark, source_dir)), now)
 
 
 def dim_site(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
@@ -71,7 +71,7 @@ def fact_weighments(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN
 def fact_enriched(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Fact rows with site name, region and material category."""
     s = star(spark, source_dir, now)
-    return facts.fact_enriched(s.fact, broadcast_if_small(s.dim_site), broadcast_if_small(s.dim_material))
+    return facts.fact_enriched(s.fact, s.dim_site, s.dim_material)
 
 
 def agg_throughput_5m(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
@@ -88,7 +88,7 @@ def material_mix_by_site_day(spark: SparkSession, source_dir: str, now=config.DE
     """Tonnage and readings per site, day and material category."""
     s = star(spark, source_dir, now)
     enriched = facts.fact_with_materials(
-        facts.fact_with_sites(s.fact, broadcast_if_small(s.dim_site)), broadcast_if_small(s.dim_material)
+        facts.fact_with_sites(s.fact, s.dim_site), s.dim_material
     )
     return reports.material_mix_by_site_day(enriched)
 

@@ -13,7 +13,7 @@ from tarekit.functions.times import ntz_literal
 from tarekit.operators import dimensions, serving
 from tarekit.operators.history import scd2_snapshot
 from tarekit.plans import layers
-from tarekit.session import cut_lineage
+from tarekit.session import stored
 from tarekit.sources.landing import read_device_history
 
 REPLAY_FIRST_CUTOFF = "2024-03-05 00:00:00"
@@ -76,12 +76,12 @@ def replay_snapshots(history: DataFrame, staged: DataFrame, first_cutoff: str, l
     are reduced once to one row per device and day; each run then touches
     only device-sized data, and its history is checkpointed so the lineage
     stays short."""
-    per_bucket = cut_lineage(latest_per_device_and_cutoff(staged, first_cutoff))
+    per_bucket = stored(latest_per_device_and_cutoff(staged, first_cutoff))
     for cutoff in _daily_cutoffs(first_cutoff, last_cutoff):
         after = scd2_snapshot(history, _current_as_of(per_bucket, cutoff), ntz_literal(cutoff))
         # Re-partition by device so the union of kept, closed and new versions
         # does not add partitions run after run.
-        history = cut_lineage(after.repartition("device_id"))
+        history = stored(after.repartition("device_id"))
     return history
 
 

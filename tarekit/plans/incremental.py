@@ -17,7 +17,7 @@ from tarekit.operators import dimensions, incremental, rollups
 from tarekit.operators.facts import fact_weighments
 from tarekit.plans import layers
 from tarekit.plans.history import _daily_cutoffs
-from tarekit.session import broadcast_if_small, cut_lineage
+from tarekit.session import stored
 
 SPLIT_AT = "2024-03-18 00:00:00"
 REPLAY_FIRST_CUTOFF = "2024-03-05 00:00:00"
@@ -34,17 +34,17 @@ def _mark(df: DataFrame):
 def stable_dimension_keys(staged: DataFrame, split_at: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(site keys, material keys) after run 1 and after run 2."""
     first = _split(staged, split_at)
-    site1 = cut_lineage(dimensions.dense_keys(first, "site_id", "site_sk"))
-    mat1 = cut_lineage(dimensions.dense_keys(first, "material_code", "material_sk"))
-    site2 = cut_lineage(dimensions.dense_keys(staged, "site_id", "site_sk", site1))
-    mat2 = cut_lineage(dimensions.dense_keys(staged, "material_code", "material_sk", mat1))
+    site1 = stored(dimensions.dense_keys(first, "site_id", "site_sk"))
+    mat1 = stored(dimensions.dense_keys(first, "material_code", "material_sk"))
+    site2 = stored(dimensions.dense_keys(staged, "site_id", "site_sk", site1))
+    mat2 = stored(dimensions.dense_keys(staged, "material_code", "material_sk", mat1))
     return site1, mat1, site2, mat2
 
 
 def refresh_dim_keys_stable(spark: SparkSession, source_dir: str, split_at: str = SPLIT_AT) -> DataFrame:
     """Final surrogate keys when codes first seen later are numbered above
     the existing ones: one row per dimension and code."""
-    staged = cut_lineage(layers.staged(spark, source_dir))
+    staged = stored(layers.staged(spark, source_dir))
     _, _, site2, mat2 = stable_dimension_keys(staged, split_at)
     return site2.select(F.lit("site").alias("dimension"), F.col("site_id").alias("code"), F.col("site_sk").alias("sk")).unionByName(
         mat2.select(F.lit("material").alias("dimension"), F.col("material_code").alias("code"), F.col("material_sk").alias("sk"))
@@ -55,23 +55,23 @@ def refresh_fact_incremental(spark: SparkSession, source_dir: str, split_at: str
                              now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Fact built at the split, then refreshed by a keyed merge of the rows
     above its high-water mark."""
-    staged = cut_lineage(layers.staged(spark, source_dir))
+    staged = stored(layers.staged(spark, source_dir))
     first = _split(staged, split_at)
     site1, mat1, site2, mat2 = stable_dimension_keys(staged, split_at)
     c1, c2 = ntz_literal(split_at), ntz_literal(now)
 
-    dev1 = cut_lineage(dimensions.dim_device(first))
-    fact1 = cut_lineage(fact_weighments(
-        first, broadcast_if_small(dev1),
-        broadcast_if_small(dimensions.material_rows(mat1, c1)),
-        broadcast_if_small(dimensions.site_rows(site1, c1)), c1,
+    dev1 = stored(dimensions.dim_device(first))
+    fact1 = stored(fact_weighments(
+        first, dev1,
+        dimensions.material_rows(mat1, c1),
+        dimensions.site_rows(site1, c1), c1,
     ))
-    dev2 = cut_lineage(dimensions.dim_device(staged))
+    dev2 = stored(dimensions.dim_device(staged))
     return incremental.refresh_fact(
         fact1, staged, _mark(fact1), c2,
-        broadcast_if_small(dev2),
-        broadcast_if_small(dimensions.material_rows(mat2, c2)),
-        broadcast_if_small(dimensions.site_rows(site2, c2)),
+        dev2,
+        dimensions.material_rows(mat2, c2),
+        dimensions.site_rows(site2, c2),
     )
 
 
@@ -79,9 +79,9 @@ def refresh_throughput_5m_incremental(spark: SparkSession, source_dir: str, spli
                                       now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Five-minute rollup built at the split, then refreshed by recomputing
     only the windows that received new or late readings."""
-    staged = cut_lineage(layers.staged(spark, source_dir))
+    staged = stored(layers.staged(spark, source_dir))
     first = _split(staged, split_at)
-    agg1 = cut_lineage(rollups.agg_throughput_5m(first, ntz_literal(split_at)))
+    agg1 = stored(rollups.agg_throughput_5m(first, ntz_literal(split_at)))
     return incremental.refresh_throughput_5m(agg1, staged, _mark(first), ntz_literal(now))
 
 
@@ -89,9 +89,9 @@ def refresh_site_daily_incremental(spark: SparkSession, source_dir: str, split_a
                                    now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Daily rollup built at the split, then refreshed by recomputing only
     the site-days that received new or late readings."""
-    staged = cut_lineage(layers.staged(spark, source_dir))
+    staged = stored(layers.staged(spark, source_dir))
     first = _split(staged, split_at)
-    agg1 = cut_lineage(rollups.agg_site_daily(first, ntz_literal(split_at)))
+    agg1 = stored(rollups.agg_site_daily(first, ntz_literal(split_at)))
     return incremental.refresh_site_daily(agg1, staged, _mark(first), ntz_literal(now))
 
 
@@ -108,7 +108,7 @@ def replay_daily_refreshes(staged: DataFrame, first_cutoff: str, last_cutoff: st
             daily = incremental.refresh_site_daily(daily, visible, since, ntz_literal(cutoff))
         # The merge is a union; re-partition by group so partitions do not
         # accumulate run after run.
-        daily = cut_lineage(daily.repartition("site_id", "event_date"))
+        daily = stored(daily.repartition("site_id", "event_date"))
         mark = _mark(visible)
         since = mark if mark is not None else since
     return daily
@@ -117,5 +117,5 @@ def replay_daily_refreshes(staged: DataFrame, first_cutoff: str, last_cutoff: st
 def replay_gold_by_day(spark: SparkSession, source_dir: str, first_cutoff: str = REPLAY_FIRST_CUTOFF,
                        last_cutoff=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """The daily rollup left behind by one scheduled refresh per day."""
-    staged = cut_lineage(layers.staged(spark, source_dir))
+    staged = stored(layers.staged(spark, source_dir))
     return replay_daily_refreshes(staged, first_cutoff, last_cutoff)

@@ -5,7 +5,7 @@ DataFrame read back from what it wrote.
 
 Reruns are no-ops: ingest appends only deliveries not yet landed, silver
 admits a reading only for a new id or a strictly earlier arrival, and gold
-folds in only rows above the fact's high-water mark.
+folds in only what silver changed since the last refresh.
 """
 
 from __future__ import annotations
@@ -19,15 +19,14 @@ from tarekit.operators import checks, clean, dimensions, incremental, ingest, ro
 from tarekit.operators.facts import fact_weighments
 from tarekit.operators.history import scd2_snapshot
 from tarekit.plans import layers
-from tarekit.session import broadcast_if_small, cut_lineage, scratch_dir, use_utc
+from tarekit.plans.silver_table import changes_after, create_silver, last_upsert, read_silver, upsert_silver
+from tarekit.session import scratch_dir, stored, use_utc
 from tarekit.sources.landing import read_device_history
 from tarekit.sources.warehouse import Warehouse
-from tarekit.schemas import BRONZE_SCHEMA, REJECT_SCHEMA, SILVER_SCHEMA
+from tarekit.schemas import BRONZE_SCHEMA, REJECT_SCHEMA
 
 BRONZE = ("bronze", "weigh_readings_raw")
 REJECTS = ("bronze", "weigh_readings_reject")
-SILVER = ("silver", "weigh_readings_clean")
-SILVER_PARTITIONS = ("site_id", "device_status")
 
 
 def open_warehouse(spark: SparkSession, warehouse_root: str | None) -> Warehouse:
@@ -41,11 +40,12 @@ def land_routed(wh: Warehouse, routed: DataFrame) -> DataFrame:
     """Append deliveries not landed before: accepted ones to bronze, the rest
     to the reject table with reason and raw payload."""
     wh.create_layers({BRONZE: BRONZE_SCHEMA, REJECTS: REJECT_SCHEMA})
-    keys = ["kafka_partition", "kafka_offset"]
-    landed_keys = wh.read_append(*BRONZE, BRONZE_SCHEMA).select(*keys).unionByName(
-        wh.read_append(*REJECTS, REJECT_SCHEMA).select(*keys)
+    create_silver(wh)
+    columns = ["kafka_partition", "kafka_offset", "ingest_ts"]
+    landed = wh.read_append(*BRONZE, BRONZE_SCHEMA).select(*columns).unionByName(
+        wh.read_append(*REJECTS, REJECT_SCHEMA).select(*columns)
     )
-    fresh = cut_lineage(routed.join(landed_keys, keys, "left_anti"))
+    fresh = stored(ingest.unlanded(routed, landed), "unlanded")
     wh.append(ingest.accepted(fresh), *BRONZE)
     wh.append(ingest.rejected(fresh), *REJECTS)
     return routed
@@ -56,45 +56,12 @@ def land_and_route_messages(spark: SparkSession, source_dir: str, warehouse_root
     bronze and rejects to the dead-letter table; returns every delivery once
     with its reason (NULL when accepted)."""
     wh = open_warehouse(spark, warehouse_root)
-    routed = cut_lineage(layers.routed(spark, source_dir))
+    routed = stored(layers.routed(spark, source_dir))
     return ingest.landed(land_routed(wh, routed))
 
 
 # -- silver -----------------------------------------------------------------
 
-def upsert_silver(wh: Warehouse, batch: DataFrame) -> None:
-    """Upsert enriched first arrivals into the silver table on event_id.
-
-    A new id is inserted; a stored id is replaced only by a strictly earlier
-    arrival, so repeats and reruns change nothing. Inserts go into the
-    current version; a replacement writes a new version, which also removes
-    the old row from its old (site, status) partition.
-    """
-    batch = batch.select(*clean.SILVER_COLUMNS)
-    if not wh.has_table(*SILVER):
-        wh.write_version(batch, *SILVER, partition_by=SILVER_PARTITIONS)
-        return
-    stored = wh.read(*SILVER, schema=SILVER_SCHEMA).select(*clean.SILVER_COLUMNS)
-    def arrival(prefix):
-        return F.struct(*[F.col(f"{prefix}{c}") for c in clean.ARRIVAL_ORDER])
-    known = stored.select(F.col("event_id").alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in clean.ARRIVAL_ORDER])
-    matched = batch.join(known, batch["event_id"] == known["_k"], "left")
-    # One materialised pass classifies the batch: new ids and earlier arrivals.
-    changes = cut_lineage(
-        matched.where(F.col("_k").isNull() | (arrival("") < arrival("_s_"))).select(
-            *clean.SILVER_COLUMNS, F.col("_k").isNotNull().alias("_replaces")
-        )
-    )
-    if changes.isEmpty():
-        return
-    rows = changes.drop("_replaces")
-    if changes.where(F.col("_replaces")).isEmpty():
-        wh.append_to_version(rows, *SILVER, partition_by=SILVER_PARTITIONS)
-        return
-    merged = incremental.merge_by_key(stored, rows, ["event_id"])
-    wh.write_version(merged, *SILVER, partition_by=SILVER_PARTITIONS)
-
-
 def _silver_stamp():
     return clean.processing_stamp_from_arrival(config.SILVER_STAMP_DELAY_S)
 
@@ -103,27 +70,50 @@ def upsert_silver_batches(spark: SparkSession, source_dir: str, warehouse_root:
     """Apply each UTC day of accepted deliveries, in order, as one upsert
     batch into an initially empty silver table; returns the final table."""
     wh = open_warehouse(spark, warehouse_root)
-    bronze = cut_lineage(layers.accepted_readings(spark, source_dir))
-    days = [r[0] for r in bronze.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
+    bronze = layers.accepted_readings(spark, source_dir).withColumn("arrival_day", F.to_date("ingest_ts"))
+    path = scratch_dir(spark, "bronze-by-day")
+    bronze.hint("rebalance", "arrival_day").write.partitionBy("arrival_day").parquet(path)
+    bronze = spark.read.schema(bronze.schema).parquet(path)
+    days = [r[0] for r in bronze.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     for day in days:
-        batch = bronze.where(F.to_date("ingest_ts") == F.lit(day))
+        batch = bronze.where(F.col("arrival_day") == F.lit(day))
         upsert_silver(wh, clean.silver_readings(batch, _silver_stamp()))
-    return wh.read(*SILVER, schema=SILVER_SCHEMA).select(*clean.SILVER_COLUMNS)
+    create_silver(wh)
+    return read_silver(wh)
 
 
 # -- gold -------------------------------------------------------------------
 
+FOLDED = ("gold", "folded_changes")
+
+
 def refresh_gold_tables(wh: Warehouse, stored_history: DataFrame, now) -> DataFrame:
     """One gold refresh over the silver table; returns the data-test report.
 
     Order: staging, device history snapshot (before the dimensions), site and
     material dimensions with stable keys, the device dimension, both rollups
-    by touched groups, and the fact last; every merge uses the fact's
-    high-water mark so rows committed late to silver are never skipped.
+    by touched groups, and the fact last. The first refresh builds every
+    table. Later ones fold in what silver logged since, so a reading counts
+    however old its broker time is; without changes nothing is written. The
+    position in the log is stored last, so a stopped refresh is repeated.
     """
     clock = ntz_literal(now)
-    silver = wh.read(*SILVER, schema=SILVER_SCHEMA).select(*clean.SILVER_COLUMNS)
-    staged = wh.write_version(clean.stage_readings(silver), "gold", "stg_weigh_readings")
+    last = last_upsert(wh)
+    folded = wh.read(*FOLDED).first()[0] if wh.has_table(*FOLDED) else None
+    if folded == last:
+        return wh.read("gold", "test_report")
+
+    if folded is None:
+        changed = ids = None
+        fresh = clean.stage_readings(read_silver(wh))
+        fresh = staged = wh.write_version(fresh, "gold", "stg_weigh_readings")
+    else:
+        changes = stored(changes_after(wh, folded), "changes")
+        ids = changes.select("event_id").distinct()
+        changed = clean.stage_readings(changes)
+        # The earliest arrival logged for an id is the one that silver holds.
+        fresh = stored(clean.stage_readings(clean.first_arrival(changes.where("change = 1"))), "fresh")
+        staged = wh.upsert_version(fresh, "gold", "stg_weigh_readings", ["event_id"], replaced=ids)
 
     history = wh.read("gold", "dim_device_snapshot") if wh.has_table("gold", "dim_device_snapshot") else stored_history
     wh.write_version(scd2_snapshot(history, dimensions.current_devices(staged), clock), "gold", "dim_device_snapshot")
@@ -138,33 +128,28 @@ def refresh_gold_tables(wh: Warehouse, stored_history: DataFrame, now) -> DataFr
         "gold", "dim_material")
     dim_device = wh.write_version(dimensions.dim_device(staged), "gold", "dim_device")
 
-    has_fact = wh.has_table("gold", "fact_weighments")
-    fact_before = wh.read("gold", "fact_weighments") if has_fact else None
-    since = incremental.high_water_mark(fact_before) if has_fact else None
-
-    if wh.has_table("gold", "agg_throughput_5m") and has_fact:
-        agg5 = incremental.refresh_throughput_5m(wh.read("gold", "agg_throughput_5m"), staged, since, clock)
-    else:
+    if folded is None:
         agg5 = rollups.agg_throughput_5m(staged, clock)
-    agg5 = wh.write_version(agg5, "gold", "agg_throughput_5m")
-    if wh.has_table("gold", "agg_site_daily") and has_fact:
-        daily = incremental.refresh_site_daily(wh.read("gold", "agg_site_daily"), staged, since, clock)
-    else:
         daily = rollups.agg_site_daily(staged, clock)
+    else:
+        agg5 = incremental.refresh_throughput_5m(wh.read("gold", "agg_throughput_5m"), staged, None, clock, changed)
+        daily = incremental.refresh_site_daily(wh.read("gold", "agg_site_daily"), staged, None, clock, changed)
+    agg5 = wh.write_version(agg5, "gold", "agg_throughput_5m")
     daily = wh.write_version(daily, "gold", "agg_site_daily")
 
-    dims = (broadcast_if_small(dim_device), broadcast_if_small(dim_material), broadcast_if_small(dim_site))
-    # The fact only grows by new readings: its delta is appended unless it
-    # replaces stored event ids, so a refresh never rewrites the whole fact.
-    delta = fact_weighments(incremental.rows_since(staged, since), *dims, clock)
-    fact = wh.upsert_version(delta, "gold", "fact_weighments", ["event_id"])
+    delta = fact_weighments(fresh, dim_device, dim_material, dim_site, clock)
+    if folded is None:
+        fact = wh.write_version(delta, "gold", "fact_weighments")
+    else:
+        fact = wh.upsert_version(delta, "gold", "fact_weighments", ["event_id"], replaced=ids)
 
-    report = checks.run_tests({
+    report = wh.write_version(checks.run_tests({
         "stg_weigh_readings": staged, "fact_weighments": fact, "dim_device": dim_device,
         "dim_material": dim_material, "dim_site": dim_site,
         "agg_throughput_5m": agg5, "agg_site_daily": daily,
-    })
-    return wh.write_version(report, "gold", "test_report")
+    }), "gold", "test_report")
+    wh.write_version(wh.spark.createDataFrame([(last,)], "upsert long"), *FOLDED)
+    return report
 
 
 def refresh_gold(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
@@ -172,7 +157,7 @@ def refresh_gold(spark: SparkSession, source_dir: str, warehouse_root: str | Non
     """Scheduled gold job over the silver table (built from the landed topic
     when the warehouse has none yet); returns the data-test report."""
     wh = open_warehouse(spark, warehouse_root)
-    if not wh.has_table(*SILVER):
+    if not last_upsert(wh):
         upsert_silver(wh, layers.silver(spark, source_dir))
     return refresh_gold_tables(wh, read_device_history(spark, source_dir), now)
 
@@ -183,13 +168,13 @@ def rebuild_warehouse_from_landing(spark: SparkSession, source_dir: str, warehou
     then the data tests and the four audits (recorded as a table); returns
     the data-test report. Rerunning over the same input is a no-op."""
     wh = open_warehouse(spark, warehouse_root)
-    land_routed(wh, cut_lineage(layers.routed(spark, source_dir)))
+    land_routed(wh, stored(layers.routed(spark, source_dir)))
     bronze = wh.read_append(*BRONZE, BRONZE_SCHEMA)
     upsert_silver(wh, clean.silver_readings(bronze, _silver_stamp()))
     report = refresh_gold_tables(wh, read_device_history(spark, source_dir), now)
     audits = checks.audit_report(
         bronze, wh.read_append(*REJECTS, REJECT_SCHEMA),
-        wh.read(*SILVER, schema=SILVER_SCHEMA), wh.read("gold", "fact_weighments"), ntz_literal(now),
+        read_silver(wh), wh.read("gold", "fact_weighments"), ntz_literal(now),
     )
     wh.write_version(audits, "gold", "audit_report")
     return report

@@ -69,3 +69,13 @@ def accepted_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def replay_readings_as_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver readings serialised back into keyed JSON messages."""
     return reports.encode_messages(layers.silver(spark, source_dir))
+
+
+def device_utilisation_by_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings and tonnage per device and shift against the rated capacity."""
+    return reports.device_utilisation_by_shift(layers.silver(spark, source_dir), read_registry(spark, source_dir))
+
+
+def device_fault_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance log of fault episodes and recoveries."""
+    return reports.device_fault_episodes(layers.staged(spark, source_dir))

@@ -1,4 +1,4 @@
-"""Session helpers: UTC clock, a shared checkpoint folder, size-checked broadcast."""
+"""Session helpers: UTC clock, a shared checkpoint folder, stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -57,10 +56,3 @@ def stored(df: DataFrame, purpose: str = "stored") -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven small, else leave the join
-    to a shuffle. ``df`` should be materialised (see :func:`cut_lineage`)
-    because the count is an action."""
-    return F.broadcast(df) if df.count() <= max_rows else df

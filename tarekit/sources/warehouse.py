@@ -27,7 +27,7 @@ LAYERS = ("bronze", "silver", "gold")
 _VERSION_PREFIX = "version-"
 
 # Bytes a bronze row takes on disk after Parquet encoding, used to size files.
-BRONZE_BYTES_PER_ROW_ESTIMATE = 160
+BRONZE_BYTES_PER_ROW_ESTIMATE = 84
 
 
 class Warehouse:
@@ -68,14 +68,25 @@ class Warehouse:
             if not self._exists(self.path(layer, table)):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(layer, table))
 
+    def create_folder(self, layer: str, table: str, child: str = "") -> None:
+        self._mkdirs(f"{self.path(layer, table)}/{child}".rstrip("/"))
+
+    def partition_numbers(self, layer: str, table: str, column: str) -> list[int]:
+        """Values of a numeric partition column, from the folder names."""
+        prefix = f"{column}="
+        return [int(n[len(prefix):]) for n in self._children(self.path(layer, table)) if n.startswith(prefix)]
+
     # -- append tables -----------------------------------------------------
     def read_append(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(layer, table))
 
     def append(self, df: DataFrame, layer: str, table: str,
-               target_file_bytes: int = config.TARGET_FILE_BYTES) -> None:
+               target_file_bytes: int = config.TARGET_FILE_BYTES, partition_by: tuple[str, ...] = ()) -> None:
         rows_per_file = max(1, target_file_bytes // BRONZE_BYTES_PER_ROW_ESTIMATE)
-        df.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(self.path(layer, table))
+        writer = df.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(layer, table))
 
     # -- versioned tables --------------------------------------------------
     def _versions(self, layer: str, table: str) -> list[str]:
@@ -125,8 +136,9 @@ class Warehouse:
         raise ValueError(f"unknown kind {kind!r}")
 
     def upsert_version(self, delta: DataFrame, layer: str, table: str, keys: list[str],
-                       partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Merge ``delta`` (one row per key) into the table by key.
+                       partition_by: tuple[str, ...] = (), replaced: DataFrame | None = None) -> DataFrame:
+        """Merge ``delta`` (one row per key) into the table by key. Stored rows
+        whose key occurs in ``replaced`` (by default ``delta``) go.
 
         When no key of ``delta`` is stored yet, which is the normal case for
         append-mostly tables such as the fact, the rows are appended to the
@@ -134,22 +146,23 @@ class Warehouse:
         replaces stored keys writes a new version. Checking for overlap
         reads just the key columns of the stored table."""
         from tarekit.operators.incremental import merge_by_key
-        from tarekit.session import cut_lineage
+        from tarekit.session import stored as store
 
         if not self.has_table(layer, table):
             return self.write_version(delta, layer, table, partition_by)
         stored = self.read(layer, table)
-        delta = cut_lineage(delta.select(*stored.columns))
+        delta = store(delta.select(*stored.columns), "delta")
+        gone = delta if replaced is None else replaced
         stored_keys = stored.select(*keys)
         cond = None
         for k in keys:
-            c = delta[k].eqNullSafe(stored_keys[k])
+            c = gone[k].eqNullSafe(stored_keys[k])
             cond = c if cond is None else cond & c
-        if delta.join(stored_keys, cond, "left_semi").isEmpty():
+        if gone.join(stored_keys, cond, "left_semi").isEmpty():
             if not delta.isEmpty():
                 self.append_to_version(delta, layer, table, partition_by)
             return self.read(layer, table)
-        return self.write_version(merge_by_key(stored, delta, keys), layer, table, partition_by)
+        return self.write_version(merge_by_key(stored, delta, keys, gone), layer, table, partition_by)
 
     def append_to_version(self, df: DataFrame, layer: str, table: str,
                           partition_by: tuple[str, ...] = ()) -> None:

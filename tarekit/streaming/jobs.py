@@ -5,13 +5,14 @@
   bronze and rejects to the dead-letter table. Sinks skip deliveries already
   landed, so a batch replayed after a failure writes nothing twice.
 * ``start_silver``: first-arrival dedup with the silver table itself as the
-  (never expiring) state; late readings are never dropped. Every admitted
-  reading is also appended to a change log that downstream streams read.
+  (never expiring) state; late readings are never dropped. The upsert logs
+  its changes, which downstream streams read.
 * ``start_throughput_5m``: native windowed aggregation over the change log
   with an event-time watermark bounding state; updated windows are merged
   into a table.
 * ``start_site_daily`` / ``start_weight_anomalies``: exact rollups kept
   current by recomputing (or counting) the groups each micro-batch touches.
+* ``start_late_arrivals``: late readings per site and hour, from the same log.
 * ``start_reject_monitor``: hourly accepted/rejected counts on broker time.
 * ``start_bounded_dedup``: silver whose dedup state expires behind an
   arrival-time watermark, for bounded memory at the cost of exactness.
@@ -30,8 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tarekit import config
 from tarekit.functions.times import to_wall_clock
 from tarekit.operators import clean, incremental, ingest, reports, rollups
-from tarekit.plans.jobs import BRONZE, REJECTS, SILVER, upsert_silver
+from tarekit.plans.jobs import BRONZE, REJECTS
+from tarekit.plans.silver_table import CHANGE_SCHEMA, CHANGES, create_silver, read_silver, upsert_silver
 from tarekit.schemas import BRONZE_SCHEMA, REJECT_SCHEMA, SILVER_SCHEMA
+from tarekit.session import stored
 from tarekit.sources.warehouse import Warehouse
 
 SILVER_CHANGES = ("silver", "weigh_readings_admitted")
@@ -60,9 +63,8 @@ def routed_stream(messages: DataFrame) -> DataFrame:
 
 
 def _append_unlanded(wh: Warehouse, rows: DataFrame, table, schema) -> None:
-    landed = wh.read_append(*table, schema).select(*KEYS)
-    fresh = rows.dropDuplicates(KEYS).join(landed, KEYS, "left_anti")
-    wh.append(fresh, *table)
+    rows = stored(rows.dropDuplicates(KEYS), "batch")
+    wh.append(ingest.unlanded(rows, wh.read_append(*table, schema)), *table)
 
 
 def start_bronze_routing(messages: DataFrame, wh: Warehouse, checkpoint: str,
@@ -84,34 +86,29 @@ def start_bronze_routing(messages: DataFrame, wh: Warehouse, checkpoint: str,
 
 def start_silver(messages: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True,
                  silver_ts=None) -> StreamingQuery:
-    """Accepted deliveries -> first arrival per event id -> silver upsert."""
-    wh.create_layers({SILVER_CHANGES: SILVER_SCHEMA})
+    """Accepted deliveries -> first arrival per event id -> silver upsert,
+    which also logs every change for the streams below."""
+    create_silver(wh)
     accepted = ingest.accepted(routed_stream(messages))
     stamp = silver_ts if silver_ts is not None else clean.processing_stamp_from_arrival(config.SILVER_STAMP_DELAY_S)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        firsts = clean.silver_readings(batch, stamp)
-        upsert_silver(wh, firsts)
-        # Log each event id the first time silver admits it; a replayed
-        # batch finds its ids logged already and adds nothing.
-        stored = wh.read(*SILVER, schema=SILVER_SCHEMA).select(*clean.SILVER_COLUMNS)
-        admitted = stored.join(firsts.select("event_id", *KEYS), ["event_id", *KEYS], "left_semi")
-        logged = wh.read_append(*SILVER_CHANGES, SILVER_SCHEMA).select("event_id")
-        wh.append(admitted.join(logged, "event_id", "left_anti"), *SILVER_CHANGES)
+        upsert_silver(wh, clean.silver_readings(batch, stamp))
 
     return _start(accepted, "silver_upsert", checkpoint, upsert, available_now)
 
 
 def silver_change_stream(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Readings as silver admitted them, once each, as a stream."""
-    return spark.readStream.schema(SILVER_SCHEMA).parquet(wh.path(*SILVER_CHANGES))
+    """Silver's changes as a stream: ``change`` is 1 for a row that came and -1
+    for one that was replaced."""
+    return spark.readStream.schema(CHANGE_SCHEMA).parquet(wh.path(*CHANGES))
 
 
 def _staged_instants(silver_rows: DataFrame) -> DataFrame:
     """Staging filter and decimal weights, keeping instants (a watermark
     needs a timestamp with time zone)."""
     return silver_rows.where(F.col("dq_gross_ok") & F.col("dq_net_matches")).select(
-        "site_id", "device_id", "device_status", "material_code", "is_late", "event_ts",
+        "site_id", "device_id", "device_status", "material_code", "is_late", "event_ts", "change",
         F.col("net_weight").try_cast(clean.WEIGHT_DECIMAL).alias("net_weight_kg"),
     )
 
@@ -120,12 +117,35 @@ STREAM_THROUGHPUT = ("stream", "throughput_5m")
 STREAM_DAILY = ("stream", "site_daily")
 STREAM_REJECTS = ("stream", "reject_monitor")
 STREAM_ANOMALIES = ("stream", "weight_anomalies")
+STREAM_LATE = ("stream", "late_arrivals")
+MONITORED = ("stream", "monitored_deliveries")
+MONITORED_SCHEMA = "kafka_partition int, kafka_offset long, ingest_ts timestamp, accepted boolean"
 
+# Columns of the maintained tables, for a landing without any message.
+STREAM_COLUMNS = {
+    STREAM_THROUGHPUT: "site_id string, window_start timestamp_ntz, window_end timestamp_ntz, reading_count long, "
+                       "total_net_weight_kg decimal(38,3), avg_net_weight_kg decimal(12,3), fault_count long, late_count long",
+    STREAM_DAILY: "site_id string, event_date date, total_readings long, total_net_weight_kg decimal(38,3), "
+                  "avg_net_weight_kg decimal(12,3), max_net_weight_kg decimal(12,3), active_devices long, "
+                  "distinct_materials long, fault_readings long, late_readings long",
+    STREAM_REJECTS: "hour_start timestamp, accepted long, rejected long, reject_rate double",
+    STREAM_ANOMALIES: "device_id string, readings long, out_of_range long, over_capacity long, anomalies long",
+    STREAM_LATE: "site_id string, hour_start timestamp, readings long, late_readings long",
+}
 
-def _merge_into(wh: Warehouse, table, rows: DataFrame, keys) -> None:
-    if wh.has_table(*table):
-        rows = incremental.merge_by_key(wh.read(*table), rows, keys)
-    wh.write_version(rows.repartition(*keys), *table)
+
+def read_maintained(wh: Warehouse, table) -> DataFrame:
+    """A table that a stream maintains; empty before its first micro-batch."""
+    return wh.read(*table) if wh.has_table(*table) else wh.spark.createDataFrame([], STREAM_COLUMNS[table])
+
+
+def _merge_into(wh: Warehouse, table, rows: DataFrame, keys, count: str | None = None, replaced: DataFrame | None = None) -> None:
+    """Merge a micro-batch's groups; those whose ``count`` fell to 0 go."""
+    rows = stored(rows, "groups")
+    merged = incremental.merge_by_key(read_maintained(wh, table), rows, keys, replaced) if wh.has_table(*table) else rows
+    if count:
+        merged = merged.where(F.col(count) > 0)
+    wh.write_version(merged.repartition(*keys), *table)
 
 
 def start_throughput_5m(spark: SparkSession, wh: Warehouse, checkpoint: str, delay: str = "4 days",
@@ -138,10 +158,10 @@ def start_throughput_5m(spark: SparkSession, wh: Warehouse, checkpoint: str, del
         staged.withWatermark("event_ts", delay)
         .groupBy("site_id", F.window("event_ts", f"{width} seconds"))
         .agg(
-            F.count(F.lit(1)).alias("reading_count"),
-            F.sum("net_weight_kg").alias("_total"),
-            F.count_if(F.col("device_status") == "FAULT").alias("fault_count"),
-            F.count_if(F.col("is_late")).alias("late_count"),
+            F.sum("change").alias("reading_count"),
+            F.sum(F.when(F.col("change") > 0, F.col("net_weight_kg")).otherwise(-F.col("net_weight_kg"))).alias("_total"),
+            F.sum(F.when(F.col("device_status") == "FAULT", F.col("change")).otherwise(0)).alias("fault_count"),
+            F.sum(F.when(F.col("is_late"), F.col("change")).otherwise(0)).alias("late_count"),
         )
     )
 
@@ -152,11 +172,11 @@ def start_throughput_5m(spark: SparkSession, wh: Warehouse, checkpoint: str, del
             to_wall_clock(F.col("window.end")).alias("window_end"),
             "reading_count",
             F.col("_total").cast(rollups.TOTAL_DECIMAL).alias("total_net_weight_kg"),
-            rollups.average_kg(F.col("_total"), F.col("reading_count")).alias("avg_net_weight_kg"),
+            rollups.average_kg(F.col("_total"), F.nullif(F.col("reading_count"), F.lit(0))).alias("avg_net_weight_kg"),
             "fault_count",
             "late_count",
         )
-        _merge_into(wh, STREAM_THROUGHPUT, rows, ["site_id", "window_start"])
+        _merge_into(wh, STREAM_THROUGHPUT, rows, ["site_id", "window_start"], "reading_count")
 
     return _start(agg, "throughput_5m", checkpoint, merge, available_now, output_mode="update")
 
@@ -169,47 +189,72 @@ def start_site_daily(spark: SparkSession, wh: Warehouse, checkpoint: str,
     changes = silver_change_stream(spark, wh)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        staged = clean.stage_readings(wh.read(*SILVER, schema=SILVER_SCHEMA))
-        new = rollups.daily_group_keys(clean.stage_readings(batch))
-        touched = incremental.touched_rows(rollups.daily_group_keys(staged), new, ["site_id", "event_date"])
-        rows = rollups.daily_measures(touched)
-        _merge_into(wh, STREAM_DAILY, rows, ["site_id", "event_date"])
+        keys = ["site_id", "event_date"]
+        staged = rollups.daily_group_keys(clean.stage_readings(read_silver(wh)))
+        groups = stored(rollups.daily_group_keys(clean.stage_readings(batch)).select(*keys).distinct(), "touched")
+        rows = rollups.daily_measures(incremental.touched_rows(staged, groups, keys))
+        _merge_into(wh, STREAM_DAILY, rows, keys, replaced=groups)
 
     return _start(changes, "site_daily", checkpoint, refresh, available_now)
 
 
 def start_weight_anomalies(spark: SparkSession, wh: Warehouse, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Per-device anomaly counts; the change log holds each reading once."""
-    counts = reports.weight_anomalies(silver_change_stream(spark, wh))
+    """Per-device anomaly counts over silver's changes."""
+    counts = reports.weight_anomalies(silver_change_stream(spark, wh), F.col("change"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        _merge_into(wh, STREAM_ANOMALIES, batch, ["device_id"])
+        _merge_into(wh, STREAM_ANOMALIES, batch, ["device_id"], "readings")
 
     return _start(counts, "weight_anomalies", checkpoint, merge, available_now, output_mode="update")
 
 
-def start_reject_monitor(messages: DataFrame, wh: Warehouse, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Accepted and rejected deliveries per broker-time hour. Whole copies of
-    a delivery carry the same broker time, so deduplicating on the delivery
-    key plus broker time lets the watermark expire the dedup state."""
-    routed = routed_stream(messages).dropDuplicates(KEYS + ["ingest_ts"])
-    hourly = routed.groupBy(F.window("ingest_ts", "1 hour")).agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+def start_late_arrivals(spark: SparkSession, wh: Warehouse, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Silver readings and late ones per site and broker-time hour. A reading
+    whose earlier arrival is read later moves to that arrival's group."""
+    counts = silver_change_stream(spark, wh).groupBy(
+        "site_id", F.date_trunc("hour", "ingest_ts").alias("hour_start")
+    ).agg(
+        F.sum("change").alias("readings"),
+        F.sum(F.when(F.col("is_late"), F.col("change")).otherwise(0)).alias("late_readings"),
     )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(
-            F.col("window.start").alias("hour_start"),
-            "accepted",
-            "rejected",
-            F.try_divide(F.col("rejected").cast("double"), (F.col("accepted") + F.col("rejected")).cast("double")).alias("reject_rate"),
-        )
+        _merge_into(wh, STREAM_LATE, batch, ["site_id", "hour_start"], "readings")
+
+    return _start(counts, "late_arrivals", checkpoint, merge, available_now, output_mode="update")
+
+
+def start_reject_monitor(messages: DataFrame, wh: Warehouse, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Accepted and rejected deliveries per broker-time hour. Files may come in
+    any order, so no operator drops rows behind the watermark: each micro-batch
+    notes its new deliveries and counts the hours that they touch again."""
+    wh.create_folder(*MONITORED)
+    routed = routed_stream(messages).select(*KEYS, "ingest_ts", F.col("reject_reason").isNull().alias("accepted"))
+
+    def noted() -> DataFrame:
+        return wh.spark.read.schema(MONITORED_SCHEMA).parquet(wh.path(*MONITORED))
+
+    def recount(batch: DataFrame, _batch_id: int) -> None:
+        batch = stored(batch.dropDuplicates(KEYS), "batch")
+        wh.append(ingest.unlanded(batch, noted()), *MONITORED)
+        hour = F.date_trunc("hour", "ingest_ts")
+        seconds = F.unix_seconds(hour)
+        first, last = batch.agg(F.min(seconds), F.max(seconds)).first()
+        if first is None:
+            return
+        span = (F.col("ingest_ts") >= F.timestamp_seconds(F.lit(first))) & (
+            F.col("ingest_ts") < F.timestamp_seconds(F.lit(last + 3600)))
+        counts = noted().where(span).groupBy(hour.alias("hour_start")).agg(
+            F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+        touched = batch.select(hour.alias("hour_start")).distinct()
+        rows = counts.join(touched, "hour_start", "left_semi").withColumn(
+            "reject_rate", F.col("rejected").cast("double") / (F.col("accepted") + F.col("rejected")).cast("double"))
         _merge_into(wh, STREAM_REJECTS, rows, ["hour_start"])
 
-    return _start(hourly, "reject_monitor", checkpoint, merge, available_now, output_mode="update")
+    return _start(routed, "reject_monitor", checkpoint, recount, available_now)
 
 
 def start_bounded_dedup(messages: DataFrame, wh: Warehouse, checkpoint: str, retention: str = "1 hour",

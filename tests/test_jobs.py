@@ -1,6 +1,6 @@
 import tempfile
 
-from tarekit.plans import jobs, layers
+from tarekit.plans import jobs, layers, silver_table
 
 
 def _same(a, b):
@@ -20,11 +20,11 @@ def test_rebuild_twice_is_a_no_op(spark, sf001):
     assert wh.read_append(*jobs.BRONZE, jobs.BRONZE_SCHEMA).count() == bronze_n
     for t in tables:
         assert sorted(map(tuple, wh.read("gold", t).collect()), key=str) == sorted(map(tuple, before[t]), key=str), t
-    assert _same(wh.read(*jobs.SILVER, schema=jobs.SILVER_SCHEMA).select(*layers.silver(spark, sf001).columns),
+    assert _same(silver_table.read_silver(wh),
                  layers.silver(spark, sf001))
     # Nothing new reached silver, so the fact was neither appended to nor rewritten.
     assert len(wh._versions("gold", "fact_weighments")) == 1
-    assert len(wh._versions(*jobs.SILVER)) == 1
+    assert len(wh._versions(*silver_table.SILVER)) == 1
 
 
 def test_daily_silver_batches_equal_full_silver(spark, sf001):
