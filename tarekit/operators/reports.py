@@ -247,3 +247,20 @@ def encode_messages(silver: DataFrame) -> DataFrame:
     ISO-8601 UTC instant."""
     iso = F.date_format(F.col("event_ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     return silver.select(F.col("device_id").alias("key"), encode_payload(event_ts=iso).alias("value"))
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How two states of the daily rollup differ: readings and tonnage of every
+    site day found in either, 0 where it is absent."""
+    def side(daily, name):
+        return daily.select("site_id", "event_date", F.col("total_readings").alias(f"readings_{name}"),
+                            F.col("total_net_weight_kg").alias(f"net_kg_{name}"))
+
+    both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    def total(name, kind):
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    return both.groupBy("site_id", "event_date").agg(
+        total("readings_before", "long"), total("readings_after", "long"),
+        total("net_kg_before", "decimal(38,3)"), total("net_kg_after", "decimal(38,3)"),
+    )

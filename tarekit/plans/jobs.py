@@ -21,7 +21,7 @@ from tarekit.operators.history import scd2_snapshot
 from tarekit.plans import layers
 from tarekit.plans.silver_table import changes_after, create_silver, last_upsert, read_silver, upsert_silver
 from tarekit.session import scratch_dir, stored, use_utc
-from tarekit.sources.landing import read_device_history
+from tarekit.sources.landing import distinct_deliveries, read_device_history, read_messages
 from tarekit.sources.warehouse import Warehouse
 from tarekit.schemas import BRONZE_SCHEMA, REJECT_SCHEMA
 
@@ -162,18 +162,25 @@ def refresh_gold(spark: SparkSession, source_dir: str, warehouse_root: str | Non
     return refresh_gold_tables(wh, read_device_history(spark, source_dir), now)
 
 
+def update_layers(wh: Warehouse, messages: DataFrame, stored_history: DataFrame, now) -> DataFrame:
+    """Bring newly landed messages into bronze, rejects, silver and gold, in
+    whatever order they land; returns the data-test report. Messages landed
+    before change nothing."""
+    routed = stored(ingest.route(ingest.decode(distinct_deliveries(messages))), "routed")
+    land_routed(wh, routed)
+    upsert_silver(wh, clean.silver_readings(ingest.accepted(routed), _silver_stamp()))
+    return refresh_gold_tables(wh, stored_history, now)
+
+
 def rebuild_warehouse_from_landing(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                                    now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Landed messages through bronze, rejects, silver and every gold table,
     then the data tests and the four audits (recorded as a table); returns
     the data-test report. Rerunning over the same input is a no-op."""
     wh = open_warehouse(spark, warehouse_root)
-    land_routed(wh, stored(layers.routed(spark, source_dir)))
-    bronze = wh.read_append(*BRONZE, BRONZE_SCHEMA)
-    upsert_silver(wh, clean.silver_readings(bronze, _silver_stamp()))
-    report = refresh_gold_tables(wh, read_device_history(spark, source_dir), now)
+    report = update_layers(wh, read_messages(spark, source_dir), read_device_history(spark, source_dir), now)
     audits = checks.audit_report(
-        bronze, wh.read_append(*REJECTS, REJECT_SCHEMA),
+        wh.read_append(*BRONZE, BRONZE_SCHEMA), wh.read_append(*REJECTS, REJECT_SCHEMA),
         read_silver(wh), wh.read("gold", "fact_weighments"), ntz_literal(now),
     )
     wh.write_version(audits, "gold", "audit_report")
