@@ -78,7 +78,8 @@ def training_order(sequences: DataFrame, *, key: int = 2024, per_shard: int = 81
     """Give every sequence its slot, shard and byte offset there, sorted and partitioned by slot.
 
     `sequences` is read twice, so pass a stored table. One row for each of its
-    parts is all that is gathered to number the sequences.
+    parts, that is for each task that wrote it, is all that is gathered and
+    broadcast to number the sequences, which are shuffled only into their order.
     """
     parts = sequences.groupBy("part").count()
     before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
@@ -88,7 +89,7 @@ def training_order(sequences: DataFrame, *, key: int = 2024, per_shard: int = 81
     def slot(number: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy(), size, key))
 
-    numbered = sequences.join(before, "part").select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens")
+    numbered = sequences.join(F.broadcast(before), "part").select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens")
     sharded = numbered.select("slot", F.expr(f"slot div {per_shard}").alias("shard"), (F.col("slot") % per_shard * F.length("tokens")).alias("byte_offset"), "tokens")
     return sharded.repartitionByRange("slot").sortWithinPartitions("slot")
 
