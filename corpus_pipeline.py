@@ -35,8 +35,8 @@ def drop_unknown_languages(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates. An id stands for one document; rows without an id all stay."""
-    kept = group_near_duplicates(docs.filter("doc_id is not null")).filter("doc_id = component_id").select("doc_id")
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles. An id stands for one document; rows without an id all stay."""
+    kept = group_near_duplicates(docs.filter("doc_id is not null"), size=5, percent=80).filter("doc_id = component_id").select("doc_id")
     single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.unionByName(docs.filter("doc_id is null")).select(docs.columns)
 

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_duplicates, run
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
@@ -21,3 +21,10 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     clean = {k for k in range(200) if k % 5 != 3}
     assert {r["doc_id"] for r in table.select("doc_id").collect()} == clean
     assert {r["doc_id"] for r in run(spark, str(tmp_path)).select("doc_id").collect()} == clean
+
+
+def test_copy_with_a_fifth_appended_is_a_near_duplicate(spark):
+    words = [f"word{k}" for k in range(900)]
+    texts = [words[:500], words[:600], words[:500] + words[600:740]]  # 0.83 and 0.78 of the first one's shingles
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
