@@ -4,15 +4,21 @@ Texts are tokenised and joined into sequences of equal length. A keyed Feistel
 permutation gives each sequence a global slot, so that reading slots in order
 is a fixed shuffle of the corpus which needs no list of numbers. The network
 permutes a power of four; a slot beyond the last sequence is permuted again
-until it falls inside. Shards hold ranges of slots at a fixed stride, so a
-reader that stopped after any slot finds the next one by arithmetic.
+until it falls inside. Shards are plain files of ids that hold ranges of slots
+at a fixed stride, so a reader that stopped after any slot finds the next one by
+arithmetic.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+from uuid import uuid4
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +26,10 @@ from pyspark.sql import functions as F
 from tarekit.llm.arrays import scramble, text_slices, use_small_batches
 from tarekit.llm.byte_pairs import default_vocabulary
 from tarekit.llm.packing import fast_encoder
-from tarekit.session import stored
+from tarekit.session import scratch_dir, stored
 
 ROUNDS = 6
+ROWS_AT_ONCE = 1000
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -75,7 +82,7 @@ def token_sequences(docs: DataFrame, vocabulary: str, *, length: int = 2048, tex
 
 
 def training_order(sequences: DataFrame, *, key: int = 2024, per_shard: int = 8192) -> DataFrame:
-    """Give every sequence its slot, shard and byte offset there, sorted and partitioned by slot.
+    """Give every sequence its slot, shard and byte offset there, sorted by slot. Each partition holds a range of whole shards.
 
     `sequences` is read twice, so pass a stored table. One row for each of its
     parts, that is for each task that wrote it, is all that is gathered and
@@ -91,20 +98,70 @@ def training_order(sequences: DataFrame, *, key: int = 2024, per_shard: int = 81
 
     numbered = sequences.join(F.broadcast(before), "part").select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens")
     sharded = numbered.select("slot", F.expr(f"slot div {per_shard}").alias("shard"), (F.col("slot") % per_shard * F.length("tokens")).alias("byte_offset"), "tokens")
-    return sharded.repartitionByRange("slot").sortWithinPartitions("slot")
+    return sharded.repartitionByRange("shard").sortWithinPartitions("slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write one folder of Parquet for each shard, its rows in order of slot."""
-    ordered.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write each shard of `training_order` as one file of its sequences' ids, without header or separators, in a new folder that all executors share.
+
+    A task writes under a name of its own and renames the finished file, so
+    repeated or parallel attempts leave one whole file for each shard.
+    """
+    files, folder = FileSystem.from_uri(path)
+    if files.get_file_info(folder).type != FileType.NotFound:
+        raise FileExistsError(path)
+    files.create_dir(folder)
+
+    def run(batches):
+        files, folder = FileSystem.from_uri(path)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for shard, own in groupby(rows, itemgetter(0)):
+            name, draft = _shard_file(folder, shard), f"{folder}/_{uuid4().hex}"
+            with files.open_output_stream(draft) as out:
+                for _, tokens in own:
+                    out.write(tokens)
+            if files.get_file_info(name).type == FileType.NotFound:
+                files.move(draft, name)
+            else:  # another attempt was first, with the same bytes
+                files.delete_file(draft)
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64())], ["shard"])
+
+    use_small_batches(ordered.sparkSession, ROWS_AT_ONCE)
+    ordered.select("shard", "tokens").mapInArrow(run, "shard long").count()
+
 
+def _shard_file(folder: str, shard: int) -> str:
+    return f"{folder}/{shard:08d}.bin"
 
-def read_from(spark, path: str, slot: int, *, per_shard: int = 8192) -> DataFrame:
-    """All sequences from `slot` on, in training order; earlier shards aren't opened."""
-    return spark.read.parquet(path).filter((F.col("shard") >= slot // per_shard) & (F.col("slot") >= slot)).orderBy("slot")
 
+def read_from(spark, path: str, slot: int = 0, *, stride: int = 4096, per_shard: int = 8192) -> DataFrame:
+    """All sequences from `slot` on, in training order; earlier shards aren't opened. `stride` is the number of bytes of a sequence."""
+    files, folder = FileSystem.from_uri(path)
+    shards = sum(file.extension == "bin" for file in files.get_file_info(FileSelector(folder)))
+    first = min(slot // per_shard, shards)
 
-def order_for_training(spark, source: str, vocabulary: str | None = None) -> DataFrame:
-    """The documents table under `source` as token sequences in training order."""
+    def run(batches):
+        files, folder = FileSystem.from_uri(path)
+        for shard in (shard for batch in batches for shard in batch.column(0).to_pylist()):
+            place = max(0, slot - shard * per_shard)
+            with files.open_input_file(_shard_file(folder, shard)) as file:
+                file.seek(min(place * stride, file.size()))
+                while raw := file.read(ROWS_AT_ONCE * stride):
+                    places = place + np.arange(len(raw) // stride)
+                    tokens = pa.Array.from_buffers(pa.binary(stride), len(places), [None, pa.py_buffer(raw)]).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(shard * per_shard + places), pa.array(np.full(len(places), shard)), pa.array(places * stride), tokens], ["slot", "shard", "byte_offset", "tokens"])
+                    place += len(places)
+
+    return spark.range(first, shards, 1, max(1, shards - first)).mapInArrow(run, "slot long, shard long, byte_offset long, tokens binary")
+
+
+def order_for_training(spark, source: str, vocabulary: str | None = None, shards: str | None = None) -> DataFrame:
+    """Write the documents table under `source` as shards of token sequences in training order, and read them back.
+
+    The shards go to the new folder `shards`, or to one under the shared
+    checkpoint folder.
+    """
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    return training_order(stored(token_sequences(docs, vocabulary or default_vocabulary()), "sequences"))
+    path = shards or scratch_dir(spark, "shards")
+    write_shards(training_order(stored(token_sequences(docs, vocabulary or default_vocabulary()), "sequences")), path)
+    return read_from(spark, path)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tarekit.llm.arrays import text_slices
 from tarekit.llm.byte_pairs import decode_ids, default_vocabulary, encode_texts, encoder
 from tarekit.llm.packing import best_fit, pack_texts
-from tarekit.llm.token_shards import permute, read_from, token_sequences, training_order, write_shards
+from tarekit.llm.token_shards import order_for_training, permute, read_from, token_sequences, training_order, write_shards
 
 PARTS = ["'", " ", "  ", "\n", "\t", "'s", "'re", "'ll", "x", "hello", "é", "12", "²", "!", "<|endoftext|>", "漢", "😀", "\x1c", "́"]
 
@@ -73,6 +73,17 @@ def test_shards_resume_at_any_slot(spark, tmp_path):
     docs = spark.createDataFrame([(k, f"text number {k} " * 20) for k in range(50)], "doc_id long, text string")
     sequences = token_sequences(docs, default_vocabulary(), length=32).cache()
     write_shards(training_order(sequences, per_shard=8), str(tmp_path / "shards"))
-    rest = read_from(spark, str(tmp_path / "shards"), 13, per_shard=8).collect()
+    rest = read_from(spark, str(tmp_path / "shards"), 13, stride=64, per_shard=8).collect()
     assert [r["slot"] for r in rest] == list(range(13, sequences.count()))
     assert all(r["byte_offset"] == r["slot"] % 8 * 64 and len(r["tokens"]) == 64 for r in rest)
+
+
+def test_training_order_is_written_at_a_fixed_stride(spark, tmp_path):
+    docs = spark.createDataFrame([(k, f"text number {k} " * 400) for k in range(20)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = order_for_training(spark, str(tmp_path), shards=str(tmp_path / "shards")).collect()
+    assert [p.name for p in (tmp_path / "shards").iterdir()] == ["00000000.bin"]
+    raw = (tmp_path / "shards" / "00000000.bin").read_bytes()
+    assert [r["slot"] for r in found] == list(range(len(raw) // 4096)) and len(raw) % 4096 == 0
+    assert all(raw[r["byte_offset"] :][:4096] == r["tokens"] for r in found)
+    assert sorted(r["tokens"] for r in found) == sorted(r["tokens"] for r in token_sequences(spark.read.parquet(str(tmp_path / "documents.parquet")), default_vocabulary()).collect())
