@@ -13,8 +13,9 @@ neighbouring strings with one anchor travel together, as one stretch of text.
 
 Blocks hold about BLOCK_BYTES of text each, and buckets of anchors are as many
 as blocks, so no group grows with the corpus. A passage that very many
-documents share is one anchor for each block, not for each copy, in step 1; in
-step 2, equal stretches are sorted once.
+documents share leaves each block once, not for each copy: once as an anchor in
+step 1, and once as a stretch of the smallest id in step 2. What that says of the
+other copies in the block goes straight to step 3.
 """
 
 from __future__ import annotations
@@ -89,8 +90,8 @@ def _struct(**kinds) -> T.StructType:
 
 ANCHORS = _struct(bucket=T.LongType(), block=T.LongType(), hashes=BYTES)
 SHARED = _struct(block=T.LongType(), hashes=BYTES)
-STRETCHES = _struct(bucket=T.LongType(), block=T.LongType(), rows=BYTES, ids=BYTES, starts=BYTES, anchors=BYTES, lengths=BYTES, content=BYTES)
-SPANS = _struct(block=T.LongType(), rows=BYTES, begins=BYTES, ends=BYTES)
+STRETCHES = _struct(bucket=T.LongType(), block=T.LongType(), rows=BYTES, ids=BYTES, starts=BYTES, anchors=BYTES, lengths=BYTES, content=BYTES, begins=BYTES, ends=BYTES, twins=BYTES)
+SPANS = _struct(block=T.LongType(), rows=BYTES, begins=BYTES, ends=BYTES, twins=BYTES)
 
 
 def _report_anchors(length: int, buckets: int):
@@ -138,27 +139,59 @@ def _find_shared(table: pa.Table) -> pa.Table:
 
 
 def _send_stretches(length: int, buckets: int):
+    """Each distinct stretch of a block whose anchor several documents have, under the smallest id that has it.
+
+    Its copies under larger ids are gone whatever other blocks hold. Copies
+    under the same id are its twins, which lose what it loses. Both go into one
+    row for the block, in a bucket of its own.
+    """
+
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
         fields = {f.name: [] for f in STRETCHES.fields}
+
+        def add(**values) -> None:
+            for name, rows in fields.items():
+                rows.append(values.get(name, b""))
+
         if len(table) and len(shared):
             block = table.column("block")[0].as_py()
             _, ids, slices = _block(table)
             known = np.sort(np.concatenate([unpack_hashes(x.as_buffer()) for x in shared.column("hashes")]))
+            parts = []
             for first, texts in slices:
                 begin, end, anchor, hash_ = anchored_stretches(texts, length)
                 found = known[np.minimum(np.searchsorted(known, hash_), len(known) - 1)] == hash_
                 begin, end, anchor, hash_ = (x[found] for x in (begin, end, anchor, hash_))
                 text = np.searchsorted(texts.offsets, begin, "right") - 1
-                bucket = ((hash_ >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
+                digest = scramble(span_hash(prefix_hash(texts.data), begin, end + length) + (anchor - begin).astype(np.uint64))
+                parts.append((first + text, begin - texts.offsets[text], end - begin + length, anchor - begin, hash_, digest))
+            row, start, size, anchor, hash_, digest = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(digest, kind="stable")  # rows come by id, so the first of equal stretches has the smallest
+            new = np.append(True, digest[order][1:] != digest[order][:-1])[: len(order)]
+            one = np.empty(len(order), np.int64)
+            one[order] = order[new][np.cumsum(new) - 1]
+
+            later = ids[row] > ids[row[one]]
+            twin = np.flatnonzero(~later & (one != np.arange(len(one))))
+            if later.any() or len(twin):
+                rows, begins, ends = row[later], start[later], (start + size)[later]
+                apart = (rows[1:] != rows[:-1]) | (begins[1:] > ends[:-1])
+                opens, closes = (np.append(True, apart)[: len(rows)], np.append(apart, True)[: len(rows)])
+                twins = np.stack([row[twin], start[twin], row[one[twin]], start[one[twin]], size[twin]], axis=1)
+                add(bucket=buckets + block, block=block, rows=_raw(rows[opens]), begins=_raw(begins[opens]), ends=_raw(ends[closes]), twins=_raw(twins))
+
+            chosen = np.flatnonzero(one == np.arange(len(one)))
+            for first, texts in slices:
+                own = chosen[slice(*np.searchsorted(row[chosen], [first, first + len(texts.offsets) - 1]))]
+                bucket = ((hash_[own] >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                begin, size, anchor, text, bucket = (x[order] for x in (begin, end - begin + length, anchor, text, bucket))
-                cut = np.concatenate([[0], np.cumsum(size)])
-                content = texts.data[np.repeat(begin - cut[:-1], size) + np.arange(cut[-1])]
-                names, parts = np.unique(bucket, return_index=True)
-                for name, a, b in zip(names.tolist(), parts, [*parts[1:], len(bucket)]):
-                    values = (name, block, _raw(first + text[a:b], "<i4"), _raw(ids[first + text[a:b]]), _raw((begin - texts.offsets[text])[a:b], "<i4"), _raw((anchor - begin)[a:b], "<i2"), _raw(size[a:b], "<i2"), content[cut[a] : cut[b]].tobytes())
-                    for field, value in zip(STRETCHES.fieldNames(), values):
-                        fields[field].append(value)
+                own, bucket = own[order], bucket[order]
+                cut = np.concatenate([[0], np.cumsum(size[own])])
+                content = texts.data[np.repeat(texts.offsets[row[own] - first] + start[own] - cut[:-1], size[own]) + np.arange(cut[-1])]
+                names, edges = np.unique(bucket, return_index=True)
+                for name, a, b in zip(names.tolist(), edges, [*edges[1:], len(bucket)]):
+                    k = own[a:b]
+                    add(bucket=name, block=block, rows=_raw(row[k], "<i4"), ids=_raw(ids[row[k]]), starts=_raw(start[k], "<i4"), anchors=_raw(anchor[k], "<i2"), lengths=_raw(size[k], "<i2"), content=content[cut[a] : cut[b]].tobytes())
         return _rows(fields, STRETCHES)
 
     return run
@@ -195,8 +228,11 @@ def _repeated_strings(data: np.ndarray, offset: np.ndarray, size: np.ndarray, an
     return owner[order], step[order]
 
 
-def _find_spans(length: int):
+def _find_spans(length: int, buckets: int):
     def run(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() >= buckets:
+            return table.select(SPANS.fieldNames())
+
         def column(name: str, kind: str) -> np.ndarray:
             return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
@@ -243,11 +279,25 @@ def _find_spans(length: int):
         holder, begin, end = holder[order], begin[order], end[order]
         names, cut = np.unique(blocks[holder], return_index=True)
         parts = [slice(a, b) for a, b in zip(cut, [*cut[1:], len(holder)])]
-        return _rows({"block": names, "rows": [_raw(rows[holder[p]]) for p in parts], "begins": [_raw(begin[p]) for p in parts], "ends": [_raw(end[p]) for p in parts]}, SPANS)
+        return _rows({"block": names, "rows": [_raw(rows[holder[p]]) for p in parts], "begins": [_raw(begin[p]) for p in parts], "ends": [_raw(end[p]) for p in parts], "twins": [b""] * len(parts)}, SPANS)
 
     return run
 
 
+def _spans_of_twins(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray, twins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans within each twin's sent stretch, moved to the twin. Spans come in order of row and begin."""
+    row, start, sent_row, sent_start, size = twins.T
+    place = rows << 32 | begins
+    first, last = (np.searchsorted(place, sent_row << 32 | at) for at in (sent_start, sent_start + size))
+    count = last - first
+    twin = np.repeat(np.arange(len(twins)), count)
+    span = np.arange(len(twin)) + np.repeat(first - np.cumsum(count) + count, count)
+    whole = ends[span] <= (sent_start + size)[twin]
+    twin, span = twin[whole], span[whole]
+    shift = (start - sent_start)[twin]
+    return row[twin], begins[span] + shift, ends[span] + shift
+
+
 def _cut_spans(columns: list[str], schema: pa.Schema):
     def run(table: pa.Table, spans: pa.Table) -> pa.Table:
         if not len(table):
@@ -258,6 +308,10 @@ def _cut_spans(columns: list[str], schema: pa.Schema):
             return np.concatenate([np.frombuffer(x.as_buffer(), "<i8") for x in spans.column(name)] or [np.zeros(0, np.int64)])
 
         rows, begins, ends = column("rows"), column("begins"), column("ends")
+        order = np.lexsort((begins, rows))
+        rows, begins, ends = rows[order], begins[order], ends[order]
+        more = _spans_of_twins(rows, begins, ends, column("twins").reshape(-1, 5))
+        rows, begins, ends = (np.concatenate(x) for x in zip((rows, begins, ends), more))
         order = np.argsort(rows, kind="stable")
         rows, begins, ends = rows[order], begins[order], ends[order]
         sizes, removed, runs, kept = [], [], [], []
@@ -304,7 +358,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id: str = "doc_id", tex
     anchors = source.groupBy("block").applyInArrow(_report_anchors(length, blocks), ANCHORS)
     shared = anchors.groupBy("bucket").applyInArrow(_find_shared, SHARED)
     stretches = source.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_send_stretches(length, blocks), STRETCHES)
-    spans = stretches.groupBy("bucket").applyInArrow(_find_spans(length), SPANS)
+    spans = stretches.groupBy("bucket").applyInArrow(_find_spans(length, blocks), SPANS)
     made = [T.StructField(name, T.LongType()) for name in ("__bytes", "__removed", "__spans")]
     schema = T.StructType([*source.schema.fields[3:], *made, T.StructField("__kept", BYTES)])
     cut = source.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_cut_spans(columns, to_arrow_schema(schema)), schema)

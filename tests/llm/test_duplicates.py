@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarekit.llm import suffix_dedup
@@ -101,6 +102,37 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block_bytes):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found} == cut_by_hand(rows)
 
 
+def test_rows_with_one_id_lose_what_earlier_ids_have(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 20_000)
+    texts = [t for _, t, *_ in made_up_texts(seed=9) if t]
+    rows = [(None if k % 7 == 3 else k % 40 // 2, t + " " + texts[k // 2] + " " + t) for k, t in enumerate(texts)]
+    first = {}
+    for i, t in rows:
+        for k in range(len(raw := t.encode()) - 49):
+            first[raw[k : k + 50]] = min(1000 if i is None else i, first.get(raw[k : k + 50], 1000))
+    expected = []
+    for i, t in rows:
+        raw, gone = t.encode(), set()
+        for k in range(len(raw) - 49):
+            if first[raw[k : k + 50]] < (1000 if i is None else i):
+                gone |= set(range(k, k + 50))
+        expected.append((t, bytes(b for k, b in enumerate(raw) if k not in gone)))
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep=("text",)).collect()
+    assert sorted((r["text"], bytes(r["kept"])) for r in found) == sorted(expected)
+
+
+def test_copies_leave_their_block_once():
+    passage = " ".join(f"word{k}" for k in range(60))
+    table = pa.table({"block": [0] * 30, "__id": list(range(30)), "__text": [f"{k} {passage}" for k in range(30)]})
+    shared = suffix_dedup._find_shared(suffix_dedup._report_anchors(50, 1)(table))
+    sent = suffix_dedup._send_stretches(50, 1)(table, shared)
+    stretches = []
+    for lengths, content in zip(sent.column("lengths").to_pylist(), sent.column("content").to_pylist()):
+        ends = np.cumsum(np.frombuffer(lengths, "<i2"))
+        stretches += [content[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+    assert stretches and len(stretches) == len(set(stretches))
+
+
 def test_suffixes_sort_like_their_bytes():
     rng = random.Random(1)
     for length in (5, 16, 20, 50):
