@@ -112,7 +112,8 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", label: str = "la
     """Fit a model on labelled texts; rows with a null text or label are left out.
 
     The weights are fitted on about `per_language` texts of each language, of
-    which a fifth serves to set the temperature. Without any labelled text, the
+    which a fifth, chosen by a hash of the id, serves to set the temperature; the
+    texts of a language with fewer than five all train. Without any labelled text, the
     model calls everything undetermined.
     """
     rows = labelled.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("label")).dropna(subset=["text", "label"])
@@ -129,7 +130,10 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", label: str = "la
 
     sample = ftrl.sample_classes(rows, "label", "id", per_language)
     fields = [T.StructField("buckets", T.BinaryType()), T.StructField("counts", T.BinaryType())]
-    chosen = add_text_columns(sample, "text", fields, make, rows=ROWS).select("id", "label", "buckets", "counts").toPandas().sort_values("id")
+    place = F.xxhash64(F.col("id").cast("string"), F.lit("temperature")).alias("place")
+    chosen = add_text_columns(sample, "text", fields, make, rows=ROWS).select("id", "label", "buckets", "counts", place).toPandas().sort_values("id")
+    by_label = chosen.groupby("label")["place"]
+    unseen = (by_label.rank(method="first") <= by_label.transform("size") // 5).tolist()
     languages = sorted(set(chosen["label"]))
     model = LanguageModel(languages, rarity, np.zeros((BUCKETS + 1, len(languages))))
     examples = []
@@ -138,10 +142,10 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", label: str = "la
         examples.append((bucket, model.weigh(np.zeros(len(bucket), np.int64), bucket, count, 1), languages.index(name)))
     if len(languages) < 2:
         return model
-    weights = ftrl.train(examples[: -(len(examples) // 5)], BUCKETS, len(languages), rate=1.0, l1=0.1, l2=0.01)
-    unseen = examples[-(len(examples) // 5) :]
-    scores = np.array([(weights[f] * v[:, None]).sum(0) + weights[-1] for f, v, _ in unseen])
-    return LanguageModel(languages, rarity, weights, ftrl.temperature(scores, np.array([y for _, _, y in unseen])))
+    weights = ftrl.train([e for e, out in zip(examples, unseen) if not out], BUCKETS, len(languages), rate=1.0, l1=0.1, l2=0.01)
+    others = [e for e, out in zip(examples, unseen) if out]
+    scores = np.array([(weights[f] * v[:, None]).sum(0) + weights[-1] for f, v, _ in others])
+    return LanguageModel(languages, rarity, weights, ftrl.temperature(scores, np.array([y for _, _, y in others])))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text", language: str = "lang_pred", score: str = "score") -> DataFrame:

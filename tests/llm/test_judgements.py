@@ -87,3 +87,11 @@ def test_template_is_learned_from_the_host(spark):
 def test_tree_matching_keeps_order():
     a, b = parse("<div><p>1</p><ul></ul><p>2</p></div>"), parse("<div><ul></ul><p>1</p></div>")
     assert match(a, b) == 4 and match(a, a) == 5 and match(Node("p"), Node("b")) == 0
+
+
+def test_languages_whose_texts_come_last_are_learned(spark):
+    texts = [("aa", t) for t in sentences("abcde", 90, 1)] + [("bb", t) for t in sentences("fghij", 20, 2)]
+    docs = spark.createDataFrame([(k, t, lang) for k, (lang, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    assert all(r["lang_pred"] == r["lang"] for r in identify_languages(docs, learn_languages(docs)).collect())
+    few = docs.filter("doc_id in (0, 1, 90, 91)")
+    assert all(r["lang_pred"] == r["lang"] for r in identify_languages(few, learn_languages(few)).collect())
