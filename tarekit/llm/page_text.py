@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -168,26 +169,45 @@ def _main(root: Node) -> list[Node]:
     return out or [root]
 
 
+def _articles(trees: list[Node]) -> list[int]:
+    """A number for each page, the same for versions of one article.
+
+    Two pages are versions if over half of the longer one's main text stands in
+    blocks that both have. Where no element marks the main text, the template
+    counts too, so nine tenths must be equal.
+    """
+    tops = [_main(tree) for tree in trees]
+    texts = [{text for node in top for text in blocks(node)} for top in tops]
+    sizes = [sum(map(len, text)) for text in texts]
+    least = [0.9 if top[0] is tree else 0.5 for top, tree in zip(tops, trees)]
+    article = list(range(len(trees)))
+    for i, j in combinations(range(len(trees)), 2):
+        if article[i] != article[j] and sum(map(len, texts[i] & texts[j])) > max(least[i], least[j]) * max(sizes[i], sizes[j]):
+            article = [article[i] if k == article[j] else k for k in article]
+    return article
+
+
 def extract_group(pages: list[str], *, share: float = 0.8, least: int = 4) -> list[str]:
     """Main texts of pages that share a template.
 
     A block is template if its text is the same on at least `share` of the
-    pages and on `least` of them. Pages with equal texts count once, so that
-    copies of an article don't turn it into template.
+    pages and on `least` of them. Copies and versions of an article count as one
+    page, so that they don't turn it into template.
     """
     trees = [parse(page) for page in pages]
     texts = [" ".join(blocks(tree)) for tree in trees]
     different = list({text: tree for text, tree in zip(texts, trees) if text}.values())
-    constant = Counter()
-    if len(different) >= least:
+    articles = _articles(different)
+    constant = defaultdict(set)
+    if len(set(articles)) >= least:
         reference = max(different, key=lambda tree: len(tree.elements()))
-        for tree in different:
+        for tree, article in zip(different, articles):
             pairs = []
             match(reference, tree, pairs)
             for x, y in pairs:
                 if x.tag not in INLINE and (own := blocks(x)) and own == blocks(y):
-                    constant["\n".join(own)] += 1
-    template = {text for text, n in constant.items() if n >= max(least, share * len(different))}
+                    constant["\n".join(own)].add(article)
+    template = {text for text, on in constant.items() if len(on) >= max(least, share * len(set(articles)))}
     out = []
     for tree in trees:
         skip, open_ = set(), [tree] if template else []

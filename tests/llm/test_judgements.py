@@ -8,7 +8,7 @@ import pyarrow as pa
 from tarekit.llm.arrays import text_slices
 from tarekit.llm.exact_search import search, whole_vectors
 from tarekit.llm.language_id import identify_languages, learn_languages
-from tarekit.llm.page_text import Node, extract_text, match, parse
+from tarekit.llm.page_text import Node, extract_group, extract_text, match, parse
 from tarekit.llm.quality_rules import estimate, measure, quality_report
 from tarekit.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -95,3 +95,14 @@ def test_languages_whose_texts_come_last_are_learned(spark):
     assert all(r["lang_pred"] == r["lang"] for r in identify_languages(docs, learn_languages(docs)).collect())
     few = docs.filter("doc_id in (0, 1, 90, 91)")
     assert all(r["lang_pred"] == r["lang"] for r in identify_languages(few, learn_languages(few)).collect())
+
+
+def test_versions_of_an_article_keep_what_they_share():
+    same = [f"Paragraph {k} stays in every version." for k in range(5)]
+    page = "<body><article><h1>{}</h1>{}<p>Read more on our site</p></article></body>".format
+    body = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+    versions = [page(f"Version {k}", body(same)) for k in range(20)]
+    others = [page(f"Other {k}", body([f"Text {k} about something else, number {n}." for n in range(3)])) for k in range(4)]
+    found = extract_group(versions + others)
+    assert found[:20] == [" ".join([f"Version {k}", *same]) for k in range(20)]
+    assert found[20] == "Other 0 " + " ".join(f"Text 0 about something else, number {n}." for n in range(3))
