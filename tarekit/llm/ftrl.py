@@ -57,7 +57,7 @@ def remainder(id: str | Column, divisor: int) -> Column:
 
 
 def sample_classes(rows: DataFrame, label: str, id: str, per_class: int, max_classes: int = 200) -> DataFrame:
-    """About `per_class` rows of each of the most frequent classes, all rows of a smaller one.
+    """About `per_class` rows of each of the most frequent classes, all rows of a smaller one, with the `share` of its class that was taken.
 
     Rows are chosen by a hash of their id, so a rerun takes the same ones. The
     result has at most about per_class * max_classes rows, however many there are.
@@ -65,4 +65,5 @@ def sample_classes(rows: DataFrame, label: str, id: str, per_class: int, max_cla
     sizes = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_classes)
     shares = sizes.select(F.col(label).alias("__class"), (F.lit(float(per_class)) / F.col("count")).alias("__share"))
     place = F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1 << 20)) / float(1 << 20)
-    return rows.join(F.broadcast(shares), F.col(label) == F.col("__class")).filter(place < F.col("__share")).drop("__class", "__share")
+    chosen = rows.join(F.broadcast(shares), F.col(label) == F.col("__class")).filter(place < F.col("__share"))
+    return chosen.withColumn("share", F.least("__share", F.lit(1.0))).drop("__class", "__share")

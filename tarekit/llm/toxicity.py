@@ -67,7 +67,8 @@ def telling_features(examples: list[ftrl.Example], least: float = 2.5, rows: int
 def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", id: str = "doc_id", per_class: int = 4000) -> ToxicityModel:
     """Fit a model on texts labelled 0 or 1; rows with a null text or label are left out.
 
-    At most about `per_class` texts of each class are used. Features that say
+    At most about `per_class` texts of each class are used; the intercept makes up
+    for that, so scores refer to the balance of all labelled texts. Features that say
     nothing about the class are left out first, as a long text has thousands
     of rare words by which the model could learn it by heart. With one class
     only, every text gets that class's share.
@@ -85,7 +86,7 @@ def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "tox
         return work
 
     chosen = add_text_columns(ftrl.sample_classes(rows, "label", "id", per_class), "text", [T.StructField("features", T.BinaryType())], make)
-    chosen = chosen.select("id", "label", "features").toPandas().sort_values("id")
+    chosen = chosen.select("id", "label", "features", "share").toPandas().sort_values("id")
     examples = [(np.frombuffer(raw, "<i4"), int(y)) for raw, y in zip(chosen["features"], chosen["label"]) if y in (0, 1)]
     toxic = sum(y for _, y in examples)
     if not 0 < toxic < len(examples):
@@ -95,7 +96,8 @@ def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "tox
     weights = ftrl.train(examples, 1 << BITS, 2, rate=0.3, l1=4.0, l2=0.0, epochs=5)
     weights = weights[:, 1] - weights[:, 0]
     features = np.flatnonzero(weights[:-1])
-    return ToxicityModel(features, weights[features], float(weights[-1]))
+    share = dict(zip(chosen["label"], chosen["share"]))
+    return ToxicityModel(features, weights[features], float(weights[-1] + np.log(share[0] / share[1])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", score: str = "score") -> DataFrame:

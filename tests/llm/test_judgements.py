@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from tarekit.llm import ftrl
 from tarekit.llm.arrays import text_slices
 from tarekit.llm.exact_search import search, whole_vectors
 from tarekit.llm.language_id import identify_languages, learn_languages
@@ -106,3 +107,12 @@ def test_versions_of_an_article_keep_what_they_share():
     found = extract_group(versions + others)
     assert found[:20] == [" ".join([f"Version {k}", *same]) for k in range(20)]
     assert found[20] == "Other 0 " + " ".join(f"Text 0 about something else, number {n}." for n in range(3))
+
+
+def test_toxicity_refers_to_the_balance_of_all_texts(spark):
+    rows = [(k, t + (" badword, worseword" if k % 9 == 0 else ""), int(k % 9 == 0)) for k, t in enumerate(sentences("abcdefgh", 900, 8))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = ftrl.sample_classes(docs, "toxic", "doc_id", 100).drop("share")
+    whole, part = learn_toxicity(docs, per_class=100), learn_toxicity(sample)
+    assert whole.weights.tolist() == part.weights.tolist()
+    assert np.isclose(whole.intercept, part.intercept + np.log(100 / 800))
