@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import BASE, HASH_BYTES, Texts, lower_ascii, pack_hashes, prefix_hash, scramble, span_hash, text_slices, unpack_hashes, use_small_batches, windows, words
+from tarekit.llm.arrays import BASE, Texts, lower_ascii, prefix_hash, scramble, span_hash, text_slices, use_small_batches, windows, words
 from tarekit.llm.components import label_components
 from tarekit.session import stored
 
@@ -34,8 +34,8 @@ SCREEN_BITS = 1 << 23
 def hash_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of every distinct shingle, sorted by both. A text with fewer words than `size` has its whole sequence as one.
 
-    Hashes keep 40 bits: of a million pairs of texts with a thousand shingles
-    each, about one has two different shingles taken for the same.
+    Hashes keep all 64 bits, as texts with millions of shingles would have
+    equal ones among shorter hashes.
     """
     texts = texts._replace(data=lower_ascii(texts.data))
     found = words(texts)
@@ -49,7 +49,6 @@ def hash_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
         for h in hashes[a:b]:
             mixed = mixed * np.uint64(BASE) + h
         shingles, text = np.append(shingles, scramble(mixed + np.uint64(b - a))), np.append(text, t)
-    shingles >>= np.uint64(64 - 8 * HASH_BYTES)
     order = np.lexsort((shingles, text)) if len(short) else _by_text(shingles, text)
     shingles, text = shingles[order], text[order]
     new = np.ones(len(text), bool)
@@ -86,8 +85,8 @@ def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str =
                 filled = np.bincount(text * (WORDS * 64) + (shingles % np.uint64(WORDS * 64)).astype(np.int64), minlength=len(bits))
                 maps = np.packbits((filled & 1).astype(bool).reshape(n, -1), axis=1)
                 wide = [_parities(shingles[a:b]) for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-                raw = memoryview(pack_hashes(shingles).tobytes())
-                sets = [raw[HASH_BYTES * a : HASH_BYTES * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
+                raw = memoryview(shingles.astype("<u8").tobytes())
+                sets = [raw[8 * a : 8 * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
                 columns = [pa.array(np.diff(cut)), pa.array(keys), pa.array([m.tobytes() for m in maps], pa.binary()), pa.array(wide, pa.binary()), pa.array(sets, pa.binary())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), *columns], ["doc_id", "n_shingles", "key", "bitmap", "wide", "shingles"])
 
@@ -112,7 +111,7 @@ def common_shingles(sets: DataFrame, *, chunk: int = 2048, share: float = 1 / 50
 
         for batch in batches:
             for raw in batch.column(0):
-                held.append(unpack_hashes(raw.as_buffer()))
+                held.append(np.frombuffer(raw.as_buffer(), "<u8"))
                 documents += 1
                 if documents == chunk:
                     yield report()
@@ -122,7 +121,7 @@ def common_shingles(sets: DataFrame, *, chunk: int = 2048, share: float = 1 / 50
 
     found = sets.select("shingles").mapInArrow(run, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
     rows = found.orderBy(F.desc("documents"), "shingle").limit(COMMON).collect()
-    return np.array([r["shingle"] for r in reversed(rows)], np.uint64)
+    return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
@@ -139,7 +138,7 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keys, chosen = [], []
             for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = unpack_hashes(raw.as_buffer())
+                own = np.frombuffer(raw.as_buffer(), "<u8")
                 if len(hashes):
                     at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
                     known = hashes[at] == own
@@ -283,7 +282,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return similar_enough(min((m + n - differ) // 2, m, n), m, n, percent)
 
     def is_(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
-        return similar_enough(len(np.intersect1d(unpack_hashes(x), unpack_hashes(y), assume_unique=True)), m, n, percent)
+        return similar_enough(len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True)), m, n, percent)
 
     def of(chosen: DataFrame, column: str) -> DataFrame:
         keys = chosen.select(F.explode(F.array("a", "b")).alias("key"))

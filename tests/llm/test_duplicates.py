@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tarekit.llm import suffix_dedup
+from tarekit.llm.arrays import text_slices
 from tarekit.llm.components import label_components
-from tarekit.llm.jaccard_join import compare_tile, group_near_duplicates
+from tarekit.llm.jaccard_join import compare_tile, group_near_duplicates, hash_shingles
 from tarekit.llm.suffix_dedup import remove_repeats
 from tarekit.llm.suffix_sort import sort_suffixes
 
@@ -58,6 +59,11 @@ def test_components_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_every_shingle_of_a_long_text_counts():
+    (text,) = text_slices(pa.array([" ".join(map(str, range(3_000_000)))]))
+    assert len(hash_shingles(text, 1)[1]) == 3_000_000
+
+
 def test_second_turn_compares_all_pairs_still_apart():
     sizes, maps = np.array([10, 10, 10]), np.zeros((3, 8), np.uint64)
     few, _ = compare_tile(sizes, maps, np.arange(3), 85, every=False)
