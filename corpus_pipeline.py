@@ -8,6 +8,7 @@ most.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +44,14 @@ def drop_near_duplicates(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 50 bytes or more that an earlier one has. Remains of cut characters go too."""
+
+    @F.pandas_udf("string")
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))
+
     rest = tuple(c for c in docs.columns if c != "text")
     cut = remove_repeats(docs, keep=rest, names=("__bytes", "__removed", "__spans", "__kept"))
-    text = F.translate(F.make_valid_utf8(F.col("__kept").cast("string")), "�", "")
+    text = F.when(F.col("__removed") > 0, whole_characters("__kept")).otherwise(F.col("__kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, drop_near_duplicates, run
+from corpus_pipeline import STAGES, cut_repeated_passages, drop_near_duplicates, run
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
@@ -28,3 +28,11 @@ def test_copy_with_a_fifth_appended_is_a_near_duplicate(spark):
     texts = [words[:500], words[:600], words[:500] + words[600:740]]  # 0.83 and 0.78 of the first one's shingles
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
     assert {r["doc_id"] for r in drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
+def test_only_remains_of_cut_characters_go(spark):
+    passage = " ".join(f"word{k}" for k in range(30))
+    # made-up texts; é and ĩ end with the same byte, so the cut parts ĩ
+    docs = spark.createDataFrame([(1, "a\ufffdb é" + passage), (2, "c\ufffdd ĩ" + passage)], "doc_id long, text string").selectExpr("*", "0L as n_chars")
+    found = {r["doc_id"]: r["text"] for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: "a\ufffdb é" + passage, 2: "c\ufffdd "}
