@@ -18,14 +18,14 @@ BLOCK = 128
 FOUND = "query_id long, vec_id long, score long"
 
 
-def whole_vectors(vectors: DataFrame, *, scale: int = 1024, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Vectors with each component x as floor(scale * x). Those that are null or hold a null or non-finite component are left out."""
+def whole_vectors(vectors: DataFrame, *, scale: int = 1024, id: str = "vec_id", vector: str = "embedding", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Vectors with each component x as floor(scale * x), and the columns `keep`. Those that are null or hold a null or non-finite component are left out."""
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(F.col(id).isNotNull() & values.isNotNull() & finite).select(F.col(id).cast("long").alias("vec_id"), F.transform(values, lambda x: F.floor(x * scale).cast("long")).alias("values"))
+    return vectors.filter(F.col(id).isNotNull() & values.isNotNull() & finite).select(F.col(id).cast("long").alias("vec_id"), F.transform(values, lambda x: F.floor(x * scale).cast("long")).alias("values"), *keep)
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def as_matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows; shorter ones are filled up with zeros."""
     lengths = np.array([len(x) for x in column], np.int64)
     out = np.zeros((len(column), width), np.int64)
@@ -79,7 +79,7 @@ def search(queries: DataFrame, rows: DataFrame, *, k: int = 10, range_rows: int
             return pa.table({n: pa.array([], pa.int64()) for n in names})
         width = max(len(x) for side in (left, right) for x in side.column("values"))
         query_ids, ids = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
-        q, r, score = best_rows(_matrix(left.column("values"), width), query_ids, _matrix(right.column("values"), width), ids, k)
+        q, r, score = best_rows(as_matrix(left.column("values"), width), query_ids, as_matrix(right.column("values"), width), ids, k)
         return pa.table({"query_id": query_ids[q], "vec_id": ids[r], "score": score})
 
     left = deal(queries, "tile", tiles, "range", ranges).groupBy("range", "tile")
