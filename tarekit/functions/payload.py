@@ -161,6 +161,20 @@ def payload_columns(parsed: Column, value: Column, is_object: Column) -> list[Co
     return cols
 
 
+# A number as JSON writes it, and nothing else.
+_JSON_NUMBER = "\\A-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
+
+
+def quoted_weights(value: Column) -> Column:
+    """The weights that ``value`` holds as text, read as numbers: a struct of the
+    three weight fields, NULL for text that isn't exactly a JSON number. Bare
+    numbers appear too, so use it only where the field itself decoded to NULL."""
+    text = _text_parse(value)
+    number = lambda name: F.when(text[name].rlike(_JSON_NUMBER), text[name].try_cast("double"))
+    finite = lambda x: F.when(F.abs(x) < F.lit(float("inf")), x)
+    return F.struct(*[finite(number(name)).alias(name) for name in WEIGHT_FIELDS])
+
+
 def encode_payload(*, event_ts: Column | None = None) -> Column:
     """Serialise the twelve payload columns of the current row as one JSON
     object. NULL fields are written as ``null``; ``event_ts`` may be given as a

@@ -18,7 +18,7 @@ Intervals are ``[valid_from, valid_to)``; an open version has NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarekit.functions.lookups import version_id
@@ -68,3 +68,63 @@ def scd2_snapshot(history: DataFrame, current: DataFrame, now: Column, key: str
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
     return closed.unionByName(stored.select(*HISTORY_COLUMNS)).unionByName(fresh.select(*HISTORY_COLUMNS))
+
+
+RECORDED = {
+    "scd_id": "scd_id",
+    "site_id": "recorded_site_id",
+    "device_status": "recorded_status",
+    "calibration_state": "recorded_calibration",
+    "max_capacity_kg": "recorded_capacity_kg",
+}
+
+
+def version_segments(history: DataFrame) -> DataFrame:
+    """Each device's versions cut into segments that don't overlap: rows
+    (``device_id``, ``at``, ``version``), where a segment lasts until the next.
+
+    Only at a bound of some version can the valid one change, so one segment
+    starts at each bound. Of several versions valid there, the one with the
+    latest ``valid_from`` counts, then the greatest ``scd_id``. In a gap, all
+    fields of ``version`` are NULL.
+    """
+    version = F.struct("valid_from", "scd_id", *[c for c in RECORDED if c != "scd_id"], "valid_to")
+    devices = history.groupBy("device_id").agg(F.collect_list(version).alias("versions"))
+    bounds = F.array_distinct(F.array_compact(F.concat("versions.valid_from", "versions.valid_to")))
+    starts = devices.select("device_id", "versions", F.explode(bounds).alias("at"))
+    valid = F.filter("versions", lambda v: (v.valid_from <= F.col("at")) & (v.valid_to.isNull() | (v.valid_to > F.col("at"))))
+    chosen = starts.select("device_id", "at", F.array_max(valid).alias("chosen"))
+    return chosen.select("device_id", "at", F.struct(*[F.col(f"chosen.{c}").alias(n) for c, n in RECORDED.items()]).alias("version"))
+
+
+def with_version_as_of(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """``readings`` (``event_id``, ``device_id``, ``event_ts``, ``net_weight_kg``)
+    with the device version valid at ``event_ts``, NULL where there is none.
+
+    An as-of join without a range condition: readings and segment starts are
+    put in order of time, and each reading takes the segment before it. The
+    ordered groups are one device's day, so that a busy device doesn't end in
+    one task; every day opens with the segment that the days before it left.
+    That carry is worked out over the days alone, of which there are few.
+    """
+    columns = ["event_id", "device_id", "event_ts", "net_weight_kg"]
+    readings = readings.select(*columns)
+    day = lambda c: F.to_date(c).alias("day")
+    segments = version_segments(history)
+    kind = segments.schema["version"].dataType
+    untimed = F.col("event_ts").isNull() | F.col("device_id").isNull()
+
+    last = segments.groupBy("device_id", day("at")).agg(F.max_by("version", "at").alias("last"))
+    days = readings.where(~untimed).select("device_id", day("event_ts")).distinct().join(last, ["device_id", "day"], "full")
+    earlier = Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("device_id", "day", F.last("last", ignorenulls=True).over(earlier).alias("version"))
+
+    no_reading = [F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in ("event_id", "net_weight_kg")]
+    events = readings.where(~untimed).select(*columns, day("event_ts"), F.lit(2).alias("turn"), F.lit(None).cast(kind).alias("version"))
+    for turn, starts, at in ((0, carried, F.col("day").cast("timestamp_ntz")), (1, segments.select("*", day("at")), F.col("at"))):
+        events = events.unionByName(starts.select(*no_reading, "device_id", at.alias("event_ts"), "day", F.lit(turn).alias("turn"), "version"))
+    within = Window.partitionBy("device_id", "day").orderBy("event_ts", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    timed = events.withColumn("version", F.last("version", ignorenulls=True).over(within)).where("turn = 2")
+    return timed.select(*columns, "version").unionByName(
+        readings.where(untimed).withColumn("version", F.lit(None).cast(kind))
+    ).select(*columns, "version.*")

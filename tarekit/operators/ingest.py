@@ -18,15 +18,19 @@ flags them instead.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarekit import config
 from tarekit.functions.payload import (
     PAYLOAD_FIELDS,
+    WEIGHT_FIELDS,
     decode_payload,
     is_reading_object,
     payload_columns,
+    quoted_weights,
 )
 
 META_COLUMNS = ("kafka_partition", "kafka_offset", "ingest_ts")
@@ -112,6 +116,24 @@ def rejected(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def mend_rejects(rejects: DataFrame) -> DataFrame:
+    """Dead letters with repairable fields mended, and the ``remaining_reason``
+    that routing gives them then, NULL if none.
+
+    Status and shift lose blanks at both ends and are written in capitals;
+    weights sent as quoted numbers become numbers. Nothing else changes, so
+    malformed payloads and missing ids stay rejected.
+    """
+    code = lambda name: F.translate(F.trim(F.col(name)), ascii_lowercase, ascii_uppercase).alias(name)
+    weight = lambda name: F.coalesce(F.col(name), F.col("_quoted")[name]).alias(name)
+    is_object = F.col("reject_reason") != "MALFORMED_JSON"
+    read = rejects.withColumn("_quoted", F.when(is_object, quoted_weights(F.col("raw_payload"))))
+    mended = {name: weight(name) for name in WEIGHT_FIELDS} | {name: code(name) for name in ("device_status", "shift")}
+    columns = [mended.get(name, F.col(name)) for name in BRONZE_COLUMNS]
+    return read.select(*columns, "reject_reason", is_object.alias("is_json_object")).withColumn(
+        "remaining_reason", reject_reason()).drop("is_json_object")
+
+
 def landed(routed: DataFrame) -> DataFrame:
     """Every delivery once, with its reason (NULL when accepted)."""
     return routed.select(*REJECT_COLUMNS)

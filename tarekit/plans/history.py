@@ -11,7 +11,7 @@ from tarekit import config
 from tarekit.functions.lookups import calibration_state, device_capacity
 from tarekit.functions.times import ntz_literal
 from tarekit.operators import dimensions, serving
-from tarekit.operators.history import scd2_snapshot
+from tarekit.operators.history import scd2_snapshot, with_version_as_of
 from tarekit.plans import layers
 from tarekit.session import stored
 from tarekit.sources.landing import read_device_history
@@ -90,3 +90,13 @@ def scd2_history_replay(spark: SparkSession, source_dir: str, first_cutoff: str
     """Device history as daily snapshot runs over the span would keep it."""
     staged = layers.staged(spark, source_dir)
     return replay_snapshots(read_device_history(spark, source_dir), staged, first_cutoff, last_cutoff)
+
+
+def weighments_as_of_history(spark: SparkSession, source_dir: str, first_cutoff: str = REPLAY_FIRST_CUTOFF,
+                             last_cutoff=config.DEFAULT_RUN_CLOCK) -> DataFrame:
+    """Every weighment with the site, status, calibration and capacity that its
+    device had on record when it was weighed. The history is the one that daily
+    snapshot runs over the span would keep."""
+    staged = stored(layers.staged(spark, source_dir))
+    history = replay_snapshots(read_device_history(spark, source_dir), staged, first_cutoff, last_cutoff)
+    return with_version_as_of(staged, history)

@@ -82,11 +82,46 @@ def upsert_silver_batches(spark: SparkSession, source_dir: str, warehouse_root:
     return read_silver(wh)
 
 
+def redrive_rejects(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Mend the stored dead letters and upsert those that pass routing now into
+    silver; returns every dead letter with its outcome.
+
+    ``ADDED`` is the earliest usable arrival of its reading, ``REPEAT`` another
+    usable one, ``REJECTED`` one that mending doesn't help. Dead letters stay
+    stored as they came. A warehouse without layers is filled from the landed
+    topic first. A second run changes nothing in silver.
+    """
+    wh = open_warehouse(spark, warehouse_root)
+    if not last_upsert(wh):
+        land_layers(wh, read_messages(spark, source_dir))
+    mended = stored(ingest.mend_rejects(wh.read_append(*REJECTS, REJECT_SCHEMA)), "mended")
+    usable = mended.where("remaining_reason is null").select(*ingest.BRONZE_COLUMNS)
+    arrival = F.struct(*clean.ARRIVAL_ORDER)
+    rivals = wh.read_append(*BRONZE, BRONZE_SCHEMA).join(usable.select("event_id"), "event_id", "left_semi")
+    firsts = rivals.unionByName(usable).groupBy("event_id").agg(F.min(arrival).alias("_first"))
+    upsert_silver(wh, clean.silver_readings(usable, _silver_stamp()))
+    outcome = F.when(F.col("remaining_reason").isNotNull(), "REJECTED").when(arrival == F.col("_first"), "ADDED").otherwise("REPEAT")
+    return mended.join(firsts, "event_id", "left").select(
+        "kafka_partition", "kafka_offset", "event_id", "reject_reason", "remaining_reason", outcome.alias("outcome"))
+
+
 # -- gold -------------------------------------------------------------------
 
 FOLDED = ("gold", "folded_changes")
 
 
+def refresh_dimensions(wh: Warehouse, staged: DataFrame, clock) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the site, material and device dimensions and return them in this
+    order. Codes that a stored dimension knows keep their keys."""
+    def existing(table, code, key):
+        return wh.read("gold", table).select(code, key) if wh.has_table("gold", table) else None
+
+    sites = dimensions.dim_site(staged, clock, existing("dim_site", "site_id", "site_sk"))
+    materials = dimensions.dim_material(staged, clock, existing("dim_material", "material_code", "material_sk"))
+    return (wh.write_version(sites, "gold", "dim_site"), wh.write_version(materials, "gold", "dim_material"),
+            wh.write_version(dimensions.dim_device(staged), "gold", "dim_device"))
+
+
 def refresh_gold_tables(wh: Warehouse, stored_history: DataFrame, now) -> DataFrame:
     """One gold refresh over the silver table; returns the data-test report.
 
@@ -118,15 +153,7 @@ def refresh_gold_tables(wh: Warehouse, stored_history: DataFrame, now) -> DataFr
     history = wh.read("gold", "dim_device_snapshot") if wh.has_table("gold", "dim_device_snapshot") else stored_history
     wh.write_version(scd2_snapshot(history, dimensions.current_devices(staged), clock), "gold", "dim_device_snapshot")
 
-    def existing(table, code, key):
-        return wh.read("gold", table).select(code, key) if wh.has_table("gold", table) else None
-
-    dim_site = wh.write_version(
-        dimensions.dim_site(staged, clock, existing("dim_site", "site_id", "site_sk")), "gold", "dim_site")
-    dim_material = wh.write_version(
-        dimensions.dim_material(staged, clock, existing("dim_material", "material_code", "material_sk")),
-        "gold", "dim_material")
-    dim_device = wh.write_version(dimensions.dim_device(staged), "gold", "dim_device")
+    dim_site, dim_material, dim_device = refresh_dimensions(wh, staged, clock)
 
     if folded is None:
         agg5 = rollups.agg_throughput_5m(staged, clock)
@@ -162,13 +189,18 @@ def refresh_gold(spark: SparkSession, source_dir: str, warehouse_root: str | Non
     return refresh_gold_tables(wh, read_device_history(spark, source_dir), now)
 
 
+def land_layers(wh: Warehouse, messages: DataFrame) -> None:
+    """Bring newly landed messages into bronze, rejects and silver."""
+    routed = stored(ingest.route(ingest.decode(distinct_deliveries(messages))), "routed")
+    land_routed(wh, routed)
+    upsert_silver(wh, clean.silver_readings(ingest.accepted(routed), _silver_stamp()))
+
+
 def update_layers(wh: Warehouse, messages: DataFrame, stored_history: DataFrame, now) -> DataFrame:
     """Bring newly landed messages into bronze, rejects, silver and gold, in
     whatever order they land; returns the data-test report. Messages landed
     before change nothing."""
-    routed = stored(ingest.route(ingest.decode(distinct_deliveries(messages))), "routed")
-    land_routed(wh, routed)
-    upsert_silver(wh, clean.silver_readings(ingest.accepted(routed), _silver_stamp()))
+    land_layers(wh, messages)
     return refresh_gold_tables(wh, stored_history, now)
 
 

@@ -65,3 +65,26 @@ def test_two_stored_open_versions_leave_one_open(spark):
     open_rows = [r for r in out if r["valid_to"] is None]
     assert [(r["device_id"], r["valid_from"]) for r in open_rows] == [("DUP", D(2024, 3, 5))]
     assert len(out) == 5
+
+
+def test_weighments_take_the_version_valid_at_their_time(spark):
+    from tarekit.operators.history import with_version_as_of
+
+    # Made up: overlaps, a gap, an empty version, two versions from the same moment, two open ones.
+    spans = [("a", 1, 5), ("b", 3, 4), ("c", 3, 8), ("d", 3, 3), ("e", 10, 12), ("f", 20, None), ("g", 21, None), ("h", 12, 12)]
+    at = lambda hour: None if hour is None else D(2024, 3, 1) + dt.timedelta(hours=hour * 7)
+    history = [(name, device, f"S{name}", "OK", 1, "CALIBRATED", at(a), at(a), at(b)) for device in ("X", "Y") for name, a, b in spans]
+    history = [(f"{h[1]}-{h[0]}", *h[1:]) for h in history if h[1] == "X" or h[0] in "ae"]
+    times = [at(h) + dt.timedelta(seconds=s) for h in range(24) for s in (-1, 0, 1)] + [None, D(2023, 1, 1), D(2030, 1, 1)]
+    readings = [(f"{device}{n}", device, t, None) for device in ("X", "Y", "Z", None) for n, t in enumerate(times)]
+    found = with_version_as_of(
+        spark.createDataFrame(readings, "event_id string, device_id string, event_ts timestamp_ntz, net_weight_kg decimal(12,3)"),
+        spark.createDataFrame(history, HISTORY_SCHEMA))
+
+    def expected(device, t):
+        valid = [(h[7], h[0]) for h in history if t and h[1] == device and h[7] <= t and (h[8] is None or t < h[8])]
+        return max(valid)[1] if valid else None
+
+    assert sorted((r["event_id"], r["scd_id"]) for r in found.collect()) == sorted((e, expected(d, t)) for e, d, t, _ in readings)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
