@@ -108,18 +108,19 @@ def device_ids(dim_device: DataFrame) -> DataFrame:
     return dim_device.select("device_id").distinct().orderBy("device_id")
 
 
-def device_history(history: DataFrame, device_id: str) -> DataFrame:
-    """One device's versions, newest first; the open one is CURRENT."""
-    return (
-        history.where(F.col("device_id") == F.lit(device_id))
-        .select(
-            "device_id", "device_status", "calibration_state", "valid_from", "valid_to",
-            F.when(F.col("valid_to").isNull(), F.lit("CURRENT")).otherwise(F.lit("HISTORICAL")).alias("record_type"),
-        )
-        .orderBy(F.col("valid_from").desc())
+def version_records(history: DataFrame) -> DataFrame:
+    """Device versions for display; an open one is CURRENT."""
+    return history.select(
+        "device_id", "device_status", "calibration_state", "valid_from", "valid_to",
+        F.when(F.col("valid_to").isNull(), F.lit("CURRENT")).otherwise(F.lit("HISTORICAL")).alias("record_type"),
     )
 
 
+def device_history(history: DataFrame, device_id: str) -> DataFrame:
+    """One device's versions, newest first."""
+    return version_records(history.where(F.col("device_id") == F.lit(device_id))).orderBy(F.col("valid_from").desc())
+
+
 def reject_summary(routed: DataFrame) -> DataFrame:
     """Accepted and rejected deliveries and the reject percentage (one row),
     from routed deliveries in a single pass."""

@@ -18,7 +18,7 @@ def _body(name: str) -> str:
     """One job's own select. ``{other_job}`` in it stands for that job's rows."""
     lines = (_SQL_DIR / f"{name}.sql").read_text().splitlines()
     body = "\n".join(line for line in lines if not line.startswith("--")).strip()
-    return re.sub(r"\{(\w+)\}", lambda other: f"({_body(other[1])})", body)
+    return re.sub(r"\{([a-z]\w+)\}", lambda other: f"({_body(other[1])})", body)
 
 
 def statement(name: str) -> str:

@@ -13,17 +13,24 @@ from tarekit.functions.times import ntz_literal
 from tarekit.operators import dimensions, serving
 from tarekit.operators.history import scd2_snapshot, with_version_as_of
 from tarekit.plans import layers
+from tarekit.plans.jobs import open_warehouse
 from tarekit.session import stored
 from tarekit.sources.landing import read_device_history
 
+HISTORY = "dim_device_snapshot"
 REPLAY_FIRST_CUTOFF = "2024-03-05 00:00:00"
 DEFAULT_DEVICE = "SCL-SITE_A-01"
 
 
-def dim_device_snapshot(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
-    """Stored device history extended by one snapshot of today's devices."""
+def dim_device_snapshot(spark: SparkSession, source_dir: str, now=config.DEFAULT_RUN_CLOCK,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Extend the stored device history by one snapshot of today's devices and
+    write it; returns the stored table. The first run starts from the landed
+    history."""
+    wh = open_warehouse(spark, warehouse_root)
+    history = wh.read("gold", HISTORY) if wh.has_table("gold", HISTORY) else read_device_history(spark, source_dir)
     current = dimensions.current_devices(layers.staged(spark, source_dir))
-    return scd2_snapshot(read_device_history(spark, source_dir), current, ntz_literal(now))
+    return wh.write_version(scd2_snapshot(history, current, ntz_literal(now)), "gold", HISTORY)
 
 
 def device_history(spark: SparkSession, source_dir: str, device_id: str = DEFAULT_DEVICE,

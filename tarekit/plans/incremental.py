@@ -1,13 +1,16 @@
-"""Incremental refreshes, replayed over the staged readings.
+"""Incremental refreshes of stored gold tables.
 
-Each job splits the staged readings on ``silver_ts`` the way successive
-scheduled runs would have seen them, runs the library's incremental operator
-for each run and returns the final table. Tables between runs are
-checkpointed, as a scheduled job would have written them.
+A refresh folds the staged readings above a table's high-water mark into the
+stored table and moves the mark. The jobs here show each refresh the staged
+readings as successive scheduled runs would have seen them, by ``silver_ts``,
+and return the stored table. Running a job again over its own warehouse finds
+nothing above the marks and changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ from tarekit.functions.times import ntz_literal
 from tarekit.operators import dimensions, incremental, rollups
 from tarekit.operators.facts import fact_weighments
 from tarekit.plans import layers
-from tarekit.plans.history import _daily_cutoffs
+from tarekit.plans.jobs import open_warehouse, refresh_dimensions
 from tarekit.session import stored
+from tarekit.sources.warehouse import Warehouse
 
 SPLIT_AT = "2024-03-18 00:00:00"
 REPLAY_FIRST_CUTOFF = "2024-03-05 00:00:00"
@@ -27,8 +31,48 @@ def _split(staged: DataFrame, split_at: str) -> DataFrame:
     return staged.where(F.col("silver_ts") <= ntz_literal(split_at))
 
 
-def _mark(df: DataFrame):
-    return incremental.high_water_mark(df, "silver_ts")
+def _fold(wh: Warehouse, staged: DataFrame, table: str, write: Callable) -> DataFrame:
+    """Let ``write(since)`` bring the staged readings above the table's mark
+    into it, unless there are none. The mark moves last, so a stopped refresh
+    is repeated."""
+    marks = f"{table}_loaded_until"
+    since = wh.read("gold", marks).first()[0] if wh.has_table("gold", marks) else None
+    newest = incremental.high_water_mark(incremental.rows_since(staged, since))
+    if newest is not None or not wh.has_table("gold", table):
+        write(since)
+    if newest is not None:
+        wh.write_version(wh.spark.range(1).select(ntz_literal(newest).alias("silver_ts")), "gold", marks)
+    return wh.read("gold", table)
+
+
+def fold_into_fact(wh: Warehouse, staged: DataFrame, now) -> DataFrame:
+    """Merge new staged readings into the stored fact by event id; everything
+    is new if the fact is empty."""
+    def write(since) -> None:
+        sites, materials, devices = refresh_dimensions(wh, staged, ntz_literal(now))
+        fresh = fact_weighments(incremental.rows_since(staged, since), devices, materials, sites, ntz_literal(now))
+        wh.upsert_version(fresh, "gold", "fact_weighments", ["event_id"])
+
+    return _fold(wh, staged, "fact_weighments", write)
+
+
+def _fold_into_rollup(wh: Warehouse, staged: DataFrame, now, table: str, compute, refresh) -> DataFrame:
+    def write(since) -> None:
+        clock = ntz_literal(now)
+        rollup = compute(staged, clock) if since is None else refresh(wh.read("gold", table), staged, since, clock)
+        wh.write_version(rollup.hint("rebalance"), "gold", table)
+
+    return _fold(wh, staged, table, write)
+
+
+def fold_into_throughput_5m(wh: Warehouse, staged: DataFrame, now) -> DataFrame:
+    """Recompute the five-minute windows that new readings touch."""
+    return _fold_into_rollup(wh, staged, now, "agg_throughput_5m", rollups.agg_throughput_5m, incremental.refresh_throughput_5m)
+
+
+def fold_into_site_daily(wh: Warehouse, staged: DataFrame, now) -> DataFrame:
+    """Recompute the site-days that new readings touch."""
+    return _fold_into_rollup(wh, staged, now, "agg_site_daily", rollups.agg_site_daily, incremental.refresh_site_daily)
 
 
 def stable_dimension_keys(staged: DataFrame, split_at: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -51,71 +95,64 @@ def refresh_dim_keys_stable(spark: SparkSession, source_dir: str, split_at: str
     )
 
 
+def _in_two_runs(spark, source_dir, split_at, now, warehouse_root, fold) -> DataFrame:
+    """One run at the split over what had arrived, one at ``now`` over all."""
+    wh = open_warehouse(spark, warehouse_root)
+    staged = stored(layers.staged(spark, source_dir), "staged")
+    fold(wh, _split(staged, split_at), split_at)
+    return fold(wh, staged, now)
+
+
 def refresh_fact_incremental(spark: SparkSession, source_dir: str, split_at: str = SPLIT_AT,
-                             now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
-    """Fact built at the split, then refreshed by a keyed merge of the rows
-    above its high-water mark."""
-    staged = stored(layers.staged(spark, source_dir))
-    first = _split(staged, split_at)
-    site1, mat1, site2, mat2 = stable_dimension_keys(staged, split_at)
-    c1, c2 = ntz_literal(split_at), ntz_literal(now)
-
-    dev1 = stored(dimensions.dim_device(first))
-    fact1 = stored(fact_weighments(
-        first, dev1,
-        dimensions.material_rows(mat1, c1),
-        dimensions.site_rows(site1, c1), c1,
-    ))
-    dev2 = stored(dimensions.dim_device(staged))
-    return incremental.refresh_fact(
-        fact1, staged, _mark(fact1), c2,
-        dev2,
-        dimensions.material_rows(mat2, c2),
-        dimensions.site_rows(site2, c2),
-    )
+                             now=config.DEFAULT_RUN_CLOCK, warehouse_root: str | None = None) -> DataFrame:
+    """The stored fact after a first load at the split and a keyed merge of
+    the readings above its high-water mark."""
+    return _in_two_runs(spark, source_dir, split_at, now, warehouse_root, fold_into_fact)
 
 
 def refresh_throughput_5m_incremental(spark: SparkSession, source_dir: str, split_at: str = SPLIT_AT,
-                                      now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
-    """Five-minute rollup built at the split, then refreshed by recomputing
-    only the windows that received new or late readings."""
-    staged = stored(layers.staged(spark, source_dir))
-    first = _split(staged, split_at)
-    agg1 = stored(rollups.agg_throughput_5m(first, ntz_literal(split_at)))
-    return incremental.refresh_throughput_5m(agg1, staged, _mark(first), ntz_literal(now))
+                                      now=config.DEFAULT_RUN_CLOCK, warehouse_root: str | None = None) -> DataFrame:
+    """The stored five-minute rollup, of which the second run recomputed only
+    the windows that received new or late readings."""
+    return _in_two_runs(spark, source_dir, split_at, now, warehouse_root, fold_into_throughput_5m)
 
 
 def refresh_site_daily_incremental(spark: SparkSession, source_dir: str, split_at: str = SPLIT_AT,
-                                   now=config.DEFAULT_RUN_CLOCK) -> DataFrame:
-    """Daily rollup built at the split, then refreshed by recomputing only
-    the site-days that received new or late readings."""
-    staged = stored(layers.staged(spark, source_dir))
-    first = _split(staged, split_at)
-    agg1 = stored(rollups.agg_site_daily(first, ntz_literal(split_at)))
-    return incremental.refresh_site_daily(agg1, staged, _mark(first), ntz_literal(now))
-
-
-def replay_daily_refreshes(staged: DataFrame, first_cutoff: str, last_cutoff: str) -> DataFrame:
-    """Run the daily rollup refresh once per cutoff T with ``now = T`` over
-    the staged rows with ``silver_ts < T``; returns the final rollup."""
-    daily = None
-    since = None
-    for cutoff in _daily_cutoffs(first_cutoff, last_cutoff):
-        visible = staged.where(F.col("silver_ts") < ntz_literal(cutoff))
-        if daily is None:
-            daily = rollups.agg_site_daily(visible, ntz_literal(cutoff))
-        else:
-            daily = incremental.refresh_site_daily(daily, visible, since, ntz_literal(cutoff))
-        # The merge is a union; re-partition by group so partitions do not
-        # accumulate run after run.
-        daily = stored(daily.repartition("site_id", "event_date"))
-        mark = _mark(visible)
-        since = mark if mark is not None else since
-    return daily
+                                   now=config.DEFAULT_RUN_CLOCK, warehouse_root: str | None = None) -> DataFrame:
+    """The stored daily rollup, of which the second run recomputed only the
+    site-days that received new or late readings."""
+    return _in_two_runs(spark, source_dir, split_at, now, warehouse_root, fold_into_site_daily)
+
+
+def backfill_daily_runs(wh: Warehouse, staged: DataFrame, first_cutoff: str, last_cutoff: str) -> DataFrame:
+    """Write the fact and both rollups as one refresh a day would have left
+    them, and return the daily rollup.
+
+    A refresh recomputes a touched group from all readings so far, so what it
+    wrote depends only on the readings, and its stamp only on the last run
+    that touched the group. One pass over the readings therefore replaces any
+    number of runs: a reading was loaded by the first run after its
+    ``silver_ts``, and a group was last touched by the latest such run.
+    """
+    run = F.greatest(F.date_trunc("DAY", "silver_ts").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"), ntz_literal(first_cutoff))
+    staged = staged.where(run <= ntz_literal(last_cutoff))
+    sites, materials, devices = refresh_dimensions(wh, staged, ntz_literal(last_cutoff))
+    wh.write_version(fact_weighments(staged, devices, materials, sites, run), "gold", "fact_weighments")
+
+    def rollup(table: str, keyed: DataFrame, measures: Callable, keys: list[str], columns) -> DataFrame:
+        last = keyed.groupBy(*keys).agg(F.max(run).alias("refreshed_at")).toDF("_a", "_b", "refreshed_at")
+        rows = measures(keyed).join(last, F.col(keys[0]).eqNullSafe(F.col("_a")) & F.col(keys[1]).eqNullSafe(F.col("_b")))
+        return wh.write_version(rows.select(*columns), "gold", table)
+
+    rollup("agg_throughput_5m", rollups.throughput_group_keys(staged), rollups.throughput_measures,
+           ["site_id", "window_start"], rollups.THROUGHPUT_COLUMNS)
+    return rollup("agg_site_daily", rollups.daily_group_keys(staged), rollups.daily_measures,
+                  ["site_id", "event_date"], rollups.DAILY_COLUMNS)
 
 
 def replay_gold_by_day(spark: SparkSession, source_dir: str, first_cutoff: str = REPLAY_FIRST_CUTOFF,
-                       last_cutoff=config.DEFAULT_RUN_CLOCK) -> DataFrame:
-    """The daily rollup left behind by one scheduled refresh per day."""
-    staged = stored(layers.staged(spark, source_dir))
-    return replay_daily_refreshes(staged, first_cutoff, last_cutoff)
+                       last_cutoff=config.DEFAULT_RUN_CLOCK, warehouse_root: str | None = None) -> DataFrame:
+    """The daily rollup left behind by one scheduled refresh a day, written
+    together with the fact and the five-minute rollup."""
+    wh = open_warehouse(spark, warehouse_root)
+    return backfill_daily_runs(wh, stored(layers.staged(spark, source_dir), "staged"), first_cutoff, last_cutoff)

@@ -55,6 +55,20 @@ def test_incremental_equals_full_rebuild(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_a_second_run_changes_no_stored_table(spark, sf001, tmp_path):
+    from tarekit.plans import history, incremental as plans
+    from tarekit.plans.jobs import open_warehouse
+
+    wh = open_warehouse(spark, str(tmp_path))
+    for job, table in [(plans.refresh_throughput_5m_incremental, "agg_throughput_5m"), (plans.refresh_site_daily_incremental, "agg_site_daily"),
+                       (plans.refresh_fact_incremental, "fact_weighments"), (history.dim_device_snapshot, "dim_device_snapshot")]:
+        first = sorted(map(str, job(spark, sf001, warehouse_root=str(tmp_path)).collect()))
+        assert first and first == sorted(map(str, wh.read("gold", table).collect()))
+        versions = wh._versions("gold", table)
+        assert first == sorted(map(str, job(spark, sf001, warehouse_root=str(tmp_path)).collect()))
+        assert table == "dim_device_snapshot" or versions == wh._versions("gold", table)
+
+
 def test_incremental_fact_matches_staging(spark, sf001):
     from tarekit.plans import gold, incremental as plans
 
@@ -67,10 +81,10 @@ def test_incremental_fact_matches_staging(spark, sf001):
     assert keys.groupBy("dimension", "sk").count().where("count > 1").count() == 0
 
 
-def test_replayed_daily_refresh_equals_full(spark, sf001):
+def test_replayed_daily_refresh_equals_full(spark, sf001, tmp_path):
     from tarekit.plans import gold, incremental as plans
 
-    replay = plans.replay_gold_by_day(spark, sf001)
+    replay = plans.replay_gold_by_day(spark, sf001, warehouse_root=str(tmp_path))
     full = gold.agg_site_daily(spark, sf001)
     a, b = replay.drop("refreshed_at"), full.drop("refreshed_at")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -93,3 +107,21 @@ def test_mark_is_wall_clock_in_any_driver_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_backfill_equals_one_refresh_after_another(spark, tmp_path):
+    from tarekit.plans import incremental as plans
+    from tarekit.plans.jobs import open_warehouse
+
+    rows = staged(spark, [(f"e{n}", f"D{n % 3}", site, "X", "OK", 10.0 + n, at(1, n, day=day), False, at(2, n, day=day + late))
+                          for n, (day, late, site) in enumerate([(5, 0, "A"), (5, 1, "A"), (5, 1, None), (6, 0, "B"), (5, 0, None)])])
+    rows = rows.withColumns({"unit_of_measure": F.lit("kg"), "operator_id": F.lit("OP-1"), "ingest_ts": F.col("silver_ts")}).cache()
+    once, daily = open_warehouse(spark, str(tmp_path / "once")), open_warehouse(spark, str(tmp_path / "daily"))
+    plans.backfill_daily_runs(once, rows, "2024-03-06 00:00:00", "2024-03-07 00:00:00")
+    for day in (6, 7):
+        cutoff = f"2024-03-{day:02d} 00:00:00"
+        for fold in (plans.fold_into_fact, plans.fold_into_throughput_5m, plans.fold_into_site_daily):
+            fold(daily, rows.where(F.col("silver_ts") < ntz_literal(cutoff)), cutoff)
+    for table in ("fact_weighments", "agg_throughput_5m", "agg_site_daily"):
+        content = [sorted(map(str, wh.read("gold", table).drop("site_sk", "material_sk").collect())) for wh in (once, daily)]
+        assert content[0] == content[1] and content[0], table
