@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 19
 HASH_BYTES = 5
+LONG_WORD = 128
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -97,6 +99,18 @@ def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarra
     return scramble((sums[end] - sums[begin]) * _power(INVERSE, len(sums))[begin] + (end - begin).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words data[begin:end].
+
+    Sums of powers are equal for some long texts of a regular pattern, so words
+    over LONG_WORD bytes get a digest of their bytes instead.
+    """
+    hashes = span_hash(prefix_hash(data), begin, end)
+    for i in np.flatnonzero(end - begin > LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[begin[i] : end[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
+
+
 def piece_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of pieces that are in order of their begin, with memory for a slice of `data` at a time."""
     out, first = np.zeros(len(begin), np.uint64), 0

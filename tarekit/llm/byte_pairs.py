@@ -19,15 +19,17 @@ import os
 import sys
 import unicodedata
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarekit.llm.arrays import Texts, prefix_hash, span_hash, text_slices, use_small_batches
+from tarekit.llm.arrays import Texts, add_text_columns, text_slices, use_small_batches, word_hashes
 
-TABLE_WORDS = 1 << 20
+TABLE_WORDS = 1 << 18
 LETTER, NUMBER, BLANK, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -113,7 +115,7 @@ class Encoder:
         self.pool, self.used = np.zeros(4 * TABLE_WORDS, np.uint32), 0
         self.shift = np.uint64(64 - (len(self.slots).bit_length() - 1))
         if special := self.vocabulary.special:
-            hashes = [span_hash(prefix_hash(np.frombuffer(token, np.uint8)), np.array([0]), np.array([len(token)]))[0] for token in special]
+            hashes = [word_hashes(np.frombuffer(token, np.uint8), np.array([0]), np.array([len(token)]))[0] for token in special]
             self._add(np.array(hashes, np.uint64), [[i] for i in special.values()])
 
     def _add(self, hashes: np.ndarray, ids: list[list[int]]) -> None:
@@ -155,7 +157,7 @@ class Encoder:
         """The ids of all texts in a row, and the offsets of each text's ids."""
         begin = self.split(texts)
         end = np.append(begin[1:], len(texts.data))
-        hashes = np.maximum(span_hash(prefix_hash(texts.data), begin, end), np.uint64(1))
+        hashes = np.maximum(word_hashes(texts.data, begin, end), np.uint64(1))
         entry = self._find(hashes)
         missing = np.flatnonzero(entry < 0)
         if len(missing):
@@ -286,8 +288,24 @@ def decode_ids(encoded: DataFrame, vocabulary: str, *, ids: str = "token_ids", t
 
 
 def round_trip(spark, source: str, vocabulary: str | None = None) -> DataFrame:
-    """Encode every text of the documents table under `source` and decode the ids again; digests of both."""
+    """Encode every text of the documents table under `source` and decode the ids again; digests of both.
+
+    Each text's ids are decoded where they were made, so that they needn't
+    leave the task.
+    """
     path = vocabulary or default_vocabulary()
-    decoded = decode_ids(encode_texts(spark.read.parquet(f"{source}/documents.parquet"), path), path)
-    tokens = (F.length("token_ids") / 4).cast("long")
-    return decoded.select("doc_id", tokens.alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+    def make():
+        tool = encoder(path)
+
+        def work(texts):
+            found, offsets = tool.encode(texts)
+            own = [found[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            made = [sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in own]
+            back = [sha256(tool.vocabulary.decode(ids).encode()).hexdigest() for ids in own]
+            return [pa.array(np.diff(offsets)), pa.array(made, pa.string()), pa.array(back, pa.string())]
+
+        return work
+
+    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())]
+    return add_text_columns(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"), "text", fields, make).select("doc_id", *(f.name for f in fields))

@@ -56,13 +56,16 @@ def remainder(id: str | Column, divisor: int) -> Column:
     return F.coalesce(F.crc32((F.col(id) if isinstance(id, str) else id).cast("string").cast("binary")) % divisor, F.lit(0))
 
 
-def sample_classes(rows: DataFrame, label: str, id: str, per_class: int, max_classes: int = 200) -> DataFrame:
-    """About `per_class` rows of each of the most frequent classes, all rows of a smaller one, with the `share` of its class that was taken.
+def sample_classes(rows: DataFrame, label: str, id: str, per_class: int, all_classes: int = 200_000) -> DataFrame:
+    """About `per_class` rows of each class, all rows of a smaller one, with the `share` of its class that was taken.
 
-    Rows are chosen by a hash of their id, so a rerun takes the same ones. The
-    result has at most about per_class * max_classes rows, however many there are.
+    Rows are chosen by a hash of their id, so a rerun takes the same ones. With
+    so many classes that this would be more than `all_classes` rows, each gets
+    its part of that number instead, so the sample stays bounded and no class is
+    left out.
     """
-    sizes = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_classes)
+    sizes = rows.groupBy(label).count()
+    per_class = max(1, min(per_class, all_classes // max(1, sizes.count())))
     shares = sizes.select(F.col(label).alias("__class"), (F.lit(float(per_class)) / F.col("count")).alias("__share"))
     place = F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1 << 20)) / float(1 << 20)
     chosen = rows.join(F.broadcast(shares), F.col(label) == F.col("__class")).filter(place < F.col("__share"))

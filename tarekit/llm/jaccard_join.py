@@ -17,12 +17,14 @@ whose components are still apart. No link between components can be missed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarekit.llm.arrays import BASE, Texts, lower_ascii, prefix_hash, scramble, span_hash, text_slices, use_small_batches, windows, words
+from tarekit.llm.arrays import BASE, Texts, lower_ascii, scramble, text_slices, use_small_batches, windows, word_hashes, words
 from tarekit.llm.components import label_components
 from tarekit.session import stored
 
@@ -39,7 +41,7 @@ def hash_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """
     texts = texts._replace(data=lower_ascii(texts.data))
     found = words(texts)
-    hashes = span_hash(prefix_hash(texts.data), found.begin, found.end)
+    hashes = word_hashes(texts.data, found.begin, found.end)
     shingles, at = windows(hashes, found.text, size)
     text = found.text[at]
     short = np.flatnonzero(np.isin(np.bincount(found.text, minlength=len(texts.offsets) - 1), np.arange(1, size)))
@@ -152,24 +154,44 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     return sets.filter("n_shingles > 0").select("key", "shingles").mapInArrow(first_ones, "shingle long, key long")
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.Table]:
+    """Batches sorted by `shingle` as tables of about `rows` rows that split no shingle."""
+    held, count = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        count += len(batch)
+        shingle = batch.column(0).to_numpy()
+        if count >= rows and held[0].column(0)[0].as_py() != shingle[-1]:
+            cut = int(np.searchsorted(shingle, shingle[-1]))
+            done = pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
+            if not cut:  # the last shingle began in an earlier batch
+                first = int(np.searchsorted(done.column(0).to_numpy(), shingle[-1]))
+                rest, done = done.slice(first).to_batches(), done.slice(0, first)
+            else:
+                rest = []
+            yield done
+            held = [*rest, batch.slice(cut)]
+            count = sum(map(len, held))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _met(rows: DataFrame) -> DataFrame:
-    """The distinct rows whose shingle several keys have. Partitions are sorted as arrays, one after another."""
+    """The distinct rows whose shingle several keys have."""
 
     def run(batches):
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if not parts:
-            return
-        shingle, key = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((key, shingle))
-        shingle, key = shingle[order], key[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])
-        shingle, key = shingle[new], key[new]
-        same = shingle[1:] == shingle[:-1]
-        several = np.append(same, False) | np.append(False, same)
-        yield pa.RecordBatch.from_arrays([pa.array(shingle[several]), pa.array(key[several])], ["shingle", "key"])
-
-    return rows.repartition("shingle").mapInArrow(run, "shingle long, key long")
+        for tiles in _whole_tiles(batches):
+            shingle, key = (tiles.column(c).to_numpy() for c in ("shingle", "key"))
+            new = np.ones(len(key), bool)
+            new[1:] = (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])
+            shingle, key = shingle[new], key[new]
+            same = shingle[1:] == shingle[:-1]
+            several = np.append(same, False) | np.append(False, same)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[several]), pa.array(key[several])], ["shingle", "key"])
+
+    return rows.repartition("shingle").sortWithinPartitions("shingle", "key").mapInArrow(run, "shingle long, key long")
 
 
 def similar_enough(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -210,11 +232,7 @@ def compare_tile(size: np.ndarray, maps: np.ndarray, component: np.ndarray, perc
 def _candidates(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
     """Distinct pairs (`a`, `b`) of keys from all tiles."""
 
-    def run(batches):
-        parts = [pa.Table.from_batches([b]) for b in batches]
-        if not parts:
-            return
-        rows = pa.concat_tables(parts).combine_chunks()
+    def compare(rows: pa.Table) -> pa.RecordBatch:
         shingle, key, size, component = (rows.column(c).to_numpy() for c in ("shingle", "key", "n_shingles", "component"))
         maps = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(-1, WORDS)
         order = np.lexsort((key, size, shingle))
@@ -234,9 +252,10 @@ def _candidates(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
             pairs.append((key[s + i], key[s + j]))
         a, b = (np.concatenate(x) for x in zip(*pairs))
         both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    return tiles.repartition("shingle").mapInArrow(run, "a long, b long").distinct()
+    sorted_tiles = tiles.select("shingle", "key", "n_shingles", "component", "bitmap").repartition("shingle").sortWithinPartitions("shingle")
+    return sorted_tiles.mapInArrow(lambda batches: map(compare, _whole_tiles(batches)), "a long, b long").distinct()
 
 
 def _screen(rows: DataFrame, keys: DataFrame) -> DataFrame:

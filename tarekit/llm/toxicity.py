@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarekit.llm import ftrl
-from tarekit.llm.arrays import BASE, Texts, add_text_columns, lower_ascii, prefix_hash, scramble, span_hash, words
+from tarekit.llm.arrays import BASE, Texts, add_text_columns, lower_ascii, scramble, word_hashes, words
+from tarekit.session import stored
 
 BITS = 20
 
@@ -34,7 +35,7 @@ def count_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Text and hashed number of every word, pair of neighbours and pair with one word between them, ignoring ASCII case."""
     texts = texts._replace(data=lower_ascii(texts.data))
     found = words(texts, _between())
-    single = span_hash(prefix_hash(texts.data), found.begin, found.end)
+    single = word_hashes(texts.data, found.begin, found.end)
     text, hashes = [found.text], [single]
     for gap in (1, 2):
         same = np.flatnonzero(found.text[gap:] == found.text[:-gap]) if len(single) > gap else np.zeros(0, np.int64)
@@ -64,16 +65,20 @@ def telling_features(examples: list[ftrl.Example], least: float = 2.5, rows: int
     return (seen[0] + seen[1] >= rows) & (np.abs(seen[1] / size[1] - seen[0] / size[0]) >= least * error)
 
 
-def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", id: str = "doc_id", per_class: int = 4000) -> ToxicityModel:
-    """Fit a model on texts labelled 0 or 1; rows with a null text or label are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str = "toxic", id: str = "doc_id", per_class: int = 4000) -> ToxicityModel:
+    """Fit a model on the texts of `docs` that `labels` marks 0 or 1; rows with a null text or label are left out.
 
     At most about `per_class` texts of each class are used; the intercept makes up
-    for that, so scores refer to the balance of all labelled texts. Features that say
+    for that, so scores refer to the balance of all labelled texts. They are
+    chosen by id, so that texts are read where they lie and never shuffled. Features that say
     nothing about the class are left out first, as a long text has thousands
     of rare words by which the model could learn it by heart. With one class
     only, every text gets that class's share.
     """
-    rows = labelled.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna(subset=["text", "label"])
+    texts = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")).filter("text is not null")
+    marks = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
+    chosen = stored(ftrl.sample_classes(marks.join(texts.select("id"), "id", "left_semi"), "label", "id", per_class), "examples")
+    examples = texts.join(F.broadcast(chosen), "id")
 
     def make():
         def work(texts):
@@ -85,9 +90,9 @@ def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "tox
 
         return work
 
-    chosen = add_text_columns(ftrl.sample_classes(rows, "label", "id", per_class), "text", [T.StructField("features", T.BinaryType())], make)
+    chosen = add_text_columns(examples, "text", [T.StructField("features", T.BinaryType())], make)
     chosen = chosen.select("id", "label", "features", "share").toPandas().sort_values("id")
-    examples = [(np.frombuffer(raw, "<i4"), int(y)) for raw, y in zip(chosen["features"], chosen["label"]) if y in (0, 1)]
+    examples = [(np.frombuffer(raw, "<i4"), int(y)) for raw, y in zip(chosen["features"], chosen["label"])]
     toxic = sum(y for _, y in examples)
     if not 0 < toxic < len(examples):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((toxic + 0.5) / (len(examples) - toxic + 0.5))))
@@ -124,5 +129,5 @@ def predict_toxicity(spark, source: str) -> DataFrame:
     """Toxicity of every row of the documents table under `source`; a fifth of the rows never teach the model."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").withColumn("held_out", ftrl.remainder("doc_id", 5) == 0)
     labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = learn_toxicity(docs.filter(~F.col("held_out")), labels)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

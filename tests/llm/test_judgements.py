@@ -54,10 +54,10 @@ def test_languages_on_unseen_texts(spark):
 def test_toxicity_on_unseen_texts(spark):
     rows = [(k, t + (" badword, worseword" if k % 4 == 0 else ""), int(k % 4 == 0)) for k, t in enumerate(sentences("abcdefgh", 400, 7))]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", 0)], "doc_id long, text string, toxic int")
-    found = score_toxicity(docs, learn_toxicity(docs.filter("doc_id % 5 > 0"))).collect()
+    found = score_toxicity(docs, learn_toxicity(docs.drop("toxic"), docs.filter("doc_id % 5 > 0"))).collect()
     assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in found if r["doc_id"] < 900)
     assert all(0 <= r["score"] <= 1 for r in found)
-    assert score_toxicity(docs, learn_toxicity(docs.limit(0))).count() == 402
+    assert score_toxicity(docs, learn_toxicity(docs, docs.limit(0))).count() == 402
 
 
 def test_search_equals_brute_force(spark):
@@ -113,6 +113,12 @@ def test_toxicity_refers_to_the_balance_of_all_texts(spark):
     rows = [(k, t + (" badword, worseword" if k % 9 == 0 else ""), int(k % 9 == 0)) for k, t in enumerate(sentences("abcdefgh", 900, 8))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     sample = ftrl.sample_classes(docs, "toxic", "doc_id", 100).drop("share")
-    whole, part = learn_toxicity(docs, per_class=100), learn_toxicity(sample)
+    whole, part = learn_toxicity(docs, docs, per_class=100), learn_toxicity(docs, sample)
     assert whole.weights.tolist() == part.weights.tolist()
     assert np.isclose(whole.intercept, part.intercept + np.log(100 / 800))
+
+
+def test_every_class_keeps_examples(spark):
+    docs = spark.range(5000).selectExpr("id", "id % 250 as label")
+    sizes = [r["count"] for r in ftrl.sample_classes(docs, "label", "id", 600, all_classes=2500).groupBy("label").count().collect()]
+    assert len(sizes) == 250 and sum(sizes) < 3000

@@ -1,5 +1,6 @@
 """Encoding, packing and training order against the tokenizers library and exact round trips. All texts are made up for the tests."""
 
+import hashlib
 import random
 import zlib
 
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tarekit.llm.arrays import text_slices
-from tarekit.llm.byte_pairs import decode_ids, default_vocabulary, encode_texts, encoder
+from tarekit.llm.byte_pairs import decode_ids, default_vocabulary, encode_texts, encoder, round_trip
 from tarekit.llm.packing import best_fit, pack_texts
 from tarekit.llm.token_shards import order_for_training, permute, read_from, token_sequences, training_order, write_shards
 
@@ -34,6 +35,24 @@ def test_ids_equal_the_library(library):
     assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_patterned_words_are_told_apart(library):
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: 98, 98: 97})
+    texts = [word, word.translate({97: 98, 98: 97}), word[:1024], word[1024:]]
+    ids, offsets = encoder(default_vocabulary()).encode(next(text_slices(pa.array(texts))))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_digests_of_the_documents_table(spark, library, tmp_path):
+    rows = [(1, "It's  é 12\n", 5), (1, "It's  é 12\n", 5), (2, None, 6), (3, "", 7), (4, "long " * 30_000, 8)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_tokens int").write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(tuple(r) for r in round_trip(spark, str(tmp_path)).collect())
+    ids = {i: library.encode(t or "", add_special_tokens=False).ids for i, t, _ in rows}
+    digest = lambda raw: hashlib.sha256(raw).hexdigest()
+    assert found == sorted((i, len(ids[i]), digest(np.array(ids[i], "<u4").tobytes()), digest((t or "").encode())) for i, t, _ in rows)
+
+
 def test_round_trip_keeps_rows(spark):
     rows = [(1, "It's  é 12\n", "x"), (1, "It's  é 12\n", "x"), (None, "a", None), (3, None, "y"), (4, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
@@ -60,7 +79,9 @@ def test_packed_pieces_cover_each_text_once(spark, library):
         assert at == len(ids)
     for _, bin_ in packed.sort_values("offset").groupby("sequence_id"):
         assert bin_.offset.tolist() == [0, *bin_.length.cumsum()[:-1]] and bin_.length.sum() <= 128
-    assert packed.sequence_id.nunique() <= packed.length.sum() // 128 + 4
+    # No two pieces over half a sequence fit together, so this many are needed at least.
+    least = max(-(-packed.length.sum() // 128), (packed.length > 64).sum())
+    assert packed.sequence_id.nunique() <= least + 2
 
 
 def test_permutation_is_one_to_one():
