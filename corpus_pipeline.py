@@ -24,8 +24,8 @@ from tarekit.session import stored
 def drop_toxic(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, judged by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").filter(ftrl.remainder("doc_id", 5) != 0).join(labels, "doc_id")
-    return score_toxicity(docs, learn_toxicity(labelled), score="__toxicity").filter("__toxicity < 0.5").select(docs.columns)
+    model = learn_toxicity(docs.select("doc_id", "text").filter(ftrl.remainder("doc_id", 5) != 0), labels)
+    return score_toxicity(docs, model, score="__toxicity").filter("__toxicity < 0.5").select(docs.columns)
 
 
 def drop_unknown_languages(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
