@@ -22,6 +22,7 @@ SILVER = ("silver", "weigh_readings_clean")
 SILVER_PARTITIONS = ("site_id", "device_status")
 CHANGES = ("silver", "changes")
 APPLIED = ("silver", "changes_applied")
+WRITERS = ("silver", "writers")
 
 # Partition folders cannot tell an empty site from a missing one, so the exact text is kept in the files.
 SITE_TEXT = "site_text"
@@ -68,6 +69,30 @@ def _apply(wh: Warehouse, upsert: int, only_new_ids: bool) -> None:
     wh.create_folder(*APPLIED, f"upsert={upsert}")
 
 
+def _finish_last(wh: Warehouse) -> int:
+    """Number of the newest logged upsert. One that stopped after logging its
+    changes is applied first."""
+    create_silver(wh)
+    last = last_upsert(wh)
+    if last and last not in wh.partition_numbers(*APPLIED, "upsert"):
+        _apply(wh, last, only_new_ids=False)
+    return last
+
+
+def _log_and_apply(wh: Warehouse, last: int, fresh: DataFrame) -> None:
+    """Log rows that are new or, if ``_replaces``, take the place of a stored
+    one, then change the table. Only a replacement reads stored rows."""
+    fresh = stored(fresh.select(*clean.SILVER_COLUMNS, "_replaces"), "silver-changes")
+    replaced = fresh.where("_replaces").select("event_id")
+    replaces = not replaced.isEmpty()
+    changes = fresh.drop("_replaces").withColumn("change", F.lit(1))
+    if replaces:
+        changes = changes.unionByName(read_silver(wh).join(replaced, "event_id", "left_semi").withColumn("change", F.lit(-1)))
+    wh.append(changes.withColumn("upsert", F.lit(last + 1).cast("long")), *CHANGES, partition_by=("upsert",))
+    if last_upsert(wh) > last:
+        _apply(wh, last + 1, only_new_ids=not replaces)
+
+
 def upsert_silver(wh: Warehouse, batch: DataFrame) -> None:
     """Upsert enriched first arrivals into the silver table on event_id.
 
@@ -77,26 +102,36 @@ def upsert_silver(wh: Warehouse, batch: DataFrame) -> None:
     row from its old (site, status) partition. An upsert that stopped after
     logging its changes is finished first.
     """
-    create_silver(wh)
-    last = last_upsert(wh)
-    if last and last not in wh.partition_numbers(*APPLIED, "upsert"):
-        _apply(wh, last, only_new_ids=False)
+    last = _finish_last(wh)
+    wh.create_folder(*WRITERS, f"any={last + 1}")
     batch = batch.select(*clean.SILVER_COLUMNS)
-    replaces = False
-    if last:
-        silver = read_silver(wh)
-        known = silver.select(F.col("event_id").alias("_id"), F.struct(*clean.ARRIVAL_ORDER).alias("_arrival"))
-        fresh = stored(
-            batch.join(known, F.col("event_id") == F.col("_id"), "left")
-            .where(F.col("_id").isNull() | (F.struct(*clean.ARRIVAL_ORDER) < F.col("_arrival")))
-            .withColumn("_replaces", F.col("_id").isNotNull()).drop("_id", "_arrival"), "silver-changes")
-        replaced = fresh.where("_replaces").select("event_id")
-        replaces = not replaced.isEmpty()
-        changes = fresh.drop("_replaces").withColumn("change", F.lit(1))
-        if replaces:
-            changes = changes.unionByName(silver.join(replaced, "event_id", "left_semi").withColumn("change", F.lit(-1)))
-    else:
-        changes = batch.withColumn("change", F.lit(1))
-    wh.append(changes.withColumn("upsert", F.lit(last + 1).cast("long")), *CHANGES, partition_by=("upsert",))
-    if last_upsert(wh) > last:
-        _apply(wh, last + 1, only_new_ids=not replaces)
+    if not last:
+        _log_and_apply(wh, last, batch.withColumn("_replaces", F.lit(False)))
+        return
+    known = read_silver(wh).select(F.col("event_id").alias("_id"), F.struct(*clean.ARRIVAL_ORDER).alias("_arrival"))
+    compared = batch.join(known, F.col("event_id") == F.col("_id"), "left")
+    earlier = F.struct(*clean.ARRIVAL_ORDER) < F.col("_arrival")
+    _log_and_apply(wh, last, compared.where(F.col("_id").isNull() | earlier).withColumn("_replaces", F.col("_id").isNotNull()))
+
+
+def upsert_micro_batch(wh: Warehouse, stream: str, batch_id: int, firsts: DataFrame) -> None:
+    """Upsert what a stream's keyed state found: its first arrivals with
+    ``_changed`` if this micro-batch brought them and ``_replaces`` if the id
+    was known before.
+
+    The stream's state knows every stored id only if the stream alone has
+    written silver. Otherwise the rows are compared with the table, as in
+    :func:`upsert_silver`. Every upsert notes its writer beforehand, and a
+    stream's its micro-batch too, so one that is replayed after its changes
+    were logged isn't logged again. One writer at a time is assumed.
+    """
+    last = _finish_last(wh)
+    layer, notes = WRITERS
+    own = set(wh.partition_numbers(*WRITERS, stream)) - set(wh.partition_numbers(*WRITERS, "any"))
+    if last in own and batch_id in wh.partition_numbers(layer, f"{notes}/{stream}={last}", "batch"):
+        return
+    if any(n not in own for n in range(1, last + 1)):
+        upsert_silver(wh, firsts)
+        return
+    wh.create_folder(*WRITERS, f"{stream}={last + 1}/batch={batch_id}")
+    _log_and_apply(wh, last, firsts.where("_changed"))

@@ -4,9 +4,9 @@
   per sink, each with its own checkpoint) append accepted deliveries to
   bronze and rejects to the dead-letter table. Sinks skip deliveries already
   landed, so a batch replayed after a failure writes nothing twice.
-* ``start_silver``: first-arrival dedup with the silver table itself as the
-  (never expiring) state; late readings are never dropped. The upsert logs
-  its changes, which downstream streams read.
+* ``start_silver``: follows bronze and keeps the first arrival of every
+  reading in keyed state that never expires; late readings are never dropped.
+  The upsert logs its changes, which downstream streams read.
 * ``start_throughput_5m``: native windowed aggregation over the change log
   with an event-time watermark bounding state; updated windows are merged
   into a table.
@@ -24,6 +24,8 @@ catch-up run after an outage works.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,7 @@ from tarekit import config
 from tarekit.functions.times import to_wall_clock
 from tarekit.operators import clean, incremental, ingest, reports, rollups
 from tarekit.plans.jobs import BRONZE, REJECTS
-from tarekit.plans.silver_table import CHANGE_SCHEMA, CHANGES, create_silver, read_silver, upsert_silver
+from tarekit.plans.silver_table import CHANGE_SCHEMA, CHANGES, create_silver, read_silver, upsert_micro_batch
 from tarekit.schemas import BRONZE_SCHEMA, REJECT_SCHEMA, SILVER_SCHEMA
 from tarekit.session import stored
 from tarekit.sources.warehouse import Warehouse
@@ -41,6 +43,10 @@ SILVER_CHANGES = ("silver", "weigh_readings_admitted")
 KEYS = ["kafka_partition", "kafka_offset"]
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, handler, available_now: bool,
            output_mode: str = "append") -> StreamingQuery:
     writer = (
@@ -84,18 +90,52 @@ def start_bronze_routing(messages: DataFrame, wh: Warehouse, checkpoint: str,
     ]
 
 
-def start_silver(messages: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True,
-                 silver_ts=None) -> StreamingQuery:
-    """Accepted deliveries -> first arrival per event id -> silver upsert,
-    which also logs every change for the streams below."""
+def bronze_stream(wh: Warehouse, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accepted deliveries as they are appended to bronze."""
+    reader = wh.spark.readStream.schema(BRONZE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(wh.path(*BRONZE))
+
+
+def first_arrivals(bronze: DataFrame) -> DataFrame:
+    """The earliest arrival of each event id so far, as keyed state that never
+    expires. ``_changed`` tells that the latest micro-batch brought it, and
+    ``_replaces`` that the id was known before."""
+    rest = [c for c in ingest.BRONZE_COLUMNS if c not in (*clean.ARRIVAL_ORDER, "event_id")]
+    # Within a micro-batch, the current time is one fixed value, also when it is replayed.
+    seen = bronze.withColumn("_seen", F.current_timestamp())
+    state = seen.groupBy("event_id").agg(
+        F.min(F.struct(*clean.ARRIVAL_ORDER, *rest, "_seen")).alias("_first"),
+        F.min("_seen").alias("_known_since"), F.max("_seen").alias("_now"))
+    return state.select("event_id", "_first.*", (F.col("_first._seen") == F.col("_now")).alias("_changed"),
+                        (F.col("_known_since") < F.col("_now")).alias("_replaces"))
+
+
+def start_silver(wh: Warehouse, checkpoint: str, available_now: bool = True, silver_ts=None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Bronze stream -> first arrival per event id -> silver upsert, which also
+    logs every change for the streams below.
+
+    The first arrivals are kept in RocksDB, beside the checkpoint, so a
+    micro-batch reads silver only if an earlier arrival replaces a stored row.
+    """
+    wh.create_layers({BRONZE: BRONZE_SCHEMA})
     create_silver(wh)
-    accepted = ingest.accepted(routed_stream(messages))
     stamp = silver_ts if silver_ts is not None else clean.processing_stamp_from_arrival(config.SILVER_STAMP_DELAY_S)
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_silver(wh, clean.silver_readings(batch, stamp))
-
-    return _start(accepted, "silver_upsert", checkpoint, upsert, available_now)
+    stream = hashlib.md5(checkpoint.encode()).hexdigest()
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        flags = batch.select(F.col("event_id").alias("_id"), "_changed", "_replaces")
+        rows = clean.enrich(batch, stamp)
+        upsert_micro_batch(wh, stream, batch_id, rows.join(flags, F.col("event_id") == F.col("_id")).drop("_id"))
+
+    before = wh.spark.conf.get(STATE_STORE, None)
+    wh.spark.conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings that it was started with
+        return _start(first_arrivals(bronze_stream(wh, max_files_per_trigger)), "silver_upsert", checkpoint, upsert, available_now, output_mode="update")
+    finally:
+        wh.spark.conf.set(STATE_STORE, before) if before else wh.spark.conf.unset(STATE_STORE)
 
 
 def silver_change_stream(spark: SparkSession, wh: Warehouse) -> DataFrame:
