@@ -100,12 +100,12 @@ def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarra
 
 
 def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the words data[begin:end].
+    """64-bit hashes of the words data[begin:end], given in order, with memory for a slice of a long text at a time.
 
     Sums of powers are equal for some long texts of a regular pattern, so words
     over LONG_WORD bytes get a digest of their bytes instead.
     """
-    hashes = span_hash(prefix_hash(data), begin, end)
+    hashes = piece_hashes(data, begin, end)
     for i in np.flatnonzero(end - begin > LONG_WORD).tolist():
         hashes[i] = int.from_bytes(blake2b(data[begin[i] : end[i]].tobytes(), digest_size=8).digest(), "little")
     return hashes

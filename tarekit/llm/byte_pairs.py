@@ -261,7 +261,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, *, keep: tuple[str, ...] = ("
         for batch in batches:
             for texts in text_slices(batch.column(len(keep))):
                 found, offsets = tool.encode(texts)
-                raw = memoryview(found.astype("<u4").tobytes())
+                raw = found.astype("<u4").tobytes()
                 values = pa.array([raw[4 * a : 4 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())
                 rest = [batch.column(i).slice(texts.first, texts.last - texts.first) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays([*rest, values], [*keep, ids])

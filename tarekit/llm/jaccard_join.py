@@ -87,7 +87,7 @@ def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str =
                 filled = np.bincount(text * (WORDS * 64) + (shingles % np.uint64(WORDS * 64)).astype(np.int64), minlength=len(bits))
                 maps = np.packbits((filled & 1).astype(bool).reshape(n, -1), axis=1)
                 wide = [_parities(shingles[a:b]) for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-                raw = memoryview(shingles.astype("<u8").tobytes())
+                raw = shingles.astype("<u8").tobytes()  # slices are bytes: Arrow never lets go of a memoryview
                 sets = [raw[8 * a : 8 * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
                 columns = [pa.array(np.diff(cut)), pa.array(keys), pa.array([m.tobytes() for m in maps], pa.binary()), pa.array(wide, pa.binary()), pa.array(sets, pa.binary())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), *columns], ["doc_id", "n_shingles", "key", "bitmap", "wide", "shingles"])

@@ -325,7 +325,7 @@ def _cut_spans(columns: list[str], schema: pa.Schema):
             opens = gone & ~np.append(False, gone[:-1])
             starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]
             opens[starts] = gone[starts]
-            raw = memoryview(texts.data[~gone].tobytes())
+            raw = texts.data[~gone].tobytes()
             left = np.append(0, np.cumsum(~gone))[texts.offsets]
             sizes.append(np.diff(texts.offsets))
             removed.append(np.diff(np.append(0, np.cumsum(gone))[texts.offsets]))
