@@ -1,6 +1,8 @@
 """Quality rules, language identification, toxicity, search and page text. All rows are made up for the tests."""
 
 import random
+import time
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from tarekit.llm import ftrl
 from tarekit.llm.arrays import text_slices
 from tarekit.llm.exact_search import search, whole_vectors
 from tarekit.llm.language_id import identify_languages, learn_languages
-from tarekit.llm.page_text import Node, extract_group, extract_text, match, parse
+from tarekit.llm.page_text import Group, extract_group, extract_pages, extract_text
 from tarekit.llm.quality_rules import estimate, measure, quality_report
 from tarekit.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -85,9 +87,50 @@ def test_template_is_learned_from_the_host(spark):
     assert found == {k: f"Title {k} & more First bold {k} line Second {k}" for k in range(8)} | {90: "", 91: "Only one", 92: ""}
 
 
-def test_tree_matching_keeps_order():
-    a, b = parse("<div><p>1</p><ul></ul><p>2</p></div>"), parse("<div><ul></ul><p>1</p></div>")
-    assert match(a, b) == 4 and match(a, a) == 5 and match(Node("p"), Node("b")) == 0
+def test_tree_matching_equals_trying_every_alignment():
+    def tried(a, b):
+        if a.tag != b.tag:
+            return 0
+        sizes = range(min(len(a.children), len(b.children)) + 1)
+        return 1 + max(sum(map(tried, x, y)) for n in sizes for x in combinations(a.children, n) for y in combinations(b.children, n))
+
+    rng = random.Random(5)
+
+    def tree(depth):
+        tag = rng.choice(["div", "ul", "section"])
+        return f"<{tag}>{rng.choice('abc')}{''.join(tree(depth - 1) for _ in range(rng.randrange(5) if depth else 0))}</{tag}>"
+
+    for _ in range(150):
+        group = Group()
+        (_, a), (_, b) = (group.read(tree(2)) for _ in range(2))
+        assert group.weight(a.shape, b.shape) == tried(a, b)
+        pairs = group.match(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs) <= tried(a, b)
+
+
+def test_names_do_not_drop_an_article():
+    page = """<form><div class="content no-sidebar"><article>All of <section id="related-work">the paper</section><span class="share-buttons">Share</span>
+    <section class="comments"><article class="comment">First!</article></section></article></div><div class="cookie-notice">We use cookies</div></form>"""
+    assert extract_group([page]) == ["All of the paper"]
+    assert extract_group(["<head><title>t</title><p>No body tag &amp;lt; here"]) == ["No body tag &lt; here"]
+    assert extract_group(["<b><article><p>One</b> two<p>three</article>"]) == ["One two three"]
+
+
+def test_ill_formed_pages_take_little_time():
+    pages = ["<div>" * 5000 + "<p>x", "<div>" * 5000 + "<ul>y", "<font>" * 150_000 + "z", "<a " * 330_000, '<a "b' * 200_001 + ">c", "<!" * 500_000 + ">d", "<svg>" * 200_000 + "e", "a < b"]
+    start = time.monotonic()
+    found = extract_group(pages)
+    assert [found[k] for k in (0, 1, 2, 4, 5, 6, 7)] == ["x", "y", "z", "c", "d", "e", "a < b"] and len(found[3]) == 989_999
+    assert time.monotonic() - start < 60
+
+
+def test_pages_query_counts_characters_and_accepts_odd_tables(spark, tmp_path):
+    rows = [(1, "http://a.example/", "<article>\u00e9\U0001f600 b</article>", "x"), (2, None, None, None), (2, None, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, part string").withColumnRenamed("part", "host")
+    pages.write.parquet(f"{tmp_path}/some/pages.parquet")
+    assert sorted(map(tuple, extract_pages(spark, f"{tmp_path}/some").select("page_id", "text", "n_chars").collect())) == [(1, "\u00e9\U0001f600 b", 4), (2, "", 0), (2, "", 0)]
+    pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert extract_pages(spark, f"{tmp_path}/none").collect() == []
 
 
 def test_languages_whose_texts_come_last_are_learned(spark):
