@@ -29,7 +29,7 @@ from tarekit.llm.components import label_components
 from tarekit.session import stored
 
 WORDS = 64 // 8  # 64-bit words of a bitmap
-COMMON = 1 << 16
+COMMON = 1 << 19
 SCREEN_BITS = 1 << 23
 
 
@@ -95,35 +95,38 @@ def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str =
     return source.mapInArrow(run, f"doc_id {source.dtypes[0][1]}, n_shingles long, key long, bitmap binary, wide binary, shingles binary")
 
 
-def common_shingles(sets: DataFrame, *, chunk: int = 2048, share: float = 1 / 500) -> np.ndarray:
-    """The shingles that stand in many documents, most common last; at most COMMON of them.
+def common_shingles(sets: DataFrame, *, chunk: int = 1 << 21, least: int = 3) -> np.ndarray:
+    """The shingles that stand in many different sets, most common last; at most COMMON of them.
 
-    Every task counts all shingles of its documents in chunks and reports those
-    in at least `share` of a chunk, so each report is short. The list only
-    orders the search and has no part in which documents are similar.
+    Every task counts the shingles of its sets in chunks of about `chunk` and
+    reports those in at least `least` sets of a chunk. Documents then meet at
+    their rarer shingles, and those that only share a passage hardly ever do.
+    The list only orders the search and has no part in which documents are
+    similar.
     """
 
     def run(batches):
-        held, documents = [], 0
+        held, count = {}, 0
 
         def report():
-            hashes, count = np.unique(np.concatenate(held), return_counts=True)
-            often = count >= max(8, documents * share)
-            return pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(count[often])], ["shingle", "documents"])
+            hashes, number = np.unique(np.concatenate(list(held.values())), return_counts=True)
+            often = number >= least
+            return pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(number[often])], ["shingle", "documents"])
 
         for batch in batches:
-            for raw in batch.column(0):
-                held.append(np.frombuffer(raw.as_buffer(), "<u8"))
-                documents += 1
-                if documents == chunk:
+            for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if key not in held:
+                    held[key] = np.frombuffer(raw.as_buffer(), "<u8")
+                    count += len(held[key])
+                if count >= chunk:
                     yield report()
-                    held, documents = [], 0
+                    held, count = {}, 0
         if held:
             yield report()
 
-    found = sets.select("shingles").mapInArrow(run, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    rows = found.orderBy(F.desc("documents"), "shingle").limit(COMMON).collect()
-    return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+    found = sets.select("key", "shingles").mapInArrow(run, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    rows = found.orderBy(F.desc("documents"), "shingle").limit(COMMON).toPandas()
+    return rows["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
