@@ -16,14 +16,18 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import chain, combinations, groupby, islice
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarekit.llm.arrays import use_small_batches
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 #: For pages with a quote that never closes: a tag ends at the next bracket.
 PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>", re.S)
@@ -335,24 +339,51 @@ def extract_group(pages: list[str], *, share: float = 0.8, least: int = 4) -> li
     return out
 
 
-def extract_text(pages: DataFrame, *, id: str = "page_id", url: str = "url", page: str = "html", group: int = 32) -> DataFrame:
+def _deal(rows: Iterable, size: int) -> Iterator[list]:
+    """Groups of half of `size` to `size` rows, or one smaller group if there are no more."""
+    rows = iter(rows)
+    held = list(islice(rows, 2 * size))
+    while len(held) == 2 * size:
+        yield held[:size]
+        held = held[size:] + list(islice(rows, size))
+    if len(held) > size:
+        yield held[: len(held) // 2]
+        held = held[len(held) // 2 :]
+    if held:
+        yield held
+
+
+def extract_text(pages: DataFrame, *, id: str = "page_id", url: str = "url", page: str = "html", group: int = 32, shares: int = 10_000) -> DataFrame:
     """One row for each page: `page_id`, `url` and the `text` of its blocks joined by blanks.
 
     Null and empty pages have an empty text. Pages without a host in their URL
     form a host of their own. Other columns are left out.
+
+    Pages are shuffled once, by host. Hosts with more than one of `shares` equal
+    shares of all pages, which are fewer than `shares`, are spread over tasks by
+    a broadcast table. A task reads its pages sorted by host and holds a few
+    groups at a time.
     """
     rows = pages.select(F.col(id).alias("page_id"), F.col(url).cast("string").alias("url"), F.coalesce(F.col(page).cast("string"), F.lit("")).alias("html"))
     rows = rows.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]+)", 1)))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups"))
-    part = F.pmod(F.xxhash64(F.col("page_id").cast("string"), "url"), F.col("groups"))
-    # One column for both: rows dealt by host for the join would otherwise stay so, and a host's groups in one task.
-    dealt = rows.join(sizes, "host").select("page_id", "url", "html", F.concat_ws(" ", part, "host").alias("part"))
-
-    def run(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["page_id", "html"])
-        return part[["page_id", "url"]].assign(text=extract_group(part["html"].tolist()))
-
-    return dealt.groupBy("part").applyInPandas(run, f"page_id {rows.dtypes[0][1]}, url string, text string")
+    share = F.greatest(F.lit(group), F.ceil(F.lit(rows.count() / shares)))
+    large = rows.groupBy("host").count().filter(F.col("count") > share).select("host", F.ceil(F.col("count") / share).alias("parts"))
+    place = F.xxhash64(F.col("page_id").cast("string"), "url")
+    dealt = rows.join(F.broadcast(large), "host", "left").withColumn("part", F.coalesce(F.pmod(place, F.col("parts")), F.lit(0))).withColumn("place", place)
+    ordered = dealt.select("page_id", "url", "html", "host", "part", "place").repartition("host", "part").sortWithinPartitions("host", "part", "place", "page_id", "html")
+
+    def run(batches):
+        first = next(batches, None)
+        if first is None:
+            return
+        found = (row for batch in chain([first], batches) for row in zip(*(column.to_pylist() for column in batch.columns[:5])))
+        for _, some in groupby(found, key=itemgetter(3, 4)):
+            for part in _deal(some, group):
+                ids, urls, htmls, *_ = zip(*part)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, first.schema.field(0).type), pa.array(urls, pa.string()), pa.array(extract_group(list(htmls)), pa.string())], ["page_id", "url", "text"])
+
+    use_small_batches(pages.sparkSession)
+    return ordered.mapInArrow(run, f"page_id {rows.dtypes[0][1]}, url string, text string")
 
 
 def extract_pages(spark, source: str) -> DataFrame:
