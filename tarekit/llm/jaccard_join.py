@@ -12,7 +12,8 @@ exactly on the sorted sets.
 Equal sets count as one node throughout, so thousands of copies cost no more
 than one. A tile hands on only the pairs that hold its candidates together;
 should an exact check cut one of these, a second turn compares every pair
-whose components are still apart. No link between components can be missed.
+of candidates whose components are still apart. No link between components
+can be missed.
 """
 
 from __future__ import annotations
@@ -65,37 +66,25 @@ def _by_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def _parities(shingles: np.ndarray) -> bytes:
-    """Whether each bucket has an odd number of shingles, with at least two buckets for each shingle."""
-    buckets = 1 << max(6, (2 * len(shingles)).bit_length())
+    """Whether each bucket has an odd number of shingles, with at least one bucket for each shingle."""
+    buckets = 1 << max(6, len(shingles).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1).tobytes()
 
 
-def shingle_sets(docs: DataFrame, *, size: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's distinct shingles: their number, the sorted hashes as a binary column, a key equal for equal sets, a short bitmap and a wide one that grows with the set."""
-    source = docs.select(F.col(id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+def _hashed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For rows (id, text), a slice at a time: ids, set keys, cuts and shingles. Set i is shingles[cut[i]:cut[i + 1]], sorted; equal sets have equal keys."""
+    for batch in batches:
+        for texts in text_slices(batch.column(1)):
+            n = len(texts.offsets) - 1
+            text, shingles = hash_shingles(texts, size)
+            cut = np.searchsorted(text, np.arange(n + 1))
+            sums = np.zeros(len(text) + 1, np.uint64)
+            np.cumsum(scramble(shingles + np.uint64(BASE)), out=sums[1:])
+            keys = scramble(sums[cut[1:]] - sums[cut[:-1]] + np.diff(cut).astype(np.uint64)).view(np.int64)
+            yield batch.column(0).slice(texts.first, n), keys, cut, shingles
 
-    def run(batches):
-        for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                n = len(texts.offsets) - 1
-                text, shingles = hash_shingles(texts, size)
-                cut = np.searchsorted(text, np.arange(n + 1))
-                sums = np.zeros(len(text) + 1, np.uint64)
-                np.cumsum(scramble(shingles + np.uint64(BASE)), out=sums[1:])
-                keys = scramble(sums[cut[1:]] - sums[cut[:-1]] + np.diff(cut).astype(np.uint64)).view(np.int64)
-                bits = np.zeros(n * WORDS * 64, np.uint8)
-                filled = np.bincount(text * (WORDS * 64) + (shingles % np.uint64(WORDS * 64)).astype(np.int64), minlength=len(bits))
-                maps = np.packbits((filled & 1).astype(bool).reshape(n, -1), axis=1)
-                wide = [_parities(shingles[a:b]) for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-                raw = shingles.astype("<u8").tobytes()  # slices are bytes: Arrow never lets go of a memoryview
-                sets = [raw[8 * a : 8 * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-                columns = [pa.array(np.diff(cut)), pa.array(keys), pa.array([m.tobytes() for m in maps], pa.binary()), pa.array(wide, pa.binary()), pa.array(sets, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), *columns], ["doc_id", "n_shingles", "key", "bitmap", "wide", "shingles"])
-
-    return source.mapInArrow(run, f"doc_id {source.dtypes[0][1]}, n_shingles long, key long, bitmap binary, wide binary, shingles binary")
-
-
-def common_shingles(sets: DataFrame, *, chunk: int = 1 << 21, least: int = 3) -> np.ndarray:
+
+def common_shingles(source: DataFrame, size: int, *, chunk: int = 1 << 21, least: int = 3) -> np.ndarray:
     """The shingles that stand in many different sets, most common last; at most COMMON of them.
 
     Every task counts the shingles of its sets in chunks of about `chunk` and
@@ -113,52 +102,79 @@ def common_shingles(sets: DataFrame, *, chunk: int = 1 << 21, least: int = 3) ->
             often = number >= least
             return pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(number[often])], ["shingle", "documents"])
 
-        for batch in batches:
-            for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for _, keys, cut, shingles in _hashed(batches, size):
+            for key, a, b in zip(keys.tolist(), cut[:-1].tolist(), cut[1:].tolist()):
                 if key not in held:
-                    held[key] = np.frombuffer(raw.as_buffer(), "<u8")
-                    count += len(held[key])
+                    held[key] = shingles[a:b].copy()
+                    count += b - a
                 if count >= chunk:
                     yield report()
                     held, count = {}, 0
         if held:
             yield report()
 
-    found = sets.select("key", "shingles").mapInArrow(run, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    found = source.mapInArrow(run, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
     rows = found.orderBy(F.desc("documents"), "shingle").limit(COMMON).toPandas()
     return rows["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
 
 
-def _meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows (`shingle`, `key`) for the shingles at which a set can meet a similar one, without those that only one set has.
+def shingle_signatures(source: DataFrame, size: int, percent: int) -> DataFrame:
+    """What the search needs of each document's set of shingles: their number, a key equal for equal sets, a short bitmap, a wide one that grows with the set, and the shingles at which it can meet a similar set.
 
     With n shingles of which at least `percent` must be shared, one of the
     first n - ceil(n * percent / 100) + 1 is. Common shingles come last.
     """
-    common = common_shingles(sets)
-    shared = sets.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
+    common = common_shingles(source, size)
+    shared = source.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
 
-    def first_ones(batches):
+    def first_ones(own: np.ndarray) -> bytes:  # not a memoryview, which Arrow never lets go of
         hashes, rank = shared.value
+        if len(hashes):
+            at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            known = hashes[at] == own
+            own = np.concatenate([own[~known], own[known][np.argsort(rank[at[known]])]])
+        return own[: len(own) - -(-len(own) * percent // 100) + 1].astype("<i8").tobytes()
+
+    def run(batches):
+        for ids, keys, cut, shingles in _hashed(batches, size):
+            n = len(keys)
+            text = np.repeat(np.arange(n), np.diff(cut))
+            filled = np.bincount(text * (WORDS * 64) + (shingles % np.uint64(WORDS * 64)).astype(np.int64), minlength=n * WORDS * 64)
+            maps = np.packbits((filled & 1).astype(bool).reshape(n, -1), axis=1)
+            sets = [shingles[a:b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
+            binary = [pa.array(x, pa.binary()) for x in ([m.tobytes() for m in maps], map(_parities, sets), map(first_ones, sets))]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(cut)), pa.array(keys), *binary], ["doc_id", "n_shingles", "key", "bitmap", "wide", "first"])
+
+    return source.mapInArrow(run, f"doc_id {source.dtypes[0][1]}, n_shingles long, key long, bitmap binary, wide binary, first binary")
+
+
+def _whole_sets(source: DataFrame, size: int, sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows (`key`, `n_shingles`, `shingles`) for all `keys`, and a few others. The sets are made anew from the texts of one document for each key, as all of them together take more room than the texts."""
+
+    def run(batches):
+        for _, keys, cut, shingles in _hashed(batches, size):
+            raw = shingles.astype("<u8").tobytes()
+            whole = [raw[8 * a : 8 * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.diff(cut)), pa.array(whole, pa.binary())], ["key", "n_shingles", "shingles"])
+
+    ids = sets.select("key", "doc_id").join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    return _screen(source, ids.select("doc_id")).mapInArrow(run, "key long, n_shingles long, shingles binary")
+
+
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Rows (`shingle`, `key`) for the shingles at which a set can meet a similar one."""
+
+    def run(batches):
         for batch in batches:
-            keys, chosen = [], []
-            for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(raw.as_buffer(), "<u8")
-                if len(hashes):
-                    at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                    known = hashes[at] == own
-                    own = np.concatenate([own[~known], own[known][np.argsort(rank[at[known]])]])
-                own = own[: len(own) - -(-len(own) * percent // 100) + 1]
-                chosen.append(own)
-                keys.append(np.full(len(own), key))
-            if chosen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).astype(np.int64)), pa.array(np.concatenate(keys).astype(np.int64))], ["shingle", "key"])
-
-    return sets.filter("n_shingles > 0").select("key", "shingles").mapInArrow(first_ones, "shingle long, key long")
+            first = batch.column(1).to_pylist()
+            keys = np.repeat(batch.column(0).to_numpy(), [len(x) // 8 for x in first])
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(first), "<i8")), pa.array(keys)], ["shingle", "key"])
+
+    return sets.select("key", "first").mapInArrow(run, "shingle long, key long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.Table]:
-    """Batches sorted by `shingle` as tables of about `rows` rows that split no shingle."""
+    """Batches sorted by their first column as tables of about `rows` rows that split none of its values."""
     held, count = [], 0
     for batch in batches:
         if not len(batch):
@@ -182,19 +198,28 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iter
 
 
 def _met(rows: DataFrame) -> DataFrame:
-    """The distinct rows whose shingle several keys have."""
+    """The documents that meet at a shingle as distinct rows (`tile`, `key`).
+
+    A tile is named by its keys. A passage or a near copy brings the same
+    documents together at many shingles, and all of these become one tile.
+    Should two tiles ever get the same name, they are compared as one, which
+    loses no pair.
+    """
 
     def run(batches):
-        for tiles in _whole_tiles(batches):
-            shingle, key = (tiles.column(c).to_numpy() for c in ("shingle", "key"))
+        for rows in _whole_tiles(batches):
+            shingle, key = (rows.column(c).to_numpy() for c in ("shingle", "key"))
             new = np.ones(len(key), bool)
             new[1:] = (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])
             shingle, key = shingle[new], key[new]
-            same = shingle[1:] == shingle[:-1]
-            several = np.append(same, False) | np.append(False, same)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[several]), pa.array(key[several])], ["shingle", "key"])
+            start = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+            count = np.diff(np.append(start, len(key)))
+            names = scramble(np.add.reduceat(scramble(key.view(np.uint64) + np.uint64(BASE)), start) + count.astype(np.uint64)).view(np.int64)
+            several = np.repeat(count > 1, count)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, count)[several]), pa.array(key[several])], ["tile", "key"])
 
-    return rows.repartition("shingle").sortWithinPartitions("shingle", "key").mapInArrow(run, "shingle long, key long")
+    met = rows.repartition("shingle").sortWithinPartitions("shingle", "key").mapInArrow(run, "tile long, key long")
+    return met.repartition("key").dropDuplicates(["tile", "key"])
 
 
 def similar_enough(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -236,15 +261,15 @@ def _candidates(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
     """Distinct pairs (`a`, `b`) of keys from all tiles."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        shingle, key, size, component = (rows.column(c).to_numpy() for c in ("shingle", "key", "n_shingles", "component"))
+        tile, key, size, component = (rows.column(c).to_numpy() for c in ("tile", "key", "n_shingles", "component"))
         maps = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(-1, WORDS)
-        order = np.lexsort((key, size, shingle))
-        shingle, key, size, component, maps = shingle[order], key[order], size[order], component[order], maps[order]
-        start = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-        count = np.diff(np.append(start, len(shingle)))
+        order = np.lexsort((key, size, tile))
+        tile, key, size, component, maps = tile[order], key[order], size[order], component[order], maps[order]
+        start = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+        count = np.diff(np.append(start, len(tile)))
         pairs = []
         for gap in range(1, 8):  # small tiles: all at once, by distance in the tile
-            i = np.flatnonzero(np.repeat(count <= 8, count) & (np.arange(len(shingle)) + gap < np.repeat(start + count, count)))
+            i = np.flatnonzero(np.repeat(count <= 8, count) & (np.arange(len(tile)) + gap < np.repeat(start + count, count)))
             j = i + gap
             i, j = i[component[i] != component[j]], j[component[i] != component[j]]
             differ = np.bitwise_count(maps[i] ^ maps[j]).sum(1, dtype=np.int64)
@@ -257,17 +282,17 @@ def _candidates(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
         both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    sorted_tiles = tiles.select("shingle", "key", "n_shingles", "component", "bitmap").repartition("shingle").sortWithinPartitions("shingle")
+    sorted_tiles = tiles.select("tile", "key", "n_shingles", "component", "bitmap").repartition("tile").sortWithinPartitions("tile")
     return sorted_tiles.mapInArrow(lambda batches: map(compare, _whole_tiles(batches)), "a long, b long").distinct()
 
 
 def _screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows (`key`, ...) whose key is in `keys`, and a few others.
+    """The rows whose first column has a value of the only column of `keys`, and a few others.
 
     All keys together set bits in a map of a fixed megabyte that every task
     gets. The more keys there are, the more other rows pass; none is lost.
     """
-    bit = F.pmod(F.xxhash64("key"), F.lit(SCREEN_BITS))
+    bit = F.pmod(F.xxhash64(keys.columns[0]), F.lit(SCREEN_BITS))
     marks = keys.groupBy((bit / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits"))
     table = np.zeros(SCREEN_BITS // 32, np.int64)
     found = marks.toPandas()
@@ -295,7 +320,7 @@ def _test(pairs: DataFrame, values: DataFrame, test) -> DataFrame:
     return joined.select("a", "b", "size_a", "value_a", "size_b", "value_b").mapInArrow(run, "a long, b long, similar boolean")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
     """Add `similar` to each pair: a bound from the wide bitmaps first, then the exact intersection of the sorted sets."""
 
     def may_be(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
@@ -306,13 +331,15 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def is_(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
         return similar_enough(len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True)), m, n, percent)
 
-    def of(chosen: DataFrame, column: str) -> DataFrame:
-        keys = chosen.select(F.explode(F.array("a", "b")).alias("key"))
-        return _screen(sets.select("key", "n_shingles", column), keys).dropDuplicates(["key"])
-
-    bounded = stored(_test(pairs, of(pairs, "wide"), may_be), "bounded")
+    wide = _screen(sets.select("key", "n_shingles", "wide"), _keys(pairs)).dropDuplicates(["key"])
+    bounded = stored(_test(pairs, wide, may_be), "bounded")
     left = bounded.filter("similar").select("a", "b")
-    return _test(left, of(left, "shingles"), is_).union(bounded.filter("not similar"))
+    whole = _whole_sets(source, size, sets, _keys(left)).dropDuplicates(["key"])
+    return _test(left, whole, is_).union(bounded.filter("not similar"))
+
+
+def _keys(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("key"))
 
 
 def group_near_duplicates(docs: DataFrame, *, size: int = 4, percent: int = 85, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -320,19 +347,21 @@ def group_near_duplicates(docs: DataFrame, *, size: int = 4, percent: int = 85,
 
     Two documents are similar if they share at least `percent` of the shingles
     that either has. Null, empty and blank texts have no shingle and are alone.
+    `docs` is read several times, so pass a stored table.
     """
     use_small_batches(docs.sparkSession)
-    sets = stored(shingle_sets(docs, size=size, id=id, text=text), "shingles")
-    met = _met(_meetings(sets, percent))
-    signatures = sets.select("key", "n_shingles", "bitmap").dropDuplicates(["key"])
-    tiles = stored(met.join(signatures, "key"), "tiles")
-    checked = stored(_verify(stored(_candidates(tiles.withColumn("component", F.col("key")), percent, every=False), "pairs"), sets, percent), "checked")
+    source = docs.select(F.col(id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    sets = stored(shingle_signatures(source, size, percent), "signatures")
+    bitmaps = sets.select("key", "n_shingles", "bitmap").dropDuplicates(["key"])
+    tiles = stored(_met(_meetings(sets)).join(bitmaps, "key"), "tiles")
+    pairs = stored(_candidates(tiles.withColumn("component", F.col("key")), percent, every=False), "pairs")
+    checked = stored(_verify(pairs, sets, source, size, percent), "checked")
     links = checked.filter("similar").select("a", "b")
     if checked.filter("not similar").limit(1).count():
         known = label_components(links).toDF("key", "component")
-        apart = tiles.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        apart = _screen(tiles, _keys(checked)).join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
         again = stored(_candidates(apart, percent, every=True).join(checked, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(_verify(again, sets, percent).filter("similar").select("a", "b"))
+        links = links.union(_verify(again, sets, source, size, percent).filter("similar").select("a", "b"))
     named = label_components(links).toDF("key", "component")
     nodes = sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key")).join(named, "key", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "key"))
