@@ -58,3 +58,20 @@ def test_upsert_reads_whole_rows_of_shared_ids_only(spark):
             assert sorted(r["_id"] for r in silver_table._known_arrivals(wh, rows).collect()) == known
         silver_table.upsert_silver(wh, rows)
     assert sorted((r["event_id"], r["kafka_offset"]) for r in silver_table.read_silver(wh).collect()) == [("a", 2), ("b", 1), ("c", 6)]
+
+
+def test_partition_folders_are_written_without_a_sort(spark):
+    open_warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    spark.sql("drop table if exists readings_by_day")
+    spark.sql(f"create table readings_by_day (id long, day long) using parquet partitioned by (day) location '{tempfile.mkdtemp()}'")
+    plan = spark.sql("explain insert into readings_by_day select id, id % 3 from range(9)").first()[0]
+    spark.sql("drop table readings_by_day")
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_more_partition_folders_than_open_files(spark):
+    wh = open_warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    rows = spark.range(0, 400, 1, 2).selectExpr("id", "id % 40 as upsert")
+    wh.append(rows, "silver", "log", partition_by=("upsert",))
+    assert sorted(wh.partition_numbers("silver", "log", "upsert")) == list(range(40))
+    assert sorted(spark.read.parquet(wh.path("silver", "log")).collect()) == sorted(rows.collect())
