@@ -1,13 +1,14 @@
 """Jobs move whole rows only where keys repeat; all rows are made up."""
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tarekit.operators import clean, ingest
 from tarekit.plans import silver_table
-from tarekit.plans.jobs import open_warehouse
+from tarekit.plans.jobs import open_warehouse, redrive_rejects
 from tarekit.session import stored
 from tests.conftest import messages, reading
 
@@ -75,3 +76,13 @@ def test_more_partition_folders_than_open_files(spark):
     wh.append(rows, "silver", "log", partition_by=("upsert",))
     assert sorted(wh.partition_numbers("silver", "log", "upsert")) == list(range(40))
     assert sorted(spark.read.parquet(wh.path("silver", "log")).collect()) == sorted(rows.collect())
+
+
+def test_redrive_finds_rivals_by_digest(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    rows = messages(spark, [reading(event_id="a", shift="day"), reading(event_id="a"), reading(event_id="b"), reading(event_id="b", shift=" DAY")])
+    rows.write.parquet(f"{landing}/scale_messages.parquet")
+    got = redrive_rejects(spark, landing)
+    assert sorted((r["event_id"], r["outcome"]) for r in got.collect()) == [("a", "ADDED"), ("b", "REPEAT")]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftSemi, \(_digest#\d+L = _digest#\d+L\)", plan)
