@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tarekit.operators import clean, ingest
 from tarekit.plans import silver_table
-from tarekit.plans.jobs import open_warehouse, redrive_rejects
+from tarekit.plans.jobs import BRONZE, open_warehouse, redrive_rejects
+from tarekit.schemas import BRONZE_SCHEMA
 from tarekit.session import stored
+from tarekit.streaming import jobs as streams
 from tests.conftest import messages, reading
 
 T0 = dt.datetime(2024, 3, 8, 10, 0)
@@ -86,3 +88,14 @@ def test_redrive_finds_rivals_by_digest(spark):
     assert sorted((r["event_id"], r["outcome"]) for r in got.collect()) == [("a", "ADDED"), ("b", "REPEAT")]
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join LeftSemi, \(_digest#\d+L = _digest#\d+L\)", plan)
+
+
+def test_streamed_deliveries_are_compared_only_where_they_repeat(spark, monkeypatch):
+    wh = open_warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.create_layers({BRONZE: BRONZE_SCHEMA})
+    seen, choose = [], streams.distinct_deliveries
+    monkeypatch.setattr(streams, "distinct_deliveries", lambda rows: seen.append(rows.count()) or choose(rows))
+    for batch in [(0, 0, "a"), (1, 5, "b"), (1, 5, "b")], [(1, 5, "b"), (2, 6, "c"), (2, 6, "c"), (3, 7, "d")]:
+        streams._append_unlanded(wh, _bronze(spark, *batch), BRONZE, BRONZE_SCHEMA)
+    assert seen == [2, 2]
+    assert sorted(r["kafka_offset"] for r in wh.read_append(*BRONZE, BRONZE_SCHEMA).collect()) == [0, 1, 2, 3]
