@@ -99,3 +99,8 @@ def test_streamed_deliveries_are_compared_only_where_they_repeat(spark, monkeypa
         streams._append_unlanded(wh, _bronze(spark, *batch), BRONZE, BRONZE_SCHEMA)
     assert seen == [2, 2]
     assert sorted(r["kafka_offset"] for r in wh.read_append(*BRONZE, BRONZE_SCHEMA).collect()) == [0, 1, 2, 3]
+
+
+def test_first_arrivals_are_dealt_before_they_are_sorted(spark):
+    plan = streams.first_arrivals(_bronze(spark, (0, 0, "a"), (1, 5, "a")))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Repartition" if "Repartition" in plan else "Exchange") > plan.rindex("Aggregate")
