@@ -1,11 +1,9 @@
 """How the sources of each language differ in the words that they use.
 
-A corpus repeats many texts, so identical ones are brought together first, with
-the number of copies that each source has. Every distinct text is cut into
-words once, and its counts are weighted by its copies. A word's share in a
-source is smoothed: words that the source lacks all have the same small share.
-Two sources are therefore compared by the words that either has, and the rest
-of the vocabulary is added as one product.
+Texts are cut into words where they are read, and only counts of words move
+between tasks. A word's share in a source is smoothed: words that the source
+lacks all have the same small share. Two sources are therefore compared by the
+words that either has, and the rest of the vocabulary is added as one product.
 """
 
 from __future__ import annotations
@@ -17,31 +15,21 @@ from tarekit.llm.native_words import lower_letters, word_array
 from tarekit.session import stored
 
 BETWEEN = r"\x00-\x40\x5B-\x60\x7B-\x7F"
-TEXT = ["lang", "hash", "second_hash"]
 SCALE = 1_000_000_000
 
 
-def collapse_copies(docs: DataFrame, *, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """One row for each distinct text and language: `lang`, `text` and its `copies`, a list of (source, n). Nulls read as empty.
-
-    Two 64-bit hashes stand for a text, so that counting copies doesn't move
-    texts. They are moved once, one copy from each task.
-    """
-    value = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
-    rows = docs.select(value(lang).alias("lang"), value(source).alias("source"), value(text).alias("text"))
-    rows = rows.select("*", F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("second_hash"))
-    copies = rows.groupBy(*TEXT, "source").agg(F.count("*").alias("n")).groupBy(*TEXT).agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    return rows.select(*TEXT, "text").dropDuplicates(TEXT).join(copies, TEXT).select("lang", "text", "copies")
+def read_texts(docs: DataFrame, *, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The columns `lang`, `source` and `text`. Nulls read as empty."""
+    return docs.select(*(F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name) for name, column in (("lang", lang), ("source", source), ("text", text))))
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """Rows (`lang`, `source`, `term`, `count`, `documents`) over all copies of the texts."""
-    words = texts.select("lang", "copies", word_array(lower_letters(F.col("text")), BETWEEN).alias("words"))
+    """Rows (`lang`, `source`, `term`, `count`, `documents`)."""
+    words = texts.select("lang", "source", word_array(lower_letters(F.col("text")), BETWEEN).alias("words"))
     # Each word stands once for every occurrence, then once more for the document.
-    owned = words.select("lang", "words", F.inline("copies"))
-    every = owned.select("lang", "source", "n", F.size("words").alias("size"), F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "term"))
+    every = words.select("lang", "source", F.size("words").alias("size"), F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "term"))
     occurs = F.col("place") < F.col("size")
-    return every.groupBy("lang", "source", "term").agg(F.sum(F.when(occurs, F.col("n")).otherwise(0)).alias("count"), F.sum(F.when(occurs, 0).otherwise(F.col("n"))).alias("documents"))
+    return every.groupBy("lang", "source", "term").agg(F.count_if(occurs).alias("count"), F.count_if(~occurs).alias("documents"))
 
 
 def _share(count: Column, total: Column, terms: Column, prior: int) -> Column:
@@ -61,14 +49,14 @@ def compare_sources(docs: DataFrame, *, least_documents: int = 30, prior: int =
     language count. A source without any such term has the same share for all.
     A language with one source has no pairs, and an empty table no rows.
     """
-    texts = stored(collapse_copies(docs, text=text, lang=lang, source=source), "texts")
+    texts = read_texts(docs, text=text, lang=lang, source=source)
     counts = stored(count_terms(texts), "terms")
     kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("total"), F.collect_list(F.struct("source", "count")).alias("sources")).filter(F.col("documents") >= least_documents)
     kept = stored(kept.select("lang", "term", "total", "sources"), "vocabulary")
 
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_total"))
     totals = kept.select("lang", F.inline("sources")).groupBy("lang", "source").agg(F.sum("count").alias("own_total"))
-    known = texts.select("lang", F.explode("copies.source").alias("source")).distinct()
+    known = texts.select("lang", "source").distinct()
     known = known.join(languages, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0, ["terms", "lang_total", "own_total"])
     groups = stored(known.withColumn("absent", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("own_total"), F.col("terms"), prior)).otherwise(0)), "groups")
 

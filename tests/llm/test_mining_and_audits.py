@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tarekit.llm import source_audit
 from tarekit.llm.decontamination import find_benchmark_passages, find_passages, index_words, mark_contaminated, read_passages
 from tarekit.llm.hard_negatives import mine_embeddings
 from tarekit.llm.source_audit import audit_sources, compare_sources
@@ -131,3 +132,11 @@ def test_source_audit_equals_brute_force(spark, least):
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "text string, lang string, source string, term string, count int")
     found = compare_sources(docs, least_documents=least, top=3)
     assert sorted(tuple(r) for r in found.collect()) == brute_audit(rows, least, 5, 3)
+
+
+def test_source_audit_moves_counts_and_no_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([("the same text", "en", "a"), ("the same text", "en", "a"), ("the", "en", "b")], "text string, lang string, source string")
+    plans, store = [], source_audit.stored
+    monkeypatch.setattr(source_audit, "stored", lambda df, *rest: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df, *rest))
+    assert sorted(tuple(r) for r in compare_sources(docs, least_documents=1).collect()) == brute_audit([tuple(r) for r in docs.collect()], 1, 5, 50)
+    assert plans and not any("first(text" in plan for plan in plans)
