@@ -82,15 +82,16 @@ def token_sequences(docs: DataFrame, vocabulary: str, *, length: int = 2048, tex
 
 
 def training_order(sequences: DataFrame, *, key: int = 2024, per_shard: int = 8192) -> DataFrame:
-    """Give every sequence its slot, shard and byte offset there, sorted by slot. Each partition holds a range of whole shards.
+    """Give every sequence its slot, shard and byte offset there, sorted by slot. Each partition holds one whole shard.
 
-    `sequences` is read twice, so pass a stored table. One row for each of its
-    parts, that is for each task that wrote it, is all that is gathered and
+    `sequences` is read twice and must have the same parts both times: a stored
+    table, or texts tokenised anew under `keep_file_splits`. One row for each
+    part, that is for each task that made it, is all that is gathered and
     broadcast to number the sequences, which are shuffled only into their order.
     """
-    parts = sequences.groupBy("part").count()
+    parts = stored(sequences.groupBy("part").count(), "parts")
     before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
-    size = sequences.count()
+    size = parts.agg(F.sum("count")).first()[0] or 0
 
     @F.pandas_udf("long")
     def slot(number: pd.Series) -> pd.Series:
@@ -98,14 +99,23 @@ def training_order(sequences: DataFrame, *, key: int = 2024, per_shard: int = 81
 
     numbered = sequences.join(F.broadcast(before), "part").select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens")
     sharded = numbered.select("slot", F.expr(f"slot div {per_shard}").alias("shard"), (F.col("slot") % per_shard * F.length("tokens")).alias("byte_offset"), "tokens")
-    return sharded.repartitionByRange("shard").sortWithinPartitions("slot")
+    # Shards are equal in size, so no pass over the sequences is needed to find even ranges.
+    return sharded.repartitionById(max(1, -(-size // per_shard)), F.col("shard").cast("int")).sortWithinPartitions("slot")
+
+
+def keep_file_splits(spark) -> None:
+    """Cut files for tasks the same way however many cores the session has at the time, unless it says how."""
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write each shard of `training_order` as one file of its sequences' ids, without header or separators, in a new folder that all executors share.
 
     A task writes under a name of its own and renames the finished file, so
-    repeated or parallel attempts leave one whole file for each shard.
+    repeated or parallel attempts leave one whole file for each shard. Slots
+    that are missing or taken twice raise an error.
     """
     files, folder = FileSystem.from_uri(path)
     if files.get_file_info(folder).type != FileType.NotFound:
@@ -117,17 +127,24 @@ def write_shards(ordered: DataFrame, path: str) -> None:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for shard, own in groupby(rows, itemgetter(0)):
             name, draft = _shard_file(folder, shard), f"{folder}/_{uuid4().hex}"
+            first = last = None
             with files.open_output_stream(draft) as out:
-                for _, tokens in own:
+                for _, slot, tokens in own:
+                    if last is not None and slot != last + 1:
+                        raise ValueError(f"slot {slot} follows {last}")
+                    first, last = slot if first is None else first, slot
                     out.write(tokens)
             if files.get_file_info(name).type == FileType.NotFound:
                 files.move(draft, name)
             else:  # another attempt was first, with the same bytes
                 files.delete_file(draft)
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64())], ["shard"])
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (first, last)], ["first", "last"])
 
     use_small_batches(ordered.sparkSession, ROWS_AT_ONCE)
-    ordered.select("shard", "tokens").mapInArrow(run, "shard long").count()
+    written = ordered.select("shard", "slot", "tokens").mapInArrow(run, "first long, last long")
+    end, count = written.agg(F.max("last") + 1, F.sum(F.col("last") - F.col("first") + 1)).first()
+    if end != count:
+        raise ValueError(f"{count} sequences for {end} slots")
 
 
 def _shard_file(folder: str, shard: int) -> str:
@@ -159,9 +176,11 @@ def order_for_training(spark, source: str, vocabulary: str | None = None, shards
     """Write the documents table under `source` as shards of token sequences in training order, and read them back.
 
     The shards go to the new folder `shards`, or to one under the shared
-    checkpoint folder.
+    checkpoint folder. Texts are tokenised once to count sequences and once to
+    write them, as storing all tokens in between takes as much room as the texts.
     """
+    keep_file_splits(spark)
     docs = spark.read.parquet(f"{source}/documents.parquet")
     path = shards or scratch_dir(spark, "shards")
-    write_shards(training_order(stored(token_sequences(docs, vocabulary or default_vocabulary()), "sequences")), path)
+    write_shards(training_order(token_sequences(docs, vocabulary or default_vocabulary())), path)
     return read_from(spark, path)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tarekit.llm import token_shards
 from tarekit.llm.arrays import text_slices
 from tarekit.llm.byte_pairs import decode_ids, default_vocabulary, encode_texts, encoder, round_trip
 from tarekit.llm.packing import best_fit, pack_texts
@@ -108,3 +109,19 @@ def test_training_order_is_written_at_a_fixed_stride(spark, tmp_path):
     assert [r["slot"] for r in found] == list(range(len(raw) // 4096)) and len(raw) % 4096 == 0
     assert all(raw[r["byte_offset"] :][:4096] == r["tokens"] for r in found)
     assert sorted(r["tokens"] for r in found) == sorted(r["tokens"] for r in token_sequences(spark.read.parquet(str(tmp_path / "documents.parquet")), default_vocabulary()).collect())
+
+
+def test_tokens_are_not_stored_beside_the_shards(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(k, f"text number {k} " * 400) for k in range(20)], "doc_id long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    kept, store = [], token_shards.stored
+    monkeypatch.setattr(token_shards, "stored", lambda df, *rest: kept.extend(df.columns) or store(df, *rest))
+    found = order_for_training(spark, str(tmp_path)).collect()
+    assert [r["slot"] for r in found] == list(range(len(found))) and "tokens" not in kept
+
+
+def test_shards_with_gaps_are_refused(spark, tmp_path):
+    for n, slots in enumerate(([0, 1, 3], [0, 1, 1], [1, 2, 3])):
+        rows = spark.createDataFrame([(s, s // 8, b"ab") for s in slots], "slot long, shard long, tokens binary").coalesce(1)
+        with pytest.raises(Exception, match="slot"):
+            write_shards(rows, str(tmp_path / str(n)))
