@@ -6,19 +6,22 @@ that meet form a tile, sorted by set size; a document is compared only with
 the band of sizes that can still be similar. Within a tile, a hashed bitmap
 holds for each document the parity of its shingles by bucket. The bits in
 which two bitmaps differ are at most as many as the shingles in which the sets
-differ, which bounds the overlap from above. Pairs that pass are checked
-exactly on the sorted sets.
+differ, which bounds the overlap from above.
+
+Documents that may be similar form rough components. Each of these is then
+compared within itself, first by bitmaps that grow with the sets and then by
+the sorted sets themselves, and falls apart into the exact components. Every
+step hands on only the links that hold its components together, so there are
+never more links than documents compared. No link between components can be
+missed.
 
 Equal sets count as one node throughout, so thousands of copies cost no more
-than one. A tile hands on only the pairs that hold its candidates together;
-should an exact check cut one of these, a second turn compares every pair
-of candidates whose components are still apart. No link between components
-can be missed.
+than one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from tarekit.session import stored
 WORDS = 64 // 8  # 64-bit words of a bitmap
 COMMON = 1 << 19
 SCREEN_BITS = 1 << 23
+PART = 1 << 21  # shingles that a task compares with as many others
 
 
 def hash_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +69,9 @@ def _by_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.concatenate([a + np.argsort(values[a:b]) for a, b in zip(cut, [*cut[1:], len(text)])] or [np.zeros(0, np.int64)])
 
 
-def _parities(shingles: np.ndarray) -> bytes:
-    """Whether each bucket has an odd number of shingles, with at least one bucket for each shingle."""
-    buckets = 1 << max(6, len(shingles).bit_length())
+def _parities(shingles: np.ndarray, room: int = 1) -> bytes:
+    """Whether each bucket has an odd number of shingles, with at least `room` buckets for each shingle."""
+    buckets = 1 << max(6, (room * len(shingles)).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1).tobytes()
 
 
@@ -149,16 +153,16 @@ def shingle_signatures(source: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(source: DataFrame, size: int, sets: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows (`key`, `n_shingles`, `shingles`) for all `keys`, and a few others. The sets are made anew from the texts of one document for each key, as all of them together take more room than the texts."""
+    """Rows (`key`, `value`) with the sorted shingles for all `keys`, and a few others. The sets are made anew from the texts of one document for each key, as all of them together take more room than the texts."""
 
     def run(batches):
         for _, keys, cut, shingles in _hashed(batches, size):
             raw = shingles.astype("<u8").tobytes()
             whole = [raw[8 * a : 8 * b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.diff(cut)), pa.array(whole, pa.binary())], ["key", "n_shingles", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(whole, pa.binary())], ["key", "value"])
 
-    ids = sets.select("key", "doc_id").join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    return _screen(source, ids.select("doc_id")).mapInArrow(run, "key long, n_shingles long, shingles binary")
+    ids = sets.select("key", "doc_id").join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    return _screen(source, ids.select("doc_id")).mapInArrow(run, "key long, value binary")
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
@@ -226,64 +230,137 @@ def similar_enough(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: in
     return 100 * shared >= percent * (a + b - shared)
 
 
-def compare_tile(size: np.ndarray, maps: np.ndarray, component: np.ndarray, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a tile's documents that may be similar and whose components differ.
+def connect(size: np.ndarray, overlap: Callable[[int, np.ndarray], np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Just enough pairs of similar documents to connect all that are connected by similar pairs.
 
-    With `every`, all of them; else only enough to connect whatever they
-    connect. Documents must be sorted by size.
+    Documents must be sorted by size; `overlap` tells how many shingles one of
+    them shares with others.
     """
     last = np.searchsorted(size, size * 100 // percent, "right")
     found = []
     group = np.arange(len(size))
     for i in range(len(size) - 1):
         others = np.arange(i + 1, last[i])
-        others = others[component[others] != component[i]]
-        if not every:
-            others = others[group[others] != group[i]]
+        others = others[group[others] != group[i]]
         if not len(others):
             continue
-        differ = np.bitwise_count(maps[others] ^ maps[i]).sum(1, dtype=np.int64)
-        bound = np.minimum((size[others] + size[i] - differ) // 2, size[i])
-        others = others[similar_enough(bound, size[others], size[i], percent)]
+        others = others[similar_enough(overlap(i, others), size[others], size[i], percent)]
         if len(others):
-            if not every:
-                _, one = np.unique(group[others], return_index=True)
-                joined = np.isin(group, group[others])
-                others = others[one]
-                group[joined] = group[i]
+            _, one = np.unique(group[others], return_index=True)
+            joined = np.isin(group, group[others])
+            others = others[one]
+            group[joined] = group[i]
             found.append((np.full(len(others), i), others))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _candidates(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs (`a`, `b`) of keys from all tiles."""
+def compare_tile(size: np.ndarray, maps: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect the documents of a tile that may be similar by their short bitmaps."""
+
+    def most(i: int, others: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(maps[others] ^ maps[i]).sum(1, dtype=np.int64)
+        return np.minimum((size[others] + size[i] - differ) // 2, size[i])
+
+    return connect(size, most, percent)
+
+
+def compare_maps(size: np.ndarray, maps: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect the documents that may be similar by bitmaps that grow with the sets."""
+    return connect(size, _most_shared(size, maps), percent)
+
+
+def compare_sets(size: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect the documents that are similar by their sorted sets."""
+    most = _most_shared(size, [np.frombuffer(_parities(s, 4), np.uint64) for s in sets])
+
+    def shared(i: int, others: np.ndarray) -> np.ndarray:
+        own, count = sets[i], most(i, others)
+        for k in np.flatnonzero(similar_enough(count, size[others], size[i], percent)).tolist():
+            other = sets[others[k]]
+            count[k] = np.count_nonzero(other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own)
+        return count
+
+    return connect(size, shared, percent)
+
+
+def _most_shared(size: np.ndarray, maps: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """An upper bound of the overlap from bitmaps, of which a longer one folds to the length of a shorter one."""
+    width = np.array([len(m) for m in maps])
+    widths, first = np.unique(width, return_index=True)  # larger sets come later and have no shorter bitmaps
+    tables = [np.stack(maps[a:b]) for a, b in zip(first, [*first[1:], len(maps)])]
+
+    def most(i: int, others: np.ndarray) -> np.ndarray:
+        differ = []
+        cuts = np.searchsorted(others, [*first, len(maps)])
+        for table, start, a, b in zip(tables, first, cuts, cuts[1:]):
+            if a < b:
+                folded = np.bitwise_xor.reduce(table[others[a:b] - start].reshape(b - a, -1, width[i]), axis=1)
+                differ.append(np.bitwise_count(folded ^ maps[i]).sum(1, dtype=np.int64))
+        return np.minimum((size[others] + size[i] - np.concatenate(differ)) // 2, size[i])
+
+    return most
+
+
+def _candidates(tiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs (`a`, `b`) of keys that connect what may be similar in each tile."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        tile, key, size, component = (rows.column(c).to_numpy() for c in ("tile", "key", "n_shingles", "component"))
+        tile, key, size = (rows.column(c).to_numpy() for c in ("tile", "key", "n_shingles"))
         maps = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(-1, WORDS)
         order = np.lexsort((key, size, tile))
-        tile, key, size, component, maps = tile[order], key[order], size[order], component[order], maps[order]
+        tile, key, size, maps = tile[order], key[order], size[order], maps[order]
         start = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
         count = np.diff(np.append(start, len(tile)))
         pairs = []
         for gap in range(1, 8):  # small tiles: all at once, by distance in the tile
             i = np.flatnonzero(np.repeat(count <= 8, count) & (np.arange(len(tile)) + gap < np.repeat(start + count, count)))
             j = i + gap
-            i, j = i[component[i] != component[j]], j[component[i] != component[j]]
             differ = np.bitwise_count(maps[i] ^ maps[j]).sum(1, dtype=np.int64)
             fit = similar_enough(np.minimum((size[i] + size[j] - differ) // 2, size[i]), size[i], size[j], percent)
             pairs.append((key[i[fit]], key[j[fit]]))
         for s, c in zip(start[count > 8].tolist(), count[count > 8].tolist()):
-            i, j = compare_tile(size[s : s + c], maps[s : s + c], component[s : s + c], percent, every)
+            i, j = compare_tile(size[s : s + c], maps[s : s + c], percent)
             pairs.append((key[s + i], key[s + j]))
         a, b = (np.concatenate(x) for x in zip(*pairs))
         both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    sorted_tiles = tiles.select("tile", "key", "n_shingles", "component", "bitmap").repartition("tile").sortWithinPartitions("tile")
-    return sorted_tiles.mapInArrow(lambda batches: map(compare, _whole_tiles(batches)), "a long, b long").distinct()
+    sorted_tiles = tiles.select("tile", "key", "n_shingles", "bitmap").repartition("tile").sortWithinPartitions("tile")
+    return sorted_tiles.mapInArrow(lambda batches: map(compare, _whole_tiles(batches)), "a long, b long")
+
+
+def _parts(members: DataFrame, room: int) -> DataFrame:
+    """Deal the members (`component`, `key`, `n_shingles`) to tiles in which each meets every other one of its component.
+
+    A component with more than `room` shingles is cut into parts, and every two
+    parts form a tile, so that no task holds more than two of them.
+    """
+    weight = F.sum(F.col("n_shingles") + 256)  # a small set takes room of its own
+    parts = members.groupBy("component").agg(F.ceil(weight / room).alias("parts"))
+    own = members.join(parts, "component").withColumn("own", F.expr("pmod(key, parts)"))
+    dealt = own.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).filter("own <> other or parts = 1")
+    return dealt.select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "key", "n_shingles")
+
+
+def _links_within(tiles: DataFrame, values: DataFrame, compare: Callable, percent: int) -> DataFrame:
+    """Pairs (`a`, `b`) of keys that connect what `compare` finds similar in each tile by the values (`key`, `value`)."""
+
+    def run(rows: pa.Table) -> pa.RecordBatch:
+        tile, key, size = (rows.column(c).to_numpy() for c in ("tile", "key", "n_shingles"))
+        found = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.column("value")]
+        order = np.lexsort((key, size, tile))
+        tile, key, size = tile[order], key[order], size[order]
+        start = np.flatnonzero(np.append(True, tile[1:] != tile[:-1])).tolist()
+        pairs = [np.zeros((2, 0), np.int64)]
+        for a, b in zip(start, [*start[1:], len(tile)]):
+            i, j = compare(size[a:b], [found[k] for k in order[a:b].tolist()], percent)
+            pairs.append(np.stack([key[a + i], key[a + j]]))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(pairs, axis=1)], ["a", "b"])
+
+    rows = tiles.join(values, "key").select("tile", "key", "n_shingles", "value").repartition("tile").sortWithinPartitions("tile")
+    return rows.mapInArrow(lambda batches: map(run, _whole_tiles(batches, 1000)), "a long, b long")
 
 
 def _screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -307,41 +384,6 @@ def _screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.select(bit.alias("__bit"), *rows.columns).mapInArrow(run, rows.schema)
 
 
-def _test(pairs: DataFrame, values: DataFrame, test) -> DataFrame:
-    """Add `similar` to each pair: what `test` says of the two keys' sizes and values."""
-    joined = pairs.join(values.toDF("a", "size_a", "value_a"), "a").join(values.toDF("b", "size_b", "value_b"), "b")
-
-    def run(batches):
-        for batch in batches:
-            rows = zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4).to_pylist(), batch.column(5))
-            verdicts = [bool(test(m, x.as_buffer(), n, y.as_buffer())) for m, x, n, y in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(verdicts, pa.bool_())], ["a", "b", "similar"])
-
-    return joined.select("a", "b", "size_a", "value_a", "size_b", "value_b").mapInArrow(run, "a long, b long, similar boolean")
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
-    """Add `similar` to each pair: a bound from the wide bitmaps first, then the exact intersection of the sorted sets."""
-
-    def may_be(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
-        short, long = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-        differ = int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
-        return similar_enough(min((m + n - differ) // 2, m, n), m, n, percent)
-
-    def is_(m: int, x: pa.Buffer, n: int, y: pa.Buffer) -> bool:
-        return similar_enough(len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True)), m, n, percent)
-
-    wide = _screen(sets.select("key", "n_shingles", "wide"), _keys(pairs)).dropDuplicates(["key"])
-    bounded = stored(_test(pairs, wide, may_be), "bounded")
-    left = bounded.filter("similar").select("a", "b")
-    whole = _whole_sets(source, size, sets, _keys(left)).dropDuplicates(["key"])
-    return _test(left, whole, is_).union(bounded.filter("not similar"))
-
-
-def _keys(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("key"))
-
-
 def group_near_duplicates(docs: DataFrame, *, size: int = 4, percent: int = 85, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's number of distinct shingles and its component: the smallest id that links of similar documents reach.
 
@@ -354,14 +396,12 @@ def group_near_duplicates(docs: DataFrame, *, size: int = 4, percent: int = 85,
     sets = stored(shingle_signatures(source, size, percent), "signatures")
     bitmaps = sets.select("key", "n_shingles", "bitmap").dropDuplicates(["key"])
     tiles = stored(_met(_meetings(sets)).join(bitmaps, "key"), "tiles")
-    pairs = stored(_candidates(tiles.withColumn("component", F.col("key")), percent, every=False), "pairs")
-    checked = stored(_verify(pairs, sets, source, size, percent), "checked")
-    links = checked.filter("similar").select("a", "b")
-    if checked.filter("not similar").limit(1).count():
-        known = label_components(links).toDF("key", "component")
-        apart = _screen(tiles, _keys(checked)).join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        again = stored(_candidates(apart, percent, every=True).join(checked, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(_verify(again, sets, source, size, percent).filter("similar").select("a", "b"))
+    sizes = bitmaps.select("key", "n_shingles")
+    rough = label_components(_candidates(tiles, percent)).toDF("key", "component")
+    wide = _screen(sets.select("key", F.col("wide").alias("value")), rough.select("key")).dropDuplicates(["key"])
+    closer = label_components(_links_within(_parts(rough.join(sizes, "key"), 8 * PART), wide, compare_maps, percent)).toDF("key", "component")
+    whole = _whole_sets(source, size, sets, closer.select("key")).dropDuplicates(["key"])
+    links = _links_within(_parts(closer.join(sizes, "key"), PART), whole, compare_sets, percent)
     named = label_components(links).toDF("key", "component")
     nodes = sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key")).join(named, "key", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "key"))

@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tarekit.llm import suffix_dedup
+from tarekit.llm import jaccard_join, suffix_dedup
 from tarekit.llm.arrays import text_slices
 from tarekit.llm.components import label_components
-from tarekit.llm.jaccard_join import compare_tile, group_near_duplicates, hash_shingles
+from tarekit.llm.jaccard_join import compare_maps, compare_sets, compare_tile, group_near_duplicates, hash_shingles
 from tarekit.llm.suffix_dedup import remove_repeats
 from tarekit.llm.suffix_sort import sort_suffixes
 
@@ -39,7 +39,9 @@ def shingles(text, size=4):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("part", [600, 1 << 21])
+def test_components_equal_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(jaccard_join, "PART", part)
     sets = {i: shingles(t) for i, t, *_ in made_up_texts()}
     rows = made_up_texts()
     parent = {i: i for i in sets}
@@ -65,10 +67,28 @@ def test_every_shingle_of_a_long_text_counts():
 
 
 def test_second_turn_compares_all_pairs_still_apart():
-    sizes, maps = np.array([10, 10, 10]), np.zeros((3, 8), np.uint64)
-    few, _ = compare_tile(sizes, maps, np.arange(3), 85, every=False)
-    every, _ = compare_tile(sizes, maps, np.arange(3), 85, every=True)
-    assert (len(few), len(every)) == (2, 3)
+    sizes, maps = np.array([100, 100, 100]), np.zeros((3, 8), np.uint64)
+    few, _ = compare_tile(sizes, maps, 85)
+    sets = [np.arange(k, k + 100, dtype=np.uint64) for k in (0, 10, 15)]  # only the last two are similar
+    i, j = compare_sets(sizes, sets, 85)
+    assert (len(few), i.tolist(), j.tolist()) == (2, [1], [2])
+
+
+def test_links_grow_with_the_documents_not_their_pairs():
+    halves = [np.arange(k, k + 1000, dtype=np.uint64) for k in (0, 90)]  # 0.83 of the shingles shared
+    sets = [np.sort(np.append(halves[k % 2], np.uint64(5000 + k))) for k in range(200)]
+    i, j = compare_sets(np.full(200, 1001), sets, 85)
+    assert len(i) == 198 and not ((i + j) % 2).any()
+
+
+def test_longer_bitmaps_fold_to_shorter_ones():
+    rng = np.random.default_rng(4)
+    whole = np.unique(rng.integers(0, 1 << 62, 1100).astype(np.uint64))
+    sets = [np.sort(rng.permutation(whole)[:990]), whole, np.unique(rng.integers(0, 1 << 62, 1100).astype(np.uint64))]
+    maps = [np.frombuffer(jaccard_join._parities(s), np.uint64) for s in sets]
+    i, j = compare_maps(np.array([len(s) for s in sets]), maps, 85)
+    assert (len(maps[0]), len(maps[1])) == (16, 32)
+    assert (i.tolist(), j.tolist()) == ([0], [1])
 
 
 def test_label_components_follows_chains(spark):
